@@ -233,9 +233,12 @@ def latest_months(series: DataFrame, n: int = 6) -> DataFrame:
 def average_savings_rate(rates: DataFrame, by=None) -> DataFrame:
     """Plain mean of the rounded monthly savings rates, and how many months it covers."""
     by = _by(by)
+    # The rates carry one decimal, so they are summed exactly as whole tenths; the mean
+    # then does not depend on the order in which partitions are added up.
+    tenths = F.sum(F.round(F.col("savings_rate_pct") * 10.0, 0).cast("bigint"))
     aggregates = [
         F.count(F.lit(1)).cast("bigint").alias("months"),
-        F.avg("savings_rate_pct").alias("avg_savings_rate_pct"),
+        (tenths.cast("double") / (F.count(F.lit(1)) * 10.0)).alias("avg_savings_rate_pct"),
     ]
     return rates.groupBy(*by).agg(*aggregates) if by else rates.agg(*aggregates)
 
