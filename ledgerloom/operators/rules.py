@@ -35,6 +35,7 @@ class Rule:
     priority: int
     match_text: str
     category: str
+    pattern: str | None = None
 
 
 def validated_rules(rules: DataFrame) -> DataFrame:
@@ -59,13 +60,13 @@ def validated_rules(rules: DataFrame) -> DataFrame:
 
 
 def valid_rule_list(validated: DataFrame) -> list[Rule]:
-    """The usable rules in priority order, read onto the driver after a size check."""
-    usable = validated.where(F.col("valid")).select("priority", "match_text", "category")
-    count = usable.count()
-    if count > MAX_RULES:
-        raise ValueError(f"rule list has {count} valid rules; at most {MAX_RULES} are supported")
-    rows = usable.orderBy("priority").collect()
-    return [Rule(int(r["priority"]), r["match_text"], r["category"]) for r in rows]
+    """The usable rules in priority order, read onto the driver behind a size bound."""
+    usable = validated.where(F.col("valid")).select("priority", "match_text", "category", "pattern")
+    rows = usable.limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"rule list has more than {MAX_RULES} valid rules")
+    rules = [Rule(int(r["priority"]), r["match_text"], r["category"], r["pattern"]) for r in rows]
+    return sorted(rules, key=lambda r: r.priority)
 
 
 def _first_hit_chain(description: Column, rules: list[Rule], value) -> Column:
@@ -142,36 +143,48 @@ def categorize(ledger: DataFrame, rules: list[Rule]) -> DataFrame:
     return ledger.withColumn("category", category)
 
 
-def rule_hit_counts(ledger: DataFrame, validated: DataFrame, rules: list[Rule]) -> DataFrame:
+def rule_hit_counts(ledger: DataFrame, rules: list[Rule]) -> DataFrame:
     """For each valid rule: rows it matches, rows it categorises, and the difference.
 
-    Each row's list of matching rule numbers is built in one projection and exploded;
-    the aggregate by rule number combines map-side, so the only shuffle carries at most
-    one row per rule per task. ``won`` sums to the rows that got a rule's category.
+    The ledger is grouped by its winning rule (at most one group per rule, plus one for
+    rows no rule matches) and each group counts how many of its rows contain each match
+    text. Partial aggregation leaves one small row per group per task, so the shuffle is
+    tiny whatever the ledger size, and the rule chain runs once per row as the grouping
+    key. The per-group counters are folded into one row and spread out to one row per
+    rule; the rules' own columns come from the validated list, so no join is needed.
     """
+    columns = ["rule_no", "pattern", "category", "matched", "won", "shadowed"]
+    if not rules:
+        schema = "rule_no int, pattern string, category string, matched bigint, won bigint, shadowed bigint"
+        return ledger.sparkSession.createDataFrame([], schema)
     description = F.col("description")
-    hits = F.array_compact(
-        F.array(*[F.when(description.contains(F.lit(r.match_text)), F.lit(r.priority)) for r in rules])
-    ) if rules else F.array().cast("array<int>")
-    matches = ledger.select(hits.alias("hits")).where(F.size("hits") > 0)
-    exploded = matches.select(
-        F.explode("hits").alias("rule_no"), F.array_min("hits").alias("winner")
+    per_winner = ledger.groupBy(matched_priority(description, rules).alias("winner")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[
+            F.count_if(description.contains(F.lit(rule.match_text))).alias(f"m{i}")
+            for i, rule in enumerate(rules)
+        ],
     )
-    counts = exploded.groupBy("rule_no").agg(
-        F.count(F.lit(1)).alias("matched"),
-        F.count_if(F.col("rule_no") == F.col("winner")).alias("won"),
-    )
-    valid = validated.where(F.col("valid")).select(
-        F.col("priority").alias("rule_no"), "pattern", "category"
-    )
-    joined = valid.join(counts, "rule_no", "left")
-    matched = F.coalesce(F.col("matched"), F.lit(0)).cast("bigint")
-    won = F.coalesce(F.col("won"), F.lit(0)).cast("bigint")
-    return joined.select(
-        "rule_no",
-        "pattern",
-        "category",
-        matched.alias("matched"),
-        won.alias("won"),
-        (matched - won).alias("shadowed"),
+    counters = []
+    for i, rule in enumerate(rules):
+        counters.append(F.coalesce(F.sum(f"m{i}"), F.lit(0)).cast("bigint").alias(f"m{i}"))
+        won = F.sum(F.when(F.col("winner") == rule.priority, F.col("rows")))
+        counters.append(F.coalesce(won, F.lit(0)).cast("bigint").alias(f"w{i}"))
+    per_rule = per_winner.agg(*counters).select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(rule.priority).cast("int").alias("rule_no"),
+                        F.lit(rule.pattern).cast("string").alias("pattern"),
+                        F.lit(rule.category).alias("category"),
+                        F.col(f"m{i}").alias("matched"),
+                        F.col(f"w{i}").alias("won"),
+                        (F.col(f"m{i}") - F.col(f"w{i}")).alias("shadowed"),
+                    )
+                    for i, rule in enumerate(rules)
+                ]
+            )
+        ).alias("r")
     )
+    return per_rule.select(*[F.col(f"r.{c}").alias(c) for c in columns])

@@ -92,10 +92,7 @@ def categorize_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per valid rule: rows matched, rows categorised, rows shadowed by earlier rules."""
-    validated = stages.validated_rules(spark, root)
-    return rule_ops.rule_hit_counts(
-        stages.combined_ledger(spark, root), validated, rule_ops.valid_rule_list(validated)
-    )
+    return rule_ops.rule_hit_counts(stages.combined_ledger(spark, root), stages.rule_list(spark, root))
 
 
 # --- publishing ------------------------------------------------------------------
