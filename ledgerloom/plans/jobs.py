@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import analytics, approx, balances, combine, ingest, quality
 from ledgerloom.operators import rules as rule_ops
+from ledgerloom.operators import suggest
 from ledgerloom.operators.schedules import expand_schedules as expand_schedule_rows
-from ledgerloom.plans import publish, stages
+from ledgerloom.plans import adhoc, exports, maintenance, publish, report, stages
 from ledgerloom.schema import DEFAULT_WINDOW
 from ledgerloom.session import new_work_dir
-from ledgerloom.sources import read_accounts, read_bank_lines, read_standing_orders
+from ledgerloom.sources import read_accounts, read_bank_lines, read_rules, read_standing_orders
 
 _published_lock = threading.Lock()
 _published_paths: dict[tuple[str, str], str] = {}
@@ -358,3 +359,57 @@ def expand_schedules(spark: SparkSession, root: str, period=DEFAULT_WINDOW) -> D
     """Dated bookings that standing orders produce within the reporting period."""
     return expand_schedule_rows(read_standing_orders(spark, root), period)
 
+
+
+# --- statements, SQL, report, maintenance, suggestions ----------------------------------
+
+
+def export_signed_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Write each card account's combined-ledger rows as a headerless signed statement."""
+    return exports.export_signed_statement(
+        stages.combined_ledger(spark, root), read_accounts(spark, root), new_work_dir(spark, "signed-statements")
+    )
+
+
+def export_debit_credit_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Write each bank account's combined-ledger rows in the debit/credit layout."""
+    return exports.export_debit_credit_statement(
+        stages.combined_ledger(spark, root), read_accounts(spark, root), new_work_dir(spark, "bank-statements")
+    )
+
+
+DEFAULT_ADHOC_SQL = (
+    "SELECT category, COUNT(*) AS transactions, SUM(amount) AS total_amount "
+    "FROM transactions GROUP BY category ORDER BY total_amount"
+)
+
+
+def adhoc_sql(spark: SparkSession, root: str, sql: str = DEFAULT_ADHOC_SQL) -> DataFrame:
+    """A user's SQL over the published table, or its error as one row."""
+    return adhoc.run_sql(published_table(spark, root), sql)
+
+
+def analysis_report(spark: SparkSession, root: str) -> DataFrame:
+    """The fixed report, one row per report line: section, row number, row as JSON."""
+    return report.report_as_rows(report.report_sections(published_table(spark, root)))
+
+
+def recategorize_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the ledger, then re-apply the current rule list to it in place."""
+    path = new_work_dir(spark, "transactions")
+    publish.build_ledger(spark, root, path)
+    return maintenance.recategorize_transactions(spark, path, read_rules(spark, root))
+
+
+def _suggestions(spark: SparkSession, root: str):
+    return suggest.suggest_categories(_categorised_from_table(spark, root), stages.rule_list(spark, root))
+
+
+def suggest_categories(spark: SparkSession, root: str) -> DataFrame:
+    """A learned category suggestion for every description no rule matches."""
+    return _suggestions(spark, root)[0]
+
+
+def suggestion_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the suggestion model on the held-out 20% of rule-labelled descriptions."""
+    return _suggestions(spark, root)[1]

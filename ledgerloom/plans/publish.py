@@ -19,9 +19,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerloom.functions import month_key, to_money_sum
 from ledgerloom.operators.ids import assign_dense_ids
+from ledgerloom.operators import combine as combine_ops
 from ledgerloom.operators import ingest as ingest_ops
 from ledgerloom.operators import quality
-from ledgerloom.plans import stages
+from ledgerloom.operators import rules as rule_ops
+from ledgerloom.sources import read_accounts, read_bank_lines, read_card_lines, read_rules
 from ledgerloom.schema import DEFAULT_WINDOW, LEDGER_SCHEMA, TRANSACTIONS_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -95,32 +97,61 @@ def publish_transactions(categorised: DataFrame, table_path: str) -> DataFrame:
     return table
 
 
-def build_ledger(
-    spark: SparkSession,
-    root: str,
+def build_ledger_from_frames(
+    card_lines: DataFrame,
+    bank_lines: DataFrame,
+    accounts: DataFrame,
+    rules: DataFrame,
     table_path: str,
     quarantine_path: str | None = None,
     strict: bool = False,
     window=DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Raw statement lines of ``root`` to the published table at ``table_path``.
+    """Raw statement lines to the published table at ``table_path``.
 
     Stages run in order and the first failure stops the job with the previous table in
     place: quarantine (or, in strict mode, failure on any rejected line), ingest of both
     feeds, combine, categorise, publish with validation and reconciliation. The staged
     ledgers stay lazy; the only writes are the quarantine and the table.
     """
-    card_parsed = stages.card_parsed(spark, root)
-    bank_parsed = stages.bank_parsed(spark, root)
+    card_parsed = ingest_ops.parse_signed_lines(card_lines)
+    bank_parsed = ingest_ops.parse_debit_credit_lines(bank_lines)
     if strict:
         rejected = ingest_ops.count_rejections(card_parsed) + ingest_ops.count_rejections(bank_parsed)
         if rejected:
             raise PublishError(f"strict mode: {rejected} statement lines could not be parsed")
     elif quarantine_path:
-        stages.rejected_rows(spark, root).write.mode("overwrite").parquet(quarantine_path)
+        quarantine = ingest_ops.rejected_lines(card_parsed, accounts).unionByName(
+            ingest_ops.rejected_lines(bank_parsed, accounts)
+        )
+        quarantine.write.mode("overwrite").parquet(quarantine_path)
 
-    categorised = stages.categorised_ledger(spark, root, window)
-    return publish_transactions(categorised, table_path)
+    card = ingest_ops.ledger_from_lines(ingest_ops.clean_lines(card_parsed), accounts, window)
+    bank = ingest_ops.ledger_from_lines(ingest_ops.clean_lines(bank_parsed), accounts, window)
+    combined = combine_ops.combine_ledgers(card, bank)
+    rule_list = rule_ops.valid_rule_list(rule_ops.validated_rules(rules))
+    return publish_transactions(rule_ops.categorize(combined, rule_list), table_path)
+
+
+def build_ledger(
+    spark: SparkSession,
+    root: str,
+    table_path: str,
+    quarantine_path: str | None = None,
+    strict: bool = False,
+    window=DEFAULT_WINDOW,
+) -> DataFrame:
+    """:func:`build_ledger_from_frames` over the statement tables of a dataset root."""
+    return build_ledger_from_frames(
+        read_card_lines(spark, root),
+        read_bank_lines(spark, root),
+        read_accounts(spark, root),
+        read_rules(spark, root),
+        table_path,
+        quarantine_path=quarantine_path,
+        strict=strict,
+        window=window,
+    )
 
 
 def reconcile_load(input_ledger: DataFrame, table: DataFrame) -> DataFrame:
