@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import money_text, percent, to_money_sum
 from ledgerloom.schema import INCOME, TRANSFER, UNCATEGORIZED
 
-_ZERO = F.lit(0).cast("decimal(38,2)")
+
+def _zero():
+    return F.lit(0).cast("decimal(38,2)")
 
 
 def _by(by) -> list[str]:
@@ -89,8 +91,8 @@ def monthly_cash_flow(transactions: DataFrame, by=None) -> DataFrame:
     income = F.when((F.col("transaction_type") == "income") & not_transfer, F.col("amount"))
     expenses = F.when((F.col("transaction_type") == "expense") & not_transfer, F.abs(F.col("amount")))
     return transactions.groupBy(*by, "month").agg(
-        F.coalesce(to_money_sum(F.sum(income)), _ZERO).alias("income"),
-        F.coalesce(to_money_sum(F.sum(expenses)), _ZERO).alias("expenses"),
+        F.coalesce(to_money_sum(F.sum(income)), _zero()).alias("income"),
+        F.coalesce(to_money_sum(F.sum(expenses)), _zero()).alias("expenses"),
     )
 
 

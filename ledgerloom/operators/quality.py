@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import to_money_sum
 from ledgerloom.schema import TRANSFER, UNCATEGORIZED
 
-_ZERO = F.lit(0).cast("decimal(38,2)")
+
+def _zero():
+    return F.lit(0).cast("decimal(38,2)")
 
 
 def _profile_aggregates():
@@ -26,9 +28,9 @@ def _profile_aggregates():
         F.count(F.lit(1)).cast("bigint").alias("total_count"),
         F.count_if(income).cast("bigint").alias("income_count"),
         F.count_if(expense).cast("bigint").alias("expense_count"),
-        F.coalesce(to_money_sum(F.sum(F.when(income, F.col("amount")))), _ZERO).alias("income_sum"),
-        F.coalesce(to_money_sum(F.sum(F.when(expense, F.col("amount")))), _ZERO).alias("expense_sum"),
-        F.coalesce(to_money_sum(F.sum("amount")), _ZERO).alias("net_amount"),
+        F.coalesce(to_money_sum(F.sum(F.when(income, F.col("amount")))), _zero()).alias("income_sum"),
+        F.coalesce(to_money_sum(F.sum(F.when(expense, F.col("amount")))), _zero()).alias("expense_sum"),
+        F.coalesce(to_money_sum(F.sum("amount")), _zero()).alias("net_amount"),
     ]
 
 
@@ -49,7 +51,7 @@ def source_breakdown(ledger: DataFrame) -> DataFrame:
     """Rows and net amount per source, plus a total row whose source is null."""
     rolled = ledger.rollup("source").agg(
         F.count(F.lit(1)).cast("bigint").alias("transaction_count"),
-        F.coalesce(to_money_sum(F.sum("amount")), _ZERO).alias("net_amount"),
+        F.coalesce(to_money_sum(F.sum("amount")), _zero()).alias("net_amount"),
         F.grouping_id().alias("_total"),
     )
     return rolled.select(
@@ -123,10 +125,10 @@ def totals_excluding_transfers(categorised: DataFrame) -> DataFrame:
     """Income, expense (zero or negative) and net, without ``Transfer`` rows."""
     kept = categorised.where(F.coalesce(F.col("category") != TRANSFER, F.lit(True)))
     income = F.coalesce(
-        to_money_sum(F.sum(F.when(F.col("transaction_type") == "income", F.col("amount")))), _ZERO
+        to_money_sum(F.sum(F.when(F.col("transaction_type") == "income", F.col("amount")))), _zero()
     )
     expense = F.coalesce(
-        to_money_sum(F.sum(F.when(F.col("transaction_type") == "expense", F.col("amount")))), _ZERO
+        to_money_sum(F.sum(F.when(F.col("transaction_type") == "expense", F.col("amount")))), _zero()
     )
     sums = kept.agg(income.alias("income"), expense.alias("expense"))
     return sums.select("income", "expense", to_money_sum(F.col("income") + F.col("expense")).alias("net"))
@@ -158,8 +160,8 @@ def reconcile(input_ledger: DataFrame, table: DataFrame) -> DataFrame:
     both = sides.agg(
         F.count_if(is_input).cast("bigint").alias("input_count"),
         F.count_if(~is_input).cast("bigint").alias("table_count"),
-        F.coalesce(to_money_sum(F.sum(F.when(is_input, F.col("amount")))), _ZERO).alias("input_sum"),
-        F.coalesce(to_money_sum(F.sum(F.when(~is_input, F.col("amount")))), _ZERO).alias("table_sum"),
+        F.coalesce(to_money_sum(F.sum(F.when(is_input, F.col("amount")))), _zero()).alias("input_sum"),
+        F.coalesce(to_money_sum(F.sum(F.when(~is_input, F.col("amount")))), _zero()).alias("table_sum"),
     )
     passed = (F.col("input_count") == F.col("table_count")) & (
         F.abs(F.col("input_sum") - F.col("table_sum")) < F.lit(0.01)
