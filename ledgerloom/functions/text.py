@@ -15,6 +15,7 @@ WHITESPACE_CLASS = (
 )
 
 _OUTER_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
+_ONLY_WHITESPACE = rf"^{WHITESPACE_CLASS}*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,4 +42,4 @@ def normalize_description(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True for null, empty or white-space-only text. Never null itself."""
     c = _col(c)
-    return c.isNull() | (strip_outer_whitespace(c) == F.lit(""))
+    return c.isNull() | c.rlike(_ONLY_WHITESPACE)

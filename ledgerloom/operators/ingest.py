@@ -137,8 +137,13 @@ def rejected_lines(parsed: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def clean_lines(parsed: DataFrame) -> DataFrame:
-    """Lines that parsed and carry a date: the candidates for the ledger."""
-    return parsed.where(F.col("reason").isNull() & ~F.col("blank_date"))
+    """Lines that parsed and carry a date: the candidates for the ledger.
+
+    A line is kept exactly when its parsed date and amount are both present: a rejected
+    line lacks one of them and a blank-dated line lacks the date. Testing the parsed
+    values keeps the filter Catalyst pushes towards the scan free of the rejection logic.
+    """
+    return parsed.where(F.col("date").isNotNull() & F.col("amount").isNotNull())
 
 
 def in_window(date: Column, window: tuple[str, str]) -> Column:

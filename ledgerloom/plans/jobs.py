@@ -1,10 +1,14 @@
 """Entry points over a dataset root: one function per report or job, ``(spark, root)``.
 
-``root`` holds the statement tables. Stage jobs (ingest, combine, categorise, audits)
-compute their stage from the raw lines. Reports over the published table read it from
-:func:`published_table`, which builds the table once per session and dataset root into
-a fresh folder under the shared checkpoint folder and then serves every report from
-that Parquet copy - the way a team would publish once and query many times.
+``root`` holds the statement tables. Like the batch flow itself, the entry points stage
+their intermediate results: the clean card and bank ledgers, the combined ledger and the
+published table are each written once per session and dataset root into a fresh folder
+under the shared checkpoint folder, and every later query reads that Parquet copy - the
+way a team ingests and publishes once and then queries many times. ``build_ledger`` and
+``publish_transactions`` always run in full into their own new folders.
+
+The staged copies belong to the session: a session started after the statement tables
+change builds new ones.
 """
 
 from __future__ import annotations
@@ -22,21 +26,58 @@ from ledgerloom.schema import DEFAULT_WINDOW
 from ledgerloom.session import new_work_dir
 from ledgerloom.sources import read_accounts, read_bank_lines, read_rules, read_standing_orders
 
-_published_lock = threading.Lock()
-_published_paths: dict[tuple[str, str], str] = {}
+_lock = threading.RLock()
+_written: dict[tuple[str, str, str], str] = {}
 
 HOUSEHOLD = ["household_id"]
 
 
+def _session_key(spark: SparkSession, root: str, stage: str) -> tuple[str, str, str]:
+    return (spark.sparkContext.applicationId, root.rstrip("/"), stage)
+
+
+def _staged(spark: SparkSession, root: str, stage: str, build) -> DataFrame:
+    """A stage of ``root`` written once per session as Parquet and read back after."""
+    key = _session_key(spark, root, stage)
+    with _lock:
+        path = _written.get(key)
+        if path is None:
+            path = new_work_dir(spark, stage)
+            build().write.mode("overwrite").parquet(path)
+            _written[key] = path
+    return spark.read.parquet(path)
+
+
+def staged_card_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The clean card ledger of ``root``, written once per session."""
+    return _staged(spark, root, "card-ledger", lambda: stages.card_ledger(spark, root))
+
+
+def staged_bank_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The clean bank ledger of ``root``, written once per session."""
+    return _staged(spark, root, "bank-ledger", lambda: stages.bank_ledger(spark, root))
+
+
+def staged_combined_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The combined ledger of ``root``, written once per session from the staged feeds."""
+    return _staged(
+        spark,
+        root,
+        "combined-ledger",
+        lambda: combine.combine_ledgers(staged_card_ledger(spark, root), staged_bank_ledger(spark, root)),
+    )
+
+
 def published_table(spark: SparkSession, root: str) -> DataFrame:
-    """The transactions table of ``root``, built and published once per session."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    with _published_lock:
-        path = _published_paths.get(key)
+    """The transactions table of ``root``, published once per session from the staged ledger."""
+    key = _session_key(spark, root, "transactions")
+    with _lock:
+        path = _written.get(key)
         if path is None:
             path = new_work_dir(spark, "transactions")
-            publish.build_ledger(spark, root, path)
-            _published_paths[key] = path
+            categorised = rule_ops.categorize(staged_combined_ledger(spark, root), stages.rule_list(spark, root))
+            publish.publish_transactions(categorised, path)
+            _written[key] = path
     return publish.open_table(spark, path)
 
 
@@ -50,12 +91,12 @@ def _categorised_from_table(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_signed_statements(spark: SparkSession, root: str) -> DataFrame:
     """Clean card ledger: parsed, validated, de-duplicated per account, in the window."""
-    return stages.card_ledger(spark, root)
+    return staged_card_ledger(spark, root)
 
 
 def ingest_debit_credit_statements(spark: SparkSession, root: str) -> DataFrame:
     """Clean bank ledger: parsed by column name, validated, de-duplicated, in the window."""
-    return stages.bank_ledger(spark, root)
+    return staged_bank_ledger(spark, root)
 
 
 def rejected_statement_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -73,12 +114,12 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def combine_ledgers(spark: SparkSession, root: str) -> DataFrame:
     """One ledger per household; a transaction both feeds report is kept once."""
-    return stages.combined_ledger(spark, root)
+    return staged_combined_ledger(spark, root)
 
 
 def cross_source_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Keys both feeds reported, which copy survived and how many rows were dropped."""
-    return combine.cross_source_duplicates(stages.card_ledger(spark, root), stages.bank_ledger(spark, root))
+    return combine.cross_source_duplicates(staged_card_ledger(spark, root), staged_bank_ledger(spark, root))
 
 
 def validated_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -88,12 +129,12 @@ def validated_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def categorize_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Combined ledger labelled with the earliest matching rule or a default label."""
-    return stages.categorised_ledger(spark, root)
+    return rule_ops.categorize(staged_combined_ledger(spark, root), stages.rule_list(spark, root))
 
 
 def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per valid rule: rows matched, rows categorised, rows shadowed by earlier rules."""
-    return rule_ops.rule_hit_counts(stages.combined_ledger(spark, root), stages.rule_list(spark, root))
+    return rule_ops.rule_hit_counts(staged_combined_ledger(spark, root), stages.rule_list(spark, root))
 
 
 # --- publishing ------------------------------------------------------------------
@@ -114,7 +155,7 @@ def build_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_load(spark: SparkSession, root: str) -> DataFrame:
     """Row count and amount sum of the categorised ledger against the published table."""
-    return publish.reconcile_load(stages.categorised_ledger(spark, root), published_table(spark, root))
+    return publish.reconcile_load(categorize_ledger(spark, root), published_table(spark, root))
 
 
 # --- stage quality -----------------------------------------------------------------
@@ -124,16 +165,16 @@ def ledger_profile(spark: SparkSession, root: str) -> DataFrame:
     """Date range, counts and sums of the card, bank and combined ledgers."""
     return quality.stage_profiles(
         {
-            "card": stages.card_ledger(spark, root),
-            "bank": stages.bank_ledger(spark, root),
-            "combined": stages.combined_ledger(spark, root),
+            "card": staged_card_ledger(spark, root),
+            "bank": staged_bank_ledger(spark, root),
+            "combined": staged_combined_ledger(spark, root),
         }
     )
 
 
 def source_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Rows and net amount of the combined ledger per source, plus a total row."""
-    return quality.source_breakdown(stages.combined_ledger(spark, root))
+    return quality.source_breakdown(staged_combined_ledger(spark, root))
 
 
 def category_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -367,14 +408,14 @@ def expand_schedules(spark: SparkSession, root: str, period=DEFAULT_WINDOW) -> D
 def export_signed_statement(spark: SparkSession, root: str) -> DataFrame:
     """Write each card account's combined-ledger rows as a headerless signed statement."""
     return exports.export_signed_statement(
-        stages.combined_ledger(spark, root), read_accounts(spark, root), new_work_dir(spark, "signed-statements")
+        staged_combined_ledger(spark, root), read_accounts(spark, root), new_work_dir(spark, "signed-statements")
     )
 
 
 def export_debit_credit_statement(spark: SparkSession, root: str) -> DataFrame:
     """Write each bank account's combined-ledger rows in the debit/credit layout."""
     return exports.export_debit_credit_statement(
-        stages.combined_ledger(spark, root), read_accounts(spark, root), new_work_dir(spark, "bank-statements")
+        staged_combined_ledger(spark, root), read_accounts(spark, root), new_work_dir(spark, "bank-statements")
     )
 
 

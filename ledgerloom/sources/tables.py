@@ -16,16 +16,31 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when its files give fewer splits than that.
+
+    Parsing statement lines is regular-expression work done per row, so it should run on
+    every core. A large table arrives in many files and row groups and already has enough
+    splits; then nothing changes and no shuffle is added. Only a table held in a few large
+    row groups is redistributed, which costs one shuffle of a small input.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def read_card_lines(spark: SparkSession, root: str) -> DataFrame:
     """Signed-amount card statement lines, all text fields as delivered."""
-    return read_table(spark, root, "card_statement_lines").select(
+    lines = read_table(spark, root, "card_statement_lines").select(
         "export_file", "line_no", "account_id", "exported_at", "date", "amount", "description"
     )
+    return spread_small_scan(lines)
 
 
 def read_bank_lines(spark: SparkSession, root: str) -> DataFrame:
     """Debit/credit bank statement lines, all text fields as delivered."""
-    return read_table(spark, root, "bank_statement_lines")
+    return spread_small_scan(read_table(spark, root, "bank_statement_lines"))
 
 
 def read_accounts(spark: SparkSession, root: str) -> DataFrame:
