@@ -22,7 +22,7 @@ from ledgerloom.operators import rules as rule_ops
 from ledgerloom.operators import suggest
 from ledgerloom.operators.schedules import expand_schedules as expand_schedule_rows
 from ledgerloom.plans import adhoc, exports, maintenance, publish, report, stages
-from ledgerloom.schema import DEFAULT_WINDOW
+from ledgerloom.schema import DEFAULT_WINDOW, INCOME, TRANSFER, UNCATEGORIZED
 from ledgerloom.session import new_work_dir
 from ledgerloom.sources import read_accounts, read_bank_lines, read_rules, read_standing_orders
 
@@ -454,3 +454,17 @@ def suggest_categories(spark: SparkSession, root: str) -> DataFrame:
 def suggestion_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of the suggestion model on the held-out 20% of rule-labelled descriptions."""
     return _suggestions(spark, root)[1]
+
+
+def spend_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Month by category matrix of positive spend, one column per spending category.
+
+    The columns are the rule list's categories that count as spend plus the
+    ``Uncategorized`` default, so the pivot needs no extra pass to find them; a category
+    without spend in a month shows 0.
+    """
+    categories = sorted(
+        {r.category for r in stages.rule_list(spark, root)} - {TRANSFER, INCOME} | {UNCATEGORIZED}
+    )
+    spend = analytics.monthly_spend_by_category(published_table(spark, root))
+    return analytics.spend_pivot(spend, categories)
