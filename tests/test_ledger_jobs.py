@@ -160,3 +160,21 @@ def test_statement_export_round_trip(spark, small, scratch):
     expected_bank = ledger.join(layouts, "account_id").where(F.col("layout") == "debit_credit").drop("layout")
     assert sorted(card_back.collect()) == sorted(expected_card.select(*card_back.columns).collect())
     assert sorted(bank_back.collect()) == sorted(expected_bank.select(*bank_back.columns).collect())
+
+
+def test_bank_files_are_read_by_header_name(spark, scratch):
+    import os
+
+    # Made-up exports in a layout with human column names, in two column orders.
+    os.makedirs(f"{scratch}/a")
+    os.makedirs(f"{scratch}/b")
+    with open(f"{scratch}/a/one.csv", "w", encoding="utf-8") as handle:
+        handle.write("BSB Number,Account Number,Transaction Date,Narration,Cheque Number,Debit,Credit,Balance,Transaction Type\n")
+        handle.write('111-111,0012345,14/03/2025,WEEKLY RENT,,-400.0,,8100.25,PAY\n')
+        handle.write('111-111,0012345,15/03/2025,"SALARY, MARCH",,,2500.5,10600.75,TFD\n')
+    with open(f"{scratch}/b/two.csv", "w", encoding="utf-8") as handle:
+        handle.write("Credit,Debit,Narration,Transaction Date\n")
+        handle.write("7,-5,BOTH,16/03/2025\n")
+    lines = scan_debit_credit_csv(spark, f"{scratch}/a", f"{scratch}/b", account_id=5)
+    parsed = {r["description"]: r["amount"] for r in ingest.parse_debit_credit_lines(lines).collect()}
+    assert parsed == {"WEEKLY RENT": Decimal("-400.00"), "SALARY, MARCH": Decimal("2500.50"), "BOTH": Decimal("7.00")}
