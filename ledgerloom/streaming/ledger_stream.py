@@ -2,15 +2,17 @@
 
 Statement lines land as Parquet files in two folders, one per layout. A Structured
 Streaming query reads both, parses every micro-batch like the batch ingest, and upserts
-it into the ledger sink - a Parquet table partitioned by ``month`` - with the batch
-merge rule (card row first, then the smaller account). Optionally it also maintains
+it into the ledger sink - a Parquet table partitioned by ``month`` and household
+bucket - with the batch merge rule (card row first, then the smaller account). Optionally it also maintains
 each household's monthly cash flow.
 
 Why this survives restarts and late data:
 
-* the sink is the state. A batch reads only the month partitions its lines touch,
-  merges, and replaces exactly those partitions (dynamic partition overwrite), so a
-  line exported months late lands in its own month and no state store grows with time;
+* the sink is the state. It is partitioned by ``month`` and by a hash bucket of the
+  household, and a batch reads only the partitions its lines touch, merges, and replaces
+  exactly those (dynamic partition overwrite). A line exported months late lands in its
+  own month, no state store grows with time, and a small batch rewrites a small slice of
+  a large month rather than the whole month;
 * the merge is idempotent: replaying a batch after a crash (Spark re-runs the last
   uncommitted batch from its checkpoint) rewrites the same rows, and a line repeated in a
   later batch changes nothing;
@@ -19,10 +21,10 @@ Why this survives restarts and late data:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from ledgerloom.functions import month_key
 from ledgerloom.operators import analytics
@@ -38,11 +40,26 @@ from ledgerloom.schema import (
 )
 from ledgerloom.session import reliable_checkpoint
 
+# Households are spread over this many buckets inside each month partition.
+HOUSEHOLD_BUCKETS = 64
+
 LEDGER_SINK_SCHEMA = StructType(
     list(LEDGER_SCHEMA.fields)
-    + [StructField("category", StringType()), StructField("month", StringType())]
+    + [
+        StructField("category", StringType()),
+        StructField("month", StringType()),
+        StructField("bucket", IntegerType()),
+    ]
+)
+CASH_FLOW_SCHEMA = (
+    "household_id bigint, income decimal(38,2), expenses decimal(38,2), month string, bucket int"
 )
-CASH_FLOW_SCHEMA = "household_id bigint, income decimal(38,2), expenses decimal(38,2), month string"
+PARTITIONS = ["month", "bucket"]
+
+
+def household_bucket(household: Column) -> Column:
+    """The sink bucket of a household: a stable hash, so one household stays in one bucket."""
+    return F.pmod(F.xxhash64(household), F.lit(HOUSEHOLD_BUCKETS)).cast("int")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -51,14 +68,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
-def _read_months(spark: SparkSession, path: str, schema, months: list[str]) -> DataFrame | None:
+def _read_slices(spark: SparkSession, path: str, schema, slices: DataFrame, months: list[str]) -> DataFrame | None:
+    """Rows of the ``(month, bucket)`` partitions listed in ``slices``; None before the first write."""
     if not months or not _exists(spark, path):
         return None
-    return spark.read.schema(schema).parquet(path).where(F.col("month").isin(*months))
+    # The month list prunes partitions at listing time; the semi join keeps only the
+    # buckets the batch touches within them.
+    stored = spark.read.schema(schema).parquet(path).where(F.col("month").isin(*months))
+    return stored.join(F.broadcast(slices), PARTITIONS, "left_semi")
 
 
-def _overwrite_months(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+def _overwrite_slices(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path)
 
 
 class LedgerUpsert:
@@ -93,12 +114,17 @@ class LedgerUpsert:
             rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
 
             new_rows = ingest_ops.ledger_from_lines(ingest_ops.clean_lines(parsed), self.accounts, self.window)
-            new_rows = new_rows.withColumn("month", month_key("date"))
-            months = sorted(r[0] for r in new_rows.select("month").distinct().collect())
-            if not months:
+            new_rows = new_rows.withColumn("month", month_key("date")).withColumn(
+                "bucket", household_bucket(F.col("household_id"))
+            )
+            # At most one row per month and bucket: bounded by calendar months x buckets.
+            slices = new_rows.select(*PARTITIONS).distinct().collect()
+            if not slices:
                 return
+            months = sorted({r["month"] for r in slices})
+            slice_frame = spark.createDataFrame([tuple(r) for r in slices], "month string, bucket int")
             candidates = new_rows.select(*LEDGER_SCHEMA.fieldNames())
-            existing = _read_months(spark, self.sink_path, LEDGER_SINK_SCHEMA, months)
+            existing = _read_slices(spark, self.sink_path, LEDGER_SINK_SCHEMA, slice_frame, months)
             if existing is not None:
                 candidates = candidates.unionByName(existing.select(*LEDGER_SCHEMA.fieldNames()))
             merged = (
@@ -112,13 +138,19 @@ class LedgerUpsert:
                     F.col("kept.source").alias("source"),
                 )
             )
-            merged = rule_ops.categorize(merged, self.rules).withColumn("month", month_key("date"))
-            merged = reliable_checkpoint(merged.select(*CATEGORISED_COLUMNS, "month"))
-            _overwrite_months(merged, self.sink_path)
+            merged = (
+                rule_ops.categorize(merged, self.rules)
+                .withColumn("month", month_key("date"))
+                .withColumn("bucket", household_bucket(F.col("household_id")))
+            )
+            merged = reliable_checkpoint(merged.select(*CATEGORISED_COLUMNS, *PARTITIONS))
+            _overwrite_slices(merged, self.sink_path)
 
             if self.cash_flow_path:
-                flow = analytics.monthly_cash_flow(merged, ["household_id"])
-                _overwrite_months(flow.select("household_id", "income", "expenses", "month"), self.cash_flow_path)
+                flow = analytics.monthly_cash_flow(merged, ["household_id", "bucket"])
+                _overwrite_slices(
+                    flow.select("household_id", "income", "expenses", *PARTITIONS), self.cash_flow_path
+                )
         finally:
             parsed.unpersist()
 

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import combine
-from ledgerloom.operators import rules as rule_ops
 from ledgerloom.plans import exports, maintenance, publish
 from ledgerloom.plans.publish import PublishError
 from ledgerloom.sources.statements_csv import scan_debit_credit_csv, scan_signed_csv
