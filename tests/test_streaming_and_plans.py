@@ -107,3 +107,20 @@ def test_category_totals_add_up_to_month_totals(spark, small):
 def test_audit_law(spark, odd):
     for r in jobs.ingest_audit(spark, odd).collect():
         assert r["lines_read"] == r["rejected"] + r["blank_date"] + r["duplicates_removed"] + r["outside_window"] + r["loaded"]
+
+
+def test_a_hot_group_of_copies_collapses_before_the_shuffle(spark):
+    # One line delivered 30,000 times next to 100 ordinary lines.
+    hot = [("hot.csv", 1, 1, T1, "2/2/2025", "-10.00", "GROCER")] * 30_000
+    cold = [(f"f{i}.csv", i, 1, T1, "3/2/2025", f"-{i}.00", "SHOP") for i in range(1, 101)]
+    lines = spark.createDataFrame(hot + cold, SIGNED_LINE_SCHEMA).repartition(8)
+    accounts = spark.createDataFrame([(1, 7, "CARD", "signed")], ACCOUNTS)
+    ledger = ingest.ingest_signed(lines, accounts)
+    assert ledger.count() == 101
+    lines_of_plan = _plan(ledger).splitlines()
+    for i, line in enumerate(lines_of_plan):
+        if "Exchange hashpartitioning(account_id" in line:
+            assert "HashAggregate" in lines_of_plan[i + 1], "copies must be combined map-side"
+            break
+    else:
+        raise AssertionError("expected a hash exchange on the account key")
