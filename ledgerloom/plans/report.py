@@ -20,6 +20,18 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import analytics
 
 
+# The order in which each section reads, as (column, descending); every section is small
+# (months, categories), so numbering it in one window is cheap.
+SECTION_ORDER = {
+    "recent_category_shares": [("position", False)],
+    "recent_trends": [("month", True)],
+    "recent_savings": [("month", True)],
+    "average_savings_rate": [("months", False)],
+    "top_merchants": [("category", False), ("rank", False)],
+    "category_summary": [("position", False)],
+}
+
+
 def report_sections(transactions: DataFrame, top_merchants: int = 3) -> dict[str, DataFrame]:
     """Each report section as its own DataFrame."""
     spend = analytics.monthly_spend_by_category(transactions)
@@ -37,14 +49,16 @@ def report_sections(transactions: DataFrame, top_merchants: int = 3) -> dict[str
 
 
 def report_as_rows(sections: dict[str, DataFrame]) -> DataFrame:
-    """All sections in one frame: section name, row number and the row as JSON text."""
+    """All sections in one frame: section name, line number in reading order, row as JSON."""
     frames = []
     for name, df in sections.items():
-        numbered = df.select(
-            F.lit(name).alias("section"),
-            F.to_json(F.struct(*df.columns)).alias("row"),
+        keys = SECTION_ORDER.get(name, [(df.columns[0], False)])
+        order = [F.desc(c) if descending else F.asc(c) for c, descending in keys]
+        frames.append(
+            df.select(
+                F.lit(name).alias("section"),
+                F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("row_no"),
+                F.to_json(F.struct(*df.columns)).alias("row"),
+            )
         )
-        frames.append(numbered)
-    union = reduce(lambda a, b: a.unionByName(b), frames)
-    order = Window.partitionBy("section").orderBy("row")
-    return union.select("section", F.row_number().over(order).cast("bigint").alias("row_no"), "row")
+    return reduce(lambda a, b: a.unionByName(b), frames)
