@@ -177,3 +177,18 @@ def test_bank_files_are_read_by_header_name(spark, scratch):
     lines = scan_debit_credit_csv(spark, f"{scratch}/a", f"{scratch}/b", account_id=5)
     parsed = {r["description"]: r["amount"] for r in ingest.parse_debit_credit_lines(lines).collect()}
     assert parsed == {"WEEKLY RENT": Decimal("-400.00"), "SALARY, MARCH": Decimal("2500.50"), "BOTH": Decimal("7.00")}
+
+
+def test_unquoted_thousands_comma_is_rejected_not_misread(spark, scratch):
+    import os
+
+    # A made-up export line whose amount was written without quotes.
+    os.makedirs(f"{scratch}/card/account_id=9")
+    with open(f"{scratch}/card/account_id=9/s.csv", "w", encoding="utf-8") as handle:
+        handle.write("14/03/2025,-1,234.50,GROCER\n15/03/2025,-5.00,SHOP\n16/03/2025,\"-1,234.50\",QUOTED\n")
+    parsed = ingest.parse_signed_lines(scan_signed_csv(spark, f"{scratch}/card"))
+    got = {r["description"]: (r["amount"], r["reason"]) for r in parsed.collect()}
+    assert got["SHOP"] == (Decimal("-5.00"), None)
+    assert got["QUOTED"] == (Decimal("-1234.50"), None)
+    malformed = [v for k, v in got.items() if k not in ("SHOP", "QUOTED")]
+    assert malformed == [(None, "bad_amount")]
