@@ -38,15 +38,23 @@ def percent(numerator: Column | str, denominator: Column | str, digits: int | No
     return ratio if digits is None else round_half_away(ratio, digits)
 
 
-def money_text(c: Column | str) -> Column:
+def money_text(c: Column | str, from_double: bool = False) -> Column:
     """Money as dashboard text: ``$``, a minus for negatives, comma thousands, two decimals.
 
-    ``-1234.5`` becomes ``$-1,234.50``. The value is rounded to cents, halves away from
-    zero, before formatting, and anything that rounds to zero shows as ``$0.00``.
+    ``-1234.5`` becomes ``$-1,234.50``. Decimal money is formatted exactly, whatever its
+    size. A double (such as a mean) is first rounded to cents, halves away from zero, and
+    anything that rounds to zero shows as ``$0.00``.
     """
-    cents = F.round(_col(c).cast("double") * F.lit(100.0), 0)
-    magnitude = F.format_number(F.abs(cents) / F.lit(100.0), 2)
-    sign = F.when(cents < 0, F.lit("-")).otherwise(F.lit(""))
+    c = _col(c)
+    if from_double:
+        cents = F.round(c.cast("double") * F.lit(100.0), 0)
+        magnitude = F.format_number(F.abs(cents) / F.lit(100.0), 2)
+        negative = cents < 0
+    else:
+        amount = c.cast("decimal(38,2)")
+        magnitude = F.format_number(F.abs(amount), 2)
+        negative = amount < 0
+    sign = F.when(negative, F.lit("-")).otherwise(F.lit(""))
     return F.concat(F.lit("$"), sign, magnitude)
 
 

@@ -204,7 +204,7 @@ def formatted_category_summary(summary: DataFrame) -> DataFrame:
         "category",
         "transaction_count",
         money_text("total_amount").alias("total_amount"),
-        money_text("avg_amount").alias("avg_amount"),
+        money_text("avg_amount", from_double=True).alias("avg_amount"),
         money_text("min_amount").alias("min_amount"),
         money_text("max_amount").alias("max_amount"),
     )

@@ -102,7 +102,14 @@ def test_money_text(spark):
     from ledgerloom.functions import money_text
 
     df = spark.createDataFrame([(-1234.5,), (74588.83,), (-0.004,), (0.005,)], "x double")
-    assert [r[0] for r in df.select(money_text("x")).collect()] == ["$-1,234.50", "$74,588.83", "$0.00", "$0.01"]
+    assert [r[0] for r in df.select(money_text("x", from_double=True)).collect()] == [
+        "$-1,234.50",
+        "$74,588.83",
+        "$0.00",
+        "$0.01",
+    ]
+    big = spark.createDataFrame([(Decimal("-123456789012345678.91"),), (Decimal("0.00"),)], "x decimal(38,2)")
+    assert [r[0] for r in big.select(money_text("x")).collect()] == ["$-123,456,789,012,345,678.91", "$0.00"]
 
 
 def test_sketches_are_close_to_exact(spark, small):
