@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
@@ -61,8 +61,6 @@ def scan_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     if "rule_no" in rules.columns:
         return rules.select(F.col("rule_no").cast("int").alias("rule_no"), "pattern", "category")
     ordered = rules.withColumn("_order", F.monotonically_increasing_id())
-    from pyspark.sql import Window
-
     # One row per rule of a configuration file: numbering them in one window is cheap.
     rule_no = F.row_number().over(Window.orderBy("_order")).cast("int")
     return ordered.select(rule_no.alias("rule_no"), "pattern", "category")

@@ -54,3 +54,33 @@ def test_rules_csv_keeps_file_order(spark, scratch):
         handle.write('pattern,category\nZEBRA,Zoo\nAPPLE,Fruit\n"COMMA, INSIDE",Odd\nMANGO,Fruit\n')
     rules = [(r["rule_no"], r["pattern"]) for r in scan_rules_csv(spark, f"{scratch}/rules").orderBy("rule_no").collect()]
     assert rules == [(1, "ZEBRA"), (2, "APPLE"), (3, "COMMA, INSIDE"), (4, "MANGO")]
+
+
+def test_strict_mode_fails_before_writing(spark, small, scratch):
+    from ledgerloom.plans.publish import PublishError
+
+    accounts = read_accounts(spark, small)
+    with pytest.raises(PublishError):
+        stage_jobs.ingest_job(read_card_lines(spark, small), accounts, "signed", f"{scratch}/card", strict=True)
+    assert not os.path.exists(f"{scratch}/card")
+
+
+def test_report_has_every_section_in_reading_order(spark, small):
+    import json
+
+    from ledgerloom.plans import jobs
+
+    rows = jobs.analysis_report(spark, small).collect()
+    sections = {r["section"] for r in rows}
+    assert sections == {
+        "recent_category_shares",
+        "recent_trends",
+        "recent_savings",
+        "average_savings_rate",
+        "top_merchants",
+        "category_summary",
+    }
+    trends = sorted((r["row_no"], json.loads(r["row"])["month"]) for r in rows if r["section"] == "recent_trends")
+    assert [m for _, m in trends] == sorted((m for _, m in trends), reverse=True)
+    merchants = [json.loads(r["row"]) for r in rows if r["section"] == "top_merchants"]
+    assert max(m["rank"] for m in merchants) <= 3
