@@ -16,18 +16,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+# Only a scan with fewer splits than this is spread; anything larger keeps its layout.
+SPREAD_BELOW_SPLITS = 32
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when its files give fewer splits than that.
+    """Spread a scan held in a handful of splits over the cluster's cores.
 
     Parsing statement lines is regular-expression work done per row, so it should run on
-    every core. A large table arrives in many files and row groups and already has enough
-    splits; then nothing changes and no shuffle is added. Only a table held in a few large
-    row groups is redistributed, which costs one shuffle of a small input.
+    every core. A table stored as one or a few large row groups yields only that many
+    splits; such a table is small enough that one round-robin shuffle costs little. A
+    table with tens of splits or more is left alone, so a large input never pays an
+    extra shuffle of its raw lines.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    splits = df.rdd.getNumPartitions()
+    if splits >= min(parallelism, SPREAD_BELOW_SPLITS):
         return df
-    return df.repartition(parallelism)
+    return df.repartition(min(parallelism, SPREAD_BELOW_SPLITS))
 
 
 def read_card_lines(spark: SparkSession, root: str) -> DataFrame:
