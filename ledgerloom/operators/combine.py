@@ -5,9 +5,12 @@ statement with the same date, amount and text. Rows equal in
 ``(household_id, date, amount, description)`` are one transaction; the row of the feed
 listed first survives, and within one feed the smaller ``account_id``.
 
-The merge is one hash aggregate on the household key. The survivor is picked with
-``min`` over a struct whose first fields are the feed position and the account id,
-so a hot key never needs more than one row per map task after the partial aggregate.
+The merge is one aggregate on the household key. The survivor is picked with ``min``
+over a struct whose first fields are the feed position and the account id; a struct
+buffer makes Spark run the aggregate sort-based rather than hash-based, but it keeps the
+partial aggregate, so a hot key never sends more than one row per map task through the
+single shuffle. Any hash-only form needs the survivor's feed name from a second pass
+over the rows or a join to the accounts, which costs another shuffle.
 """
 
 from __future__ import annotations
