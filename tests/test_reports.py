@@ -181,3 +181,15 @@ def test_suggestions_pass_holdout(spark, small):
         .count()
     )
     assert len(rows) == uncategorised
+
+
+def test_a_month_of_zero_spend_has_no_share(spark):
+    table = _table(
+        spark,
+        [
+            (1, D(2025, 5, 1), "0.00", "FREE SAMPLE", "Groceries"),
+            (1, D(2025, 6, 1), "-10.00", "GROCER", "Groceries"),
+        ],
+    )
+    shares = {r["month"]: r["pct_of_monthly_spend"] for r in analytics.monthly_spend_by_category(table).collect()}
+    assert shares == {"2025-05": None, "2025-06": 100.0}

@@ -124,3 +124,10 @@ def test_a_hot_group_of_copies_collapses_before_the_shuffle(spark):
             break
     else:
         raise AssertionError("expected a hash exchange on the account key")
+
+
+def test_reports_prune_partitions_and_columns(spark, small):
+    breakdown = _plan(jobs.month_breakdown(spark, small, "2025-12"))
+    assert "PartitionFilters: [isnotnull(month" in breakdown and "2025-12" in breakdown
+    flow_scan = [line for line in _plan(jobs.monthly_cash_flow(spark, small)).splitlines() if "FileScan" in line]
+    assert flow_scan and all("description" not in line for line in flow_scan)
