@@ -80,6 +80,15 @@ DIRTY_QUERIES = [
     "household_overview_kpis",
     "balance_check",
     "expand_schedules",
+    "combine_ledgers",
+    "publish_transactions",
+    "household_top_merchants",
+    "running_balance",
+    "month_end_balances",
+    "export_signed_statement",
+    "export_debit_credit_statement",
+    "top_uncategorized",
+    "formatted_category_summary",
 ]
 
 
