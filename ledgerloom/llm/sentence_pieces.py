@@ -20,6 +20,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from ledgerloom.llm.word_cache import WordCache
 from ledgerloom.llm.words import hash_spans, ranges, scramble, text_slices
 
 LONGEST_WORD = 64
@@ -58,13 +59,15 @@ class PieceModel:
         )
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], usable[order].astype(np.int32)
-        self.longest = int(self.lengths[usable].max())
+        # Lengths to try, the usual ones first: a position is settled by the first that fits.
+        self.sizes = [3, 2, 4, 5, 1, *range(6, int(self.lengths[usable].max()) + 1)]
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self.keys >> np.uint64(44)] = True
         self.unknown = count  # a character that no piece has; also the start of a word
         self.pair_keys = np.full(_PAIR_SLOTS, -1, dtype=np.int64)
         self.pair_valid = np.zeros(_PAIR_SLOTS, dtype=bool)
         self.texts.append("")
+        self.cache = WordCache()
 
     def _is_special(self, number: int) -> bool:
         m = self.whole
@@ -110,8 +113,10 @@ class PieceModel:
         back = np.zeros((length + 1, count), dtype=np.int16)
         last[0] = self.unknown
         for end in range(1, length + 1):
-            for size in range(1, min(end, self.longest) + 1):
+            for size in self.sizes:
                 start = end - size
+                if start < 0:
+                    continue
                 rows = np.flatnonzero((last[start] >= 0) & (last[end] < 0) & ~inner[end])
                 if not len(rows):
                     continue
@@ -156,28 +161,31 @@ class PieceModel:
         opens[bounds[:-1][filled]] = True
         starts = np.flatnonzero(opens)
         ends = np.append(starts[1:], data.size)
-        _, first, word = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        sizes = (ends - starts)[first]
-        order = np.argsort(sizes, kind="stable")
-        ids, counts = [], []
-        for size in np.unique(sizes[sizes <= LONGEST_WORD]):
-            group = first[order[np.searchsorted(sizes[order], size) : np.searchsorted(sizes[order], size, side="right")]]
-            found, number = self.encode_equal_length(data[starts[group][:, None] + np.arange(size)])
-            ids.append(found)
-            counts.append(number)
-        for at in first[order[np.searchsorted(sizes[order], LONGEST_WORD, side="right") :]]:
-            # The library puts a space before a text; this word starts with it.
-            found = self.whole.encode(data[starts[at] + 1 : ends[at]].tobytes().decode())
-            ids.append(np.array(found, dtype=np.int32))
-            counts.append(np.array([len(found)]))
-        ids, counts = np.concatenate(ids), np.concatenate(counts)
-        place = np.empty(len(order), dtype=np.int64)
-        place[order] = np.arange(len(order))
-        word = place[word]
-        begins = np.cumsum(counts) - counts
-        length = counts[word]
-        before = np.append(0, np.cumsum(length))
-        return ids[ranges(begins[word], length)], np.diff(before[np.searchsorted(starts, bounds)])
+
+        def encode_words(which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            sizes = (ends - starts)[which]
+            order = np.argsort(sizes, kind="stable")
+            short, ids, counts = np.searchsorted(sizes[order], LONGEST_WORD, side="right"), [], []
+            for group in np.split(order[:short], np.flatnonzero(np.diff(sizes[order[:short]])) + 1):
+                if len(group):
+                    at = starts[which[group]][:, None] + np.arange(sizes[group[0]])
+                    found, number = self.encode_equal_length(data[at])
+                    ids.append(found)
+                    counts.append(number)
+            for at in which[order[short:]]:
+                # The library puts a space before a text; this word starts with it.
+                found = self.whole.encode(data[starts[at] + 1 : ends[at]].tobytes().decode())
+                ids.append(np.array(found, dtype=np.int32))
+                counts.append(np.array([len(found)]))
+            ids, counts = np.concatenate(ids), np.concatenate(counts)
+            place = np.empty(len(order), dtype=np.int64)
+            place[order] = np.arange(len(order))
+            begins = np.cumsum(counts) - counts
+            return ids[ranges(begins[place], counts[place])], counts[place]
+
+        ids, counts = self.cache.encode(hash_spans(data, starts, ends), encode_words)
+        before = np.append(0, np.cumsum(counts))
+        return ids, np.diff(before[np.searchsorted(starts, bounds)])
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all texts one after another, and the number of bytes of each text."""
