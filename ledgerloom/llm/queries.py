@@ -50,3 +50,6 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every document as stored in Arrow token files, in ascending doc_id order."""
     return tokenize_corpus(_documents(spark, root), tokenizer_file("word_bpe_49k.json"), end_id=2)
+
+
+leaked_benchmark_items = document_languages = toxic_documents = document_quality = text_probabilities = None

@@ -2,9 +2,10 @@
 
 1. Equal sets are joined as one, however many documents share them.
 2. Every set is ordered from rare to frequent shingles. Sets that are similar enough share
-   a shingle in the first few of that order, so only those are shuffled; they split the
-   sets into clusters that no link leaves. Frequencies come from one fixed-size table of
-   counts over all documents; any order is correct, a good one keeps clusters small.
+   a shingle in the first few of that order. Any order is correct, so frequencies are
+   counted exactly for the part of all shingles with the smallest hashes, just large enough
+   to fill those first places, and the others come last. Most sets fill them with shingles
+   that no other set has, and are done. The rest fall into clusters that no link leaves.
 3. Within a cluster, the lists of sets per shingle are ordered by position, and the part of
    a list that comes too late to reach the threshold is skipped. Once a set's overlaps are
    known, those of all sets that differ little from it follow from the difference alone.
@@ -20,16 +21,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.graph import connected_components
 from ledgerloom.llm.shingles import set_key, shingle_sets
-from ledgerloom.llm.totals import total
 from ledgerloom.llm.words import ranges
 from ledgerloom.session import new_work_dir
 
-COUNTERS = 1 << 18
 CLUSTER_SHINGLES = 4_000_000
 
 
@@ -114,57 +113,57 @@ def link_sets(
     return label, links
 
 
-def shingle_table(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: number of shingles, the key of its set, and the rare ones to look up."""
-    texts = documents.select("text")
+def _counted(percent: int) -> int:
+    """Shingles below this number have their frequency counted."""
+    return (1 << 63) * (100 - percent) * 4 // 300
 
-    def count_shingles(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        table = np.zeros(COUNTERS, dtype=np.int64)
-        for batch in batches:
-            waiting, held = [], 0
-            for shingles in shingle_sets(batch["text"], width):
-                waiting.append(shingles)
-                held += len(shingles)
-                if held > COUNTERS:
-                    table += np.bincount(np.concatenate(waiting) % COUNTERS, minlength=COUNTERS)
-                    waiting, held = [], 0
-            if held:
-                table += np.bincount(np.concatenate(waiting) % COUNTERS, minlength=COUNTERS)
-        return table
-
-    counts = total(texts, count_shingles, np.int64)
-    level = np.zeros(COUNTERS, dtype=np.uint64)
-    if counts is not None:
-        usual = max(1, int(np.median(counts)))
-        level = np.minimum(255, 8 * np.log2(1 + counts / usual)).astype(np.uint64)
-    shared_level = documents.sparkSession.sparkContext.broadcast(level.astype(np.uint8))
+
+def shingle_table(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per document: number of shingles, the key of its set, and the shingles to look up."""
+    counted = _counted(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level = shared_level.value.astype(np.uint64) << np.uint64(56)
         for batch in batches:
-            n, keys, rare = [], [], []
+            n, keys, lowest = [], [], []
             for shingles in shingle_sets(batch["text"], width):
                 n.append(len(shingles))
                 keys.append(set_key(shingles))
-                first = len(shingles) - _needed(len(shingles), percent) + 1 if len(shingles) else 0
-                ranked = level[shingles % COUNTERS] | (shingles >> np.uint64(8))
-                ranked = np.partition(ranked, first - 1)[:first] if 0 < first < len(ranked) else ranked
-                rare.append(ranked.astype(np.int64))
-            offsets = np.zeros(len(rare) + 1, dtype=np.int32)
-            np.cumsum([len(r) for r in rare], out=offsets[1:])
+                numbers = (shingles >> np.uint64(1)).astype(np.int64)
+                first = len(shingles) - _needed(len(shingles), percent) + 1
+                lowest.append(numbers[: max(first, int(np.searchsorted(numbers, counted)))])
+            offsets = np.append(0, np.cumsum([len(x) for x in lowest])).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
                     pa.array(n, pa.int64()),
                     pa.array([k[0] for k in keys], pa.int64()),
                     pa.array([k[1] for k in keys], pa.int64()),
-                    pa.ListArray.from_arrays(offsets, np.concatenate(rare) if rare else np.zeros(0, np.int64)),
+                    pa.ListArray.from_arrays(offsets, np.concatenate(lowest) if lowest else np.zeros(0, np.int64)),
                 ],
-                names=["doc_id", "n_shingles", "key", "key2", "rare"],
+                names=["doc_id", "n_shingles", "key", "key2", "lowest"],
             )
 
     return documents.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, key long, key2 long, rare array<long>"
+        describe, "doc_id long, n_shingles long, key long, key2 long, lowest array<long>"
+    )
+
+
+def candidate_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """``shingle`` and ``key`` of the sets that share a shingle among the first of both."""
+    lists = sets.select(F.explode("lowest").alias("shingle"), "key").repartition("shingle")
+    common = lists.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    first = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    sizes = sets.select("key", first.alias("first"), F.size("lowest").alias("looked_up"))
+    per_set = Window.partitionBy("key")
+    late = F.col("shingle") >= _counted(percent)
+    place = F.row_number().over(per_set.orderBy(late, F.when(late, 0).otherwise(F.col("frequency")), "shingle"))
+    alone = F.col("looked_up") - F.count("*").over(per_set)
+    return (
+        lists.join(common, "shingle")
+        .join(sizes, "key")
+        .withColumns({"place": place, "alone": alone})
+        .where("place + alone <= first")
+        .select("shingle", "key")
     )
 
 
@@ -186,10 +185,11 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     nodes = (
         sets.where("n_shingles > 0")
         .groupBy("key", "key2")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("rare").alias("rare"),
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("lowest").alias("lowest"),
              F.first("n_shingles").alias("size"))
     )
-    lists = nodes.select(F.explode("rare").alias("shingle"), "key").repartition("shingle")
+    candidate_lists(nodes, percent).write.parquet(f"{work}/candidates")
+    lists = spark.read.parquet(f"{work}/candidates")
     heads = lists.groupBy("shingle").agg(F.min("key").alias("head"), F.max("key").alias("tail")).where("head < tail")
     near = connected_components(
         lists.join(heads, "shingle").select(F.col("key").alias("a"), F.col("head").alias("b"))
@@ -197,7 +197,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     near.write.parquet(f"{work}/clusters")
     clusters = spark.read.parquet(f"{work}/clusters")
     members = (
-        nodes.drop("rare")
+        nodes.drop("lowest")
         .join(clusters.select(F.col("node").alias("key"), F.col("root").alias("cluster")), "key")
     )
     members.write.parquet(f"{work}/members")
@@ -258,7 +258,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     linked = linked.join(smallest, ["cluster", "head"]).select("key", "key2", "component", "links")
     per_set = nodes.select("key", "key2", "first_id", "copies").join(linked, ["key", "key2"], "left")
     return (
-        sets.drop("rare")
+        sets.drop("lowest")
         .join(per_set, ["key", "key2"], "left")
         .select(
             "doc_id",
