@@ -7,11 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.decontamination import find_leaks
 from ledgerloom.llm.exact_copies import equal_text_groups
+from ledgerloom.llm.language_model import score_texts
+from ledgerloom.llm.languages import identify_languages
+from ledgerloom.llm.quality import score_quality
+from ledgerloom.llm.samples import remainder
 from ledgerloom.llm.sentence_pieces import encode_texts
 from ledgerloom.llm.set_join import jaccard_components
 from ledgerloom.llm.sharding import shard_by_bytes
 from ledgerloom.llm.token_files import tokenize_corpus
+from ledgerloom.llm.toxicity import score_toxicity
+
+GOOD_QUALITY = 0.3
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -52,4 +60,43 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     return tokenize_corpus(_documents(spark, root), tokenizer_file("word_bpe_49k.json"), end_id=2)
 
 
-leaked_benchmark_items = document_languages = toxic_documents = document_quality = text_probabilities = None
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    documents = _documents(spark, root)
+    labelled = documents.where(remainder(3) != 1).select("doc_id", "text", "lang")
+    found = identify_languages(documents, labelled)
+    return found.select("doc_id", (remainder(3) == 1).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def _labels(spark: SparkSession, root: str, column: str) -> DataFrame:
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(remainder(5) != 0)
+    return labels.select("doc_id", F.col(column).cast("int").alias("label"))
+
+
+def _decided(scored: DataFrame, limit: float) -> DataFrame:
+    return scored.select(
+        "doc_id", (remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= limit).cast("int").alias("predicted")
+    )
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labels."""
+    documents = _documents(spark, root)
+    return _decided(score_toxicity(documents, documents, _labels(spark, root, "toxic")), 0.5)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is of good quality, learned from four fifths of the labels."""
+    documents = _documents(spark, root)
+    return _decided(score_quality(documents, documents, _labels(spark, root, "quality")), GOOD_QUALITY)
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every text is under a language model of nine tenths of them."""
+    scored = score_texts(_documents(spark, root), remainder(10) != 0)
+    return scored.select("doc_id", (remainder(10) == 0).alias("held_out"), *scored.columns[1:])
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain benchmark items, word for word or reworded."""
+    return find_leaks(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
