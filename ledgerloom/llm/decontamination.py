@@ -14,18 +14,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.totals import total
-from ledgerloom.llm.words import LOWER, WORD_BYTES, hash_spans, split_words, text_slices
+from ledgerloom.llm.words import WORD_BYTES, hash_spans, split_words, text_slices
 
 #: Passages have twice as many words and start after every ``STEP`` words.
 STEP = 32
 DIRECTIONS = 128
 SAMPLE_TEXTS = 4000
 ITEMS_AT_ONCE = 5000
-LEAST_COSINE = 0.4
+LEAST_COSINE = 0.35
 LEAST_COMMON = 0.7
 LEAST_COMMON_WITH_ANSWER = 0.5
 SHORTEST_ITEM = 5
@@ -79,8 +80,10 @@ class LatentIndex:
         vectors, text, start = self.passages(words, bounds, self.project)
         length = np.linalg.norm(vectors, axis=1)
         vectors, text, start = (x[length > 1e-6] for x in (vectors, text, start))
-        cosine = (vectors / length[length > 1e-6, None]).astype(np.float32) @ self.vectors.T
-        passage, item = np.nonzero(cosine >= LEAST_COSINE)
+        length = length[length > 1e-6, None]
+        reach = vectors.astype(np.float32) @ self.vectors.T
+        # Close in direction, and with enough telling words to be a good part of the item.
+        passage, item = np.nonzero((reach >= LEAST_COSINE * length) & (reach >= self.least_reach))
         return text[passage], start[passage], item
 
     def matches(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, bool]]:
@@ -92,25 +95,22 @@ class LatentIndex:
                 continue
             low, high = max(bounds[text], start - len(item)), min(bounds[text + 1], start + 2 * STEP + len(item))
             near = words[low:high]
-            wanted = near[np.isin(near, self.items[number])].tolist()
-            if len(wanted) < LEAST_COMMON_WITH_ANSWER * len(item):
-                continue
-            # Words of the item that stand far apart are chance, so only a window of its length counts.
             places = np.flatnonzero(np.isin(near, self.items[number]))
-            centre = int(places[len(places) // 2])
-            share = max(
-                common_words(item, near[max(0, c - len(item)) : c + len(item)].tolist()) / len(item)
-                for c in {centre, *range(len(item) // 2, len(near), max(8, len(item) // 2))}
-            )
+            if common_words(item, near[places].tolist()) < LEAST_COMMON_WITH_ANSWER * len(item):
+                continue
+            # Common words far apart are chance, so they must lie in a stretch of the item's length.
+            share, middle = 0.0, len(item) // 2
+            for centre in range(middle, max(middle + 1, len(near)), max(4, middle // 2)):
+                stretch = near[max(0, centre - len(item)) : centre + len(item)].tolist()
+                share = max(share, common_words(item, stretch) / len(item))
             answer = item[len(item) - self.answers[number] :]
-            answered = bool(answer) and common_words(answer, wanted) == len(answer)
+            answered = bool(self.answers[number]) and common_words(answer, near.tolist()) == len(answer)
             if share >= LEAST_COMMON or (answered and share >= LEAST_COMMON_WITH_ANSWER):
                 found[text, number] = max(found.get((text, number), (0, False)), (share, answered))
         return found
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    data = LOWER[data]
     starts, ends, bounds = split_words(data, offsets, WORD_BYTES)
     return hash_spans(data, starts, ends), bounds
 
@@ -123,7 +123,7 @@ def read_items(rows: list) -> tuple[list[int], LatentIndex | None]:
         last = last[max(last.rfind(mark) for mark in ".!?\n") + 1 :]
         sizes = []
         for text in (row.text, last):
-            data = np.frombuffer(text.encode(), dtype=np.uint8)
+            data = np.frombuffer(text.lower().encode(), dtype=np.uint8)
             sizes.append(_words(data, np.array([0, len(data)]))[0] if len(data) else np.zeros(0, dtype=np.uint64))
         if len(sizes[0]) >= SHORTEST_ITEM:
             ids.append(row.item_id)
@@ -139,7 +139,7 @@ def fit(index: LatentIndex, sample: DataFrame) -> None:
     def frequencies(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         table = np.zeros(count + 1)
         for batch in batches:
-            for _, data, offsets in text_slices(batch["text"]):
+            for _, data, offsets in text_slices(pc.utf8_lower(batch["text"])):
                 words, bounds = _words(data, offsets)
                 hit, term = index.find(words)
                 passage = hit // STEP
@@ -159,7 +159,7 @@ def fit(index: LatentIndex, sample: DataFrame) -> None:
     def power_step(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         out = np.zeros((count, width))
         for batch in batches:
-            for _, data, offsets in text_slices(batch["text"], 1 << 20):
+            for _, data, offsets in text_slices(pc.utf8_lower(batch["text"]), 1 << 20):
                 words, _ = _words(data, offsets)
                 hit, term = index.find(words)
                 if len(hit):
@@ -176,7 +176,10 @@ def fit(index: LatentIndex, sample: DataFrame) -> None:
     directions, _ = np.linalg.qr(out * index.idf[:, None])
     index.project = (index.idf[:, None] * directions).astype(np.float32)
     vectors = np.array([index.project[index.find(item)[1]].sum(axis=0) for item in index.items])
-    index.vectors = (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)).astype(np.float32)
+    length = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)
+    index.vectors = (vectors / length[:, None]).astype(np.float32)
+    covered = np.minimum(1, 2 * STEP / np.array([len(item) for item in index.items]))
+    index.least_reach = (LEAST_COSINE * length * covered).astype(np.float32)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -204,7 +207,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, index = shared.value
             for batch in batches:
-                for first, data, offsets in text_slices(batch["text"]):
+                for first, data, offsets in text_slices(pc.utf8_lower(batch["text"])):
                     found = index.matches(*_words(data, offsets)) if data.size else {}
                     if found:
                         yield pa.RecordBatch.from_arrays(

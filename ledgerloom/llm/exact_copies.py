@@ -44,17 +44,19 @@ def text_fingerprints(data: np.ndarray, offsets: np.ndarray, chunk: int = CHUNK_
     return np.add.reduceat(parts * power(place * chunk), first) if len(first) else parts
 
 
-def equal_text_groups(documents: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
+def equal_text_groups(documents: DataFrame, number: str | None = None, fingerprint_bits: int = 64) -> DataFrame:
     """One row per document with the document of its group that stays.
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` (of the text
     without white space). Of equal texts the one with most characters stays, then the one
     with the smallest doc_id (null last), then any one of rows that are repeated. A null text
     counts as empty, and all empty texts are equal. Fewer ``fingerprint_bits`` only cause more
-    comparisons that find a difference.
+    comparisons that find a difference. ``number`` names a long column that is passed on, for
+    callers whose doc_ids repeat.
     """
     spark = documents.sparkSession
-    documents = documents.select("doc_id", "text")
+    passed = [number] if number else []
+    documents = documents.select("doc_id", "text", *passed)
     work = new_work_dir(spark, "exact-copies")
     mask = np.uint64((1 << fingerprint_bits) - 1)
 
@@ -69,17 +71,17 @@ def equal_text_groups(documents: DataFrame, fingerprint_bits: int = 64) -> DataF
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch["doc_id"].slice(first, len(digests)),
+                        *(batch[c].slice(first, len(digests)) for c in ["doc_id", *passed]),
                         pa.array((text_fingerprints(plain, at) & mask).astype(np.int64)),
                         pa.array(np.diff(at)),
                         pa.array(np.diff(letters[offsets])),
                         pa.array(digests, pa.string()),
                     ],
-                    names=["doc_id", "fingerprint", "n_bytes", "n_chars", "text_sha256"],
+                    names=["doc_id", *passed, "fingerprint", "n_bytes", "n_chars", "text_sha256"],
                 )
 
     described = documents.mapInArrow(
-        describe, "doc_id long, fingerprint long, n_bytes long, n_chars long, text_sha256 string"
+        describe, "".join(f"`{c}` long, " for c in ["doc_id", *passed]) + "fingerprint long, n_bytes long, n_chars long, text_sha256 string"
     )
     described.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{work}/texts")
     texts = spark.read.parquet(f"{work}/texts")
@@ -125,4 +127,5 @@ def equal_text_groups(documents: DataFrame, fingerprint_bits: int = 64) -> DataF
         "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"),
         "text_sha256",
+        *passed,
     )

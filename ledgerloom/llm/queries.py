@@ -73,6 +73,11 @@ def _labels(spark: SparkSession, root: str, column: str) -> DataFrame:
     return labels.select("doc_id", F.col(column).cast("int").alias("label"))
 
 
+def quality_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The quality labels to learn from."""
+    return _labels(spark, root, "quality")
+
+
 def _decided(scored: DataFrame, limit: float) -> DataFrame:
     return scored.select(
         "doc_id", (remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= limit).cast("int").alias("predicted")
@@ -88,7 +93,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document is of good quality, learned from four fifths of the labels."""
     documents = _documents(spark, root)
-    return _decided(score_quality(documents, documents, _labels(spark, root, "quality")), GOOD_QUALITY)
+    return _decided(score_quality(documents, documents, quality_labels(spark, root)), GOOD_QUALITY)
 
 
 def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
