@@ -29,7 +29,7 @@ from ledgerloom.llm.shingles import set_key, shingle_sets
 from ledgerloom.llm.words import ranges
 from ledgerloom.session import new_work_dir
 
-CLUSTER_SHINGLES = 4_000_000
+CLUSTER_SHINGLES = 1_000_000
 
 
 def _needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
