@@ -29,7 +29,7 @@ from ledgerloom.session import new_work_dir
 
 SEQUENCE = 1024
 BATCH_SEQUENCES = 1024
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 _FILES = "first_id long, path string, n_tokens long"
 
 

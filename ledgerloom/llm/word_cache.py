@@ -8,7 +8,7 @@ import numpy as np
 
 from ledgerloom.llm.words import ranges
 
-CAPACITY = 2_000_000
+CAPACITY = 1_000_000
 
 
 class WordCache:
@@ -22,6 +22,12 @@ class WordCache:
         self.begins = self.counts = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.int32)
 
+    def _missing(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.arange(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.flatnonzero(self.keys[at] != keys)
+
     def encode(
         self, words: np.ndarray, encode: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -30,7 +36,7 @@ class WordCache:
         ``encode`` gives the same for the words whose first positions in ``words`` it gets.
         """
         keys, first, word = np.unique(words, return_index=True, return_inverse=True)
-        missing = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
+        missing = self._missing(keys)
         if len(self.keys) and len(self.keys) + len(missing) > CAPACITY:
             self.clear()
             missing = np.arange(len(keys))
