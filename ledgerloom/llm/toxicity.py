@@ -65,8 +65,9 @@ def train(texts: list[np.ndarray], labels: np.ndarray, swap_penalty: float = 10.
     # Score changes when a group's word makes way for the neutral one.
     penalty = np.full(len(chosen) + 1, 0.1)
     penalty[-1] = 1e-3
-    penalty = np.diag(penalty)
     to = np.searchsorted(chosen, neutral[0])
+    penalty[to] = 1e3  # the neutral word itself says nothing
+    penalty = np.diag(penalty)
     for place in np.searchsorted(chosen, groups):
         change = np.zeros(len(chosen) + 1)
         change[place], change[to] = 1, -1
