@@ -117,24 +117,26 @@ def month_over_month(cash_flow: DataFrame, by=None) -> DataFrame:
 
 
 def month_over_month_trends(transactions: DataFrame, by=None) -> DataFrame:
-    """:func:`month_over_month` of :func:`monthly_cash_flow`, newest month first."""
+    """:func:`month_over_month` of :func:`monthly_cash_flow`, newest month first without ``by``."""
     by = _by(by)
-    return month_over_month(monthly_cash_flow(transactions, by), by).orderBy(*by, F.desc("month"))
+    trends = month_over_month(monthly_cash_flow(transactions, by), by)
+    return trends if by else trends.orderBy(F.desc("month"))
 
 
 def savings_rate(cash_flow: DataFrame, by=None) -> DataFrame:
-    """Per month with income: savings and savings as a share of income, newest first."""
+    """Per month with income: savings and savings as a share of income, newest first without ``by``."""
     by = _by(by)
     kept = cash_flow.where(F.col("income") > 0)
     savings = to_money_sum(F.col("income") - F.col("expenses"))
-    return kept.select(
+    rates = kept.select(
         *by,
         "month",
         "income",
         "expenses",
         savings.alias("savings"),
         percent(savings, F.col("income")).alias("savings_rate_pct"),
-    ).orderBy(*by, F.desc("month"))
+    )
+    return rates if by else rates.orderBy(F.desc("month"))
 
 
 def top_merchants_by_category(transactions: DataFrame, n: int = 5, by=None) -> DataFrame:

@@ -120,10 +120,13 @@ def parse_debit_credit_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> Da
 def rejected_lines(parsed: DataFrame, accounts: DataFrame) -> DataFrame:
     """The quarantine: one row per rejected ``(export_file, line_no)`` with its reason.
 
-    Repeated deliveries of a line are copies, so they collapse to one row. The
-    ``source`` is the feed name of the line's account.
+    Repeated deliveries of a line are copies, so they collapse to one row. Lines read
+    from CSV files carry no number; each of them is a row of its own. The ``source`` is the
+    feed name of the line's account.
     """
-    rejected = parsed.where(F.col("reason").isNotNull()).dropDuplicates(["export_file", "line_no"])
+    rejected = parsed.where(F.col("reason").isNotNull())
+    numbered = rejected.where(F.col("line_no").isNotNull()).dropDuplicates(["export_file", "line_no"])
+    rejected = numbered.unionByName(rejected.where(F.col("line_no").isNull()))
     return rejected.join(accounts.select("account_id", "source"), "account_id", "left").select(
         "source",
         "export_file",

@@ -12,6 +12,7 @@ Publishing is validate, write, reconcile:
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,10 +82,9 @@ def publish_transactions(categorised: DataFrame, table_path: str) -> DataFrame:
     if bad:
         raise PublishError(f"refusing to publish: null values in required columns {bad}")
 
-    rows.write.mode("overwrite").partitionBy("month").parquet(table_path)
-
-    table = open_table(spark, table_path)
-    written = table.agg(
+    new_path = f"{table_path.rstrip('/')}.new-{uuid.uuid4().hex}"
+    rows.write.partitionBy("month").parquet(new_path)
+    written = open_table(spark, new_path).agg(
         F.count(F.lit(1)).alias("rows"), to_money_sum(F.sum("amount")).alias("amount_sum")
     ).first()
     expected_sum = checks["amount_sum"] or 0
@@ -93,8 +93,29 @@ def publish_transactions(categorised: DataFrame, table_path: str) -> DataFrame:
             f"reconciliation failed: wrote {written['rows']} rows summing {written['amount_sum']}, "
             f"expected {checks['rows']} rows summing {expected_sum}"
         )
+    put_in_place(spark, new_path, table_path)
     log.info("published %s rows to %s", checks["rows"], table_path)
-    return table
+    return open_table(spark, table_path)
+
+
+def put_in_place(spark, new_path: str, table_path: str) -> None:
+    """Make a finished table the live one; the table it replaces stays next to it.
+
+    The old table is set aside as ``<path>.old-<id>`` and comes back if the new one cannot
+    take its place.
+    """
+    jvm = spark._jvm
+    new, live = (jvm.org.apache.hadoop.fs.Path(p.rstrip("/")) for p in (new_path, table_path))
+    files = live.getFileSystem(spark._jsc.hadoopConfiguration())
+    old = jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}.old-{uuid.uuid4().hex}")
+    replaces = files.exists(live)
+    if replaces and not files.rename(live, old):
+        raise PublishError(f"could not set {table_path} aside")
+    if not files.rename(new, live):
+        if replaces:
+            files.rename(old, live)
+        raise PublishError(f"could not move {new_path} to {table_path}")
+    spark.catalog.refreshByPath(table_path)
 
 
 def build_ledger_from_frames(

@@ -58,7 +58,7 @@ def report_as_rows(sections: dict[str, DataFrame]) -> DataFrame:
             df.select(
                 F.lit(name).alias("section"),
                 F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("row_no"),
-                F.to_json(F.struct(*df.columns)).alias("row"),
+                F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"),
             )
         )
     return reduce(lambda a, b: a.unionByName(b), frames)

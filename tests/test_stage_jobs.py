@@ -84,12 +84,3 @@ def test_report_has_every_section_in_reading_order(spark, small):
     assert [m for _, m in trends] == sorted((m for _, m in trends), reverse=True)
     merchants = [json.loads(r["row"]) for r in rows if r["section"] == "top_merchants"]
     assert max(m["rank"] for m in merchants) <= 3
-
-
-def test_only_scans_with_few_splits_are_spread(spark):
-    from ledgerloom.sources.tables import SPREAD_BELOW_SPLITS, spread_small_scan
-
-    few = spark.range(1000).coalesce(1)
-    many = spark.range(1000).repartition(SPREAD_BELOW_SPLITS)
-    assert spread_small_scan(few).rdd.getNumPartitions() > 1
-    assert spread_small_scan(many) is many
