@@ -16,14 +16,14 @@ from ledgerloom.sources.statements_csv import scan_signed_csv
 
 LEDGER = (
     "date date, amount decimal(18,2), description string, source string, category string, "
-    "household_id long, account_id long"
+    "household_id long, account_id long, transaction_type string"
 )
 
 
 def ledger(spark, amounts):
     day = datetime.date(2025, 3, 1)
     return spark.createDataFrame(
-        [(day, Decimal(a), f"SHOP {i}", "KESTREL", "Food", 1, 1) for i, a in enumerate(amounts)], LEDGER
+        [(day, Decimal(a), f"SHOP {i}", "KESTREL", "Food", 1, 1, "expense") for i, a in enumerate(amounts)], LEDGER
     )
 
 
