@@ -1,13 +1,8 @@
 """Ordered substring rules: validation, categorisation and the rule-order audit.
 
 The rule list is configuration, not data: it does not grow with the ledger. Its valid
-rules are read once on the driver (behind a size check) and turned into a single
-column expression, so categorising never shuffles the ledger:
-
-* up to :data:`CASE_CHAIN_LIMIT` rules become one ``CASE WHEN`` chain, which Spark
-  evaluates in generated code and stops at the first hit - the earliest rule wins;
-* longer lists use an Aho-Corasick automaton inside a vectorised pandas UDF, which finds
-  every matching rule in one pass over the text and keeps the lowest rule number.
+rules are read once on the driver and become constant arrays of one column expression, the
+same for a list of any length. It runs in the JVM and never shuffles the ledger.
 
 Patterns are literal and upper-cased but not trimmed; there are no wildcards and no word
 boundaries. A null description matches nothing.
@@ -17,18 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import is_blank
 from ledgerloom.schema import INCOME, UNCATEGORIZED
 
-# Above this many valid rules the CASE chain gets too long for generated code.
-CASE_CHAIN_LIMIT = 400
-# A rule list is configuration; refuse to pull anything bigger onto the driver.
-MAX_RULES = 200_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -60,72 +49,26 @@ def validated_rules(rules: DataFrame) -> DataFrame:
 
 
 def valid_rule_list(validated: DataFrame) -> list[Rule]:
-    """The usable rules in priority order, read onto the driver behind a size bound."""
+    """The usable rules in priority order, read onto the driver."""
     usable = validated.where(F.col("valid")).select("priority", "match_text", "category", "pattern")
-    rows = usable.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule list has more than {MAX_RULES} valid rules")
-    rules = [Rule(int(r["priority"]), r["match_text"], r["category"], r["pattern"]) for r in rows]
+    rules = [Rule(int(r["priority"]), r["match_text"], r["category"], r["pattern"]) for r in usable.collect()]
     return sorted(rules, key=lambda r: r.priority)
 
 
-def _first_hit_chain(description: Column, rules: list[Rule], value) -> Column:
-    """CASE WHEN over the rules in priority order; ``value(rule)`` is what a hit returns.
-
-    A repeated match text can never win after its first occurrence, so it is left out.
-    """
-    seen: set[str] = set()
-    chain = None
-    for rule in rules:
-        if rule.match_text in seen:
-            continue
-        seen.add(rule.match_text)
-        hit = description.contains(F.lit(rule.match_text))
-        chain = F.when(hit, value(rule)) if chain is None else chain.when(hit, value(rule))
-    return chain if chain is not None else F.lit(None)
-
-
-def _automaton_priority_udf(rules: list[Rule]):
-    """A pandas UDF returning the lowest priority whose match text occurs in the text."""
-    import ahocorasick
-
-    best: dict[str, int] = {}
-    for rule in rules:
-        best.setdefault(rule.match_text, rule.priority)
-
-    automaton = ahocorasick.Automaton()
-    for text, priority in best.items():
-        automaton.add_word(text, priority)
-    automaton.make_automaton()
-
-    @F.pandas_udf("int")
-    def lowest_matching_priority(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            if text is None:
-                out.append(None)
-                continue
-            found = min((p for _, p in automaton.iter(text)), default=None)
-            out.append(found)
-        return pd.Series(out, dtype="Int32")
-
-    return lowest_matching_priority
-
-
-def matched_priority(description: Column, rules: list[Rule]) -> Column:
-    """Priority of the earliest rule whose match text occurs in ``description``, else null."""
-    if len(rules) <= CASE_CHAIN_LIMIT:
-        return _first_hit_chain(description, rules, lambda r: F.lit(r.priority))
-    return _automaton_priority_udf(rules)(description)
+def matching_rules(description: Column, rules: list[Rule]) -> Column:
+    """Places in ``rules`` of all whose match text occurs in ``description``, earliest first."""
+    if not rules:
+        return F.array().cast("array<int>")
+    texts = F.lit([r.match_text for r in rules])
+    places = F.sequence(F.lit(0), F.lit(len(rules) - 1))
+    return F.filter(places, lambda place: description.contains(F.get(texts, place)))
 
 
 def matched_category(description: Column, rules: list[Rule]) -> Column:
     """Category of the earliest rule whose match text occurs in ``description``, else null."""
-    if len(rules) <= CASE_CHAIN_LIMIT:
-        return _first_hit_chain(description, rules, lambda r: F.lit(r.category))
-    by_priority = {r.priority: r.category for r in rules}
-    mapping = F.create_map(*[x for p, c in by_priority.items() for x in (F.lit(p), F.lit(c))])
-    return F.element_at(mapping, matched_priority(description, rules))
+    if not rules:
+        return F.lit(None).cast("string")
+    return F.get(F.lit([r.category for r in rules]), F.get(matching_rules(description, rules), F.lit(0)))
 
 
 def default_category(amount: Column) -> Column:
@@ -146,45 +89,18 @@ def categorize(ledger: DataFrame, rules: list[Rule]) -> DataFrame:
 def rule_hit_counts(ledger: DataFrame, rules: list[Rule]) -> DataFrame:
     """For each valid rule: rows it matches, rows it categorises, and the difference.
 
-    The ledger is grouped by its winning rule (at most one group per rule, plus one for
-    rows no rule matches) and each group counts how many of its rows contain each match
-    text. Partial aggregation leaves one small row per group per task, so the shuffle is
-    tiny whatever the ledger size, and the rule chain runs once per row as the grouping
-    key. The per-group counters are folded into one row and spread out to one row per
-    rule; the rules' own columns come from the validated list, so no join is needed.
+    Every row yields one entry per rule it matches, and the entries are counted per rule
+    before the shuffle: at most one small row per rule and task leaves it.
     """
-    columns = ["rule_no", "pattern", "category", "matched", "won", "shadowed"]
-    if not rules:
-        schema = "rule_no int, pattern string, category string, matched bigint, won bigint, shadowed bigint"
-        return ledger.sparkSession.createDataFrame([], schema)
-    description = F.col("description")
-    per_winner = ledger.groupBy(matched_priority(description, rules).alias("winner")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[
-            F.count_if(description.contains(F.lit(rule.match_text))).alias(f"m{i}")
-            for i, rule in enumerate(rules)
-        ],
+    hits = ledger.select(F.posexplode(matching_rules(F.col("description"), rules)).alias("nth", "place"))
+    counts = hits.groupBy("place").agg(
+        F.count(F.lit(1)).alias("matched"), F.count_if(F.col("nth") == 0).alias("won")
+    )
+    listed = ledger.sparkSession.createDataFrame(
+        [(i, r.priority, r.pattern, r.category) for i, r in enumerate(rules)],
+        "place int, rule_no int, pattern string, category string",
     )
-    counters = []
-    for i, rule in enumerate(rules):
-        counters.append(F.coalesce(F.sum(f"m{i}"), F.lit(0)).cast("bigint").alias(f"m{i}"))
-        won = F.sum(F.when(F.col("winner") == rule.priority, F.col("rows")))
-        counters.append(F.coalesce(won, F.lit(0)).cast("bigint").alias(f"w{i}"))
-    per_rule = per_winner.agg(*counters).select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(rule.priority).cast("int").alias("rule_no"),
-                        F.lit(rule.pattern).cast("string").alias("pattern"),
-                        F.lit(rule.category).alias("category"),
-                        F.col(f"m{i}").alias("matched"),
-                        F.col(f"w{i}").alias("won"),
-                        (F.col(f"m{i}") - F.col(f"w{i}")).alias("shadowed"),
-                    )
-                    for i, rule in enumerate(rules)
-                ]
-            )
-        ).alias("r")
+    matched, won = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("matched", "won"))
+    return listed.join(counts, "place", "left").select(
+        "rule_no", "pattern", "category", matched.alias("matched"), won.alias("won"), (matched - won).alias("shadowed")
     )
-    return per_rule.select(*[F.col(f"r.{c}").alias(c) for c in columns])

@@ -46,11 +46,10 @@ def test_validation_flags_blank_rules(spark, rules):
     assert validated[6] == (True, None, " BAO ")
 
 
-@pytest.mark.parametrize("limit", [rule_ops.CASE_CHAIN_LIMIT, 0])
-def test_earliest_rule_wins(spark, rules, monkeypatch, limit):
-    # limit 0 sends every rule list through the Aho-Corasick path.
-    monkeypatch.setattr(rule_ops, "CASE_CHAIN_LIMIT", limit)
+@pytest.mark.parametrize("more", [0, 5000])
+def test_earliest_rule_wins(spark, rules, more):
     rule_list = rule_ops.valid_rule_list(rule_ops.validated_rules(rules))
+    rule_list += [rule_ops.Rule(100 + i, f"NOWHERE {i}", "Other") for i in range(more)]
     ledger = _ledger(
         spark,
         [
