@@ -4,11 +4,12 @@
 their intermediate results: the clean card and bank ledgers, the combined ledger and the
 published table are each written once per session and dataset root into a fresh folder
 under the shared checkpoint folder, and every later query reads that Parquet copy - the
-way a team ingests and publishes once and then queries many times. ``build_ledger`` and
-``publish_transactions`` always run in full into their own new folders.
+way a team ingests and publishes once and then queries many times. The stage queries
+(ingest, combine, categorise), ``build_ledger`` and ``publish_transactions`` always run in
+full into their own new folders.
 
-The staged copies belong to the session: a session started after the statement tables
-change builds new ones.
+The staged copies belong to the session and to the state of the source files: once a table
+is replaced, new copies are built.
 """
 
 from __future__ import annotations
@@ -21,19 +22,27 @@ from ledgerloom.operators import analytics, approx, balances, combine, ingest, q
 from ledgerloom.operators import rules as rule_ops
 from ledgerloom.operators import suggest
 from ledgerloom.operators.schedules import expand_schedules as expand_schedule_rows
-from ledgerloom.plans import adhoc, exports, maintenance, publish, report, stages
+from ledgerloom.plans import adhoc, exports, maintenance, publish, report, stage_jobs, stages
 from ledgerloom.schema import DEFAULT_WINDOW, INCOME, TRANSFER, UNCATEGORIZED
 from ledgerloom.session import new_work_dir
-from ledgerloom.sources import read_accounts, read_bank_lines, read_rules, read_standing_orders
+from ledgerloom.sources import read_accounts, read_bank_lines, read_card_lines, read_rules, read_standing_orders
+from ledgerloom.sources.tables import source_state
 
 _lock = threading.RLock()
-_written: dict[tuple[str, str, str], str] = {}
+_written: dict[tuple, str] = {}
 
 HOUSEHOLD = ["household_id"]
 
 
-def _session_key(spark: SparkSession, root: str, stage: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, root.rstrip("/"), stage)
+def _session_key(spark: SparkSession, root: str, stage: str) -> tuple:
+    return (spark.sparkContext.applicationId, root.rstrip("/"), stage, source_state(spark, root))
+
+
+def _stored(report: stage_jobs.StageReport, folder: str) -> DataFrame:
+    """Store a stage's figures next to its output; returns the output as written."""
+    for name, figures in report.figures.items():
+        figures.write.parquet(f"{folder}/{name}")
+    return report.output
 
 
 def _staged(spark: SparkSession, root: str, stage: str, build) -> DataFrame:
@@ -90,13 +99,18 @@ def _categorised_from_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_signed_statements(spark: SparkSession, root: str) -> DataFrame:
-    """Clean card ledger: parsed, validated, de-duplicated per account, in the window."""
-    return staged_card_ledger(spark, root)
+    """Write the clean card ledger, its rejected lines, audit and profile; returns the ledger."""
+    folder = new_work_dir(spark, "card-ingest")
+    lines, accounts = read_card_lines(spark, root), read_accounts(spark, root)
+    return _stored(stage_jobs.ingest_job(lines, accounts, "signed", f"{folder}/ledger", f"{folder}/rejected"), folder)
 
 
 def ingest_debit_credit_statements(spark: SparkSession, root: str) -> DataFrame:
-    """Clean bank ledger: parsed by column name, validated, de-duplicated, in the window."""
-    return staged_bank_ledger(spark, root)
+    """Write the clean bank ledger, its rejected lines, audit and profile; returns the ledger."""
+    folder = new_work_dir(spark, "bank-ingest")
+    lines, accounts = read_bank_lines(spark, root), read_accounts(spark, root)
+    report = stage_jobs.ingest_job(lines, accounts, "debit_credit", f"{folder}/ledger", f"{folder}/rejected")
+    return _stored(report, folder)
 
 
 def rejected_statement_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -113,8 +127,15 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def combine_ledgers(spark: SparkSession, root: str) -> DataFrame:
-    """One ledger per household; a transaction both feeds report is kept once."""
-    return staged_combined_ledger(spark, root)
+    """Write one ledger per household, oldest date first, with its figures; returns the ledger.
+
+    A transaction that both feeds report is kept once.
+    """
+    folder = new_work_dir(spark, "combine")
+    feeds = {"card": staged_card_ledger(spark, root), "bank": staged_bank_ledger(spark, root)}
+    for name, ledger in feeds.items():
+        ledger.write.parquet(f"{folder}/{name}")
+    return _stored(stage_jobs.combine_job(spark, [f"{folder}/{name}" for name in feeds], f"{folder}/ledger"), folder)
 
 
 def cross_source_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -128,8 +149,10 @@ def validated_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def categorize_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Combined ledger labelled with the earliest matching rule or a default label."""
-    return rule_ops.categorize(staged_combined_ledger(spark, root), stages.rule_list(spark, root))
+    """Write the labelled ledger with its invalid rules and coverage; returns the ledger."""
+    folder = new_work_dir(spark, "categorize")
+    combined, rules = staged_combined_ledger(spark, root), read_rules(spark, root)
+    return _stored(stage_jobs.categorize_job(combined, rules, f"{folder}/ledger"), folder)
 
 
 def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -71,8 +71,12 @@ def publish_transactions(categorised: DataFrame, table_path: str) -> DataFrame:
     the previous table in place - when a required column is null, and after the write
     when the table does not reconcile with its input.
     """
-    spark = categorised.sparkSession
     rows = with_ids(categorised)  # checkpointed: the checks and the write see one result
+    return replace_table(rows, table_path, checked_totals(rows))
+
+
+def checked_totals(rows: DataFrame) -> tuple:
+    """Row count and amount sum of what is to be published; an error on a required null."""
     checks = rows.agg(
         F.count(F.lit(1)).alias("rows"),
         to_money_sum(F.sum("amount")).alias("amount_sum"),
@@ -81,20 +85,22 @@ def publish_transactions(categorised: DataFrame, table_path: str) -> DataFrame:
     bad = {c: checks[f"null_{c}"] for c in REQUIRED_COLUMNS if checks[f"null_{c}"]}
     if bad:
         raise PublishError(f"refusing to publish: null values in required columns {bad}")
+    return checks["rows"], checks["amount_sum"] or 0
+
+
+def replace_table(rows: DataFrame, table_path: str, expected: tuple) -> DataFrame:
+    """Write a new version of the table, reconcile it with ``expected`` and switch to it.
 
+    ``rows`` may read the live table: it stays as it is until the new version is complete.
+    """
+    spark = rows.sparkSession
     new_path = f"{table_path.rstrip('/')}.new-{uuid.uuid4().hex}"
-    rows.write.partitionBy("month").parquet(new_path)
-    written = open_table(spark, new_path).agg(
-        F.count(F.lit(1)).alias("rows"), to_money_sum(F.sum("amount")).alias("amount_sum")
-    ).first()
-    expected_sum = checks["amount_sum"] or 0
-    if written["rows"] != checks["rows"] or (written["amount_sum"] or 0) != expected_sum:
-        raise PublishError(
-            f"reconciliation failed: wrote {written['rows']} rows summing {written['amount_sum']}, "
-            f"expected {checks['rows']} rows summing {expected_sum}"
-        )
+    rows.select(*TRANSACTIONS_COLUMNS).write.partitionBy("month").parquet(new_path)
+    written = checked_totals(open_table(spark, new_path))
+    if written != expected:
+        raise PublishError(f"reconciliation failed: wrote (rows, sum) {written}, expected {expected}")
     put_in_place(spark, new_path, table_path)
-    log.info("published %s rows to %s", checks["rows"], table_path)
+    log.info("published %s rows to %s", written[0], table_path)
     return open_table(spark, table_path)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,6 +40,24 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_once(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Write ``rows`` as Parquet to ``path``, or do nothing where a finished write is there.
+
+    The files are written next to ``path`` and renamed when complete, so a job that is
+    stopped leaves nothing under ``path`` and can simply run again.
+    """
+    spark = rows.sparkSession
+    target = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    # Readers of the parent folder skip names that start with an underscore.
+    unfinished = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_writing-{uuid.uuid4().hex}")
+    rows.write.partitionBy(*partitions).parquet(unfinished.toString())
+    if not files.rename(unfinished, target):
+        raise RuntimeError(f"could not move {unfinished.toString()} to {path}")
+
+
 def reliable_checkpoint(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

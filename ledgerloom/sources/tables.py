@@ -16,6 +16,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def source_state(spark: SparkSession, root: str) -> tuple:
+    """Name, size and time of change of every table under ``root``; differs once one is replaced."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return tuple(
+        sorted(
+            (s.getPath().getName(), files.getContentSummary(s.getPath()).getLength(), s.getModificationTime())
+            for s in files.listStatus(folder)
+        )
+    )
+
+
 def read_card_lines(spark: SparkSession, root: str) -> DataFrame:
     """Signed-amount card statement lines, all text fields as delivered."""
     return read_table(spark, root, "card_statement_lines").select(

@@ -1,30 +1,29 @@
 """Continuous ingest of statement exports into the categorised ledger.
 
 Statement lines land as Parquet files in two folders, one per layout. A Structured
-Streaming query reads both, parses every micro-batch like the batch ingest, and upserts
-it into the ledger sink - a Parquet table partitioned by ``month`` and household
-bucket - with the batch merge rule (card row first, then the smaller account). Optionally it also maintains
-each household's monthly cash flow.
-
-Why this survives restarts and late data:
-
-* the sink is the state. It is partitioned by ``month`` and by a hash bucket of the
-  household, and a batch reads only the partitions its lines touch, merges, and replaces
-  exactly those (dynamic partition overwrite). A line exported months late lands in its
-  own month, no state store grows with time, and a small batch rewrites a small slice of
-  a large month rather than the whole month;
-* the merge is idempotent: replaying a batch after a crash (Spark re-runs the last
-  uncommitted batch from its checkpoint) rewrites the same rows, and a line repeated in a
-  later batch changes nothing;
-* rejected lines go to a quarantine folder per batch id, overwritten on replay.
+Streaming query reads both, parses every micro-batch like the batch ingest and adds its
+clean rows to the sink as a folder of their own. Readers merge the folders with the batch
+rule: the card row first, then the smaller account.
+
+Why the stream can be stopped anywhere:
+
+* a batch never changes what earlier batches wrote, so its cost follows its own size, and a
+  line exported months late is just one more row;
+* a batch's folder appears in one step when it is complete. Spark runs an unfinished batch
+  again with the same lines, and a finished folder is left as it is;
+* a line repeated in a later batch merges away when the ledger is read.
+
+:func:`compact_ledger_sink` merges a sink with many batches into a new one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ledgerloom.functions import month_key
 from ledgerloom.operators import analytics
@@ -38,119 +37,47 @@ from ledgerloom.schema import (
     LEDGER_SCHEMA,
     SIGNED_LINE_SCHEMA,
 )
-from ledgerloom.session import reliable_checkpoint
-
-# Households are spread over this many buckets inside each month partition.
-HOUSEHOLD_BUCKETS = 64
-
-LEDGER_SINK_SCHEMA = StructType(
-    list(LEDGER_SCHEMA.fields)
-    + [
-        StructField("category", StringType()),
+from ledgerloom.session import write_once
+
+SINK_SCHEMA = StructType(
+    [
+        *LEDGER_SCHEMA.fields,
+        StructField("feed_position", IntegerType()),
+        StructField("stream", StringType()),
+        StructField("batch_id", LongType()),
         StructField("month", StringType()),
-        StructField("bucket", IntegerType()),
     ]
 )
-CASH_FLOW_SCHEMA = (
-    "household_id bigint, income decimal(38,2), expenses decimal(38,2), month string, bucket int"
-)
-PARTITIONS = ["month", "bucket"]
-
-
-def household_bucket(household: Column) -> Column:
-    """The sink bucket of a household: a stable hash, so one household stays in one bucket."""
-    return F.pmod(F.xxhash64(household), F.lit(HOUSEHOLD_BUCKETS)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
-def _read_slices(spark: SparkSession, path: str, schema, slices: DataFrame, months: list[str]) -> DataFrame | None:
-    """Rows of the ``(month, bucket)`` partitions listed in ``slices``; None before the first write."""
-    if not months or not _exists(spark, path):
-        return None
-    # The month list prunes partitions at listing time; the semi join keeps only the
-    # buckets the batch touches within them.
-    stored = spark.read.schema(schema).parquet(path).where(F.col("month").isin(*months))
-    return stored.join(F.broadcast(slices), PARTITIONS, "left_semi")
-
 
-def _overwrite_slices(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path)
 
-
-class LedgerUpsert:
-    """The per-batch work of the stream, usable on any batch of parsed lines."""
+class LedgerAppend:
+    """The per-batch work of the stream: store the rejected lines, then the clean rows."""
 
     def __init__(
-        self,
-        accounts: DataFrame,
-        rules: list[rule_ops.Rule],
-        sink_path: str,
-        quarantine_path: str,
-        cash_flow_path: str | None = None,
-        window=DEFAULT_WINDOW,
+        self, accounts: DataFrame, sink_path: str, quarantine_path: str, checkpoint_path: str, window=DEFAULT_WINDOW
     ):
         self.accounts = accounts
-        self.rules = rules
         self.sink_path = sink_path
         self.quarantine_path = quarantine_path
-        self.cash_flow_path = cash_flow_path
+        self.checkpoint_path = checkpoint_path
         self.window = window
 
-    def _positions(self) -> DataFrame:
-        return self.accounts.select(
-            "account_id", F.when(F.col("layout") == "signed", 0).otherwise(1).alias("feed_position")
-        )
+    def _folder(self, spark: SparkSession, batch_id: int) -> str:
+        """Batch numbers start again with a new checkpoint, whose id tells them apart."""
+        stream = json.loads(spark.read.text(f"{self.checkpoint_path}/metadata").first()[0])["id"]
+        return f"stream={stream}/batch_id={batch_id}"
 
     def __call__(self, parsed: DataFrame, batch_id: int) -> None:
-        spark = parsed.sparkSession
+        folder = self._folder(parsed.sparkSession, batch_id)
         parsed = parsed.persist()
         try:
-            rejected = ingest_ops.rejected_lines(parsed, self.accounts)
-            rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
-
-            new_rows = ingest_ops.ledger_from_lines(ingest_ops.clean_lines(parsed), self.accounts, self.window)
-            new_rows = new_rows.withColumn("month", month_key("date")).withColumn(
-                "bucket", household_bucket(F.col("household_id"))
-            )
-            # At most one row per month and bucket: bounded by calendar months x buckets.
-            slices = new_rows.select(*PARTITIONS).distinct().collect()
-            if not slices:
-                return
-            months = sorted({r["month"] for r in slices})
-            slice_frame = spark.createDataFrame([tuple(r) for r in slices], "month string, bucket int")
-            candidates = new_rows.select(*LEDGER_SCHEMA.fieldNames())
-            existing = _read_slices(spark, self.sink_path, LEDGER_SINK_SCHEMA, slice_frame, months)
-            if existing is not None:
-                candidates = candidates.unionByName(existing.select(*LEDGER_SCHEMA.fieldNames()))
-            merged = (
-                candidates.join(self._positions(), "account_id", "left")
-                .groupBy(*HOUSEHOLD_KEY)
-                .agg(F.min(F.struct("feed_position", "account_id", "source", "transaction_type")).alias("kept"))
-                .select(
-                    F.col("kept.account_id").alias("account_id"),
-                    *HOUSEHOLD_KEY,
-                    F.col("kept.transaction_type").alias("transaction_type"),
-                    F.col("kept.source").alias("source"),
-                )
-            )
-            merged = (
-                rule_ops.categorize(merged, self.rules)
-                .withColumn("month", month_key("date"))
-                .withColumn("bucket", household_bucket(F.col("household_id")))
+            write_once(ingest_ops.rejected_lines(parsed, self.accounts), f"{self.quarantine_path}/{folder}")
+            rows = ingest_ops.ledger_from_lines(ingest_ops.clean_lines(parsed), self.accounts, self.window)
+            positions = self.accounts.select(
+                "account_id", F.when(F.col("layout") == "signed", 0).otherwise(1).alias("feed_position")
             )
-            merged = reliable_checkpoint(merged.select(*CATEGORISED_COLUMNS, *PARTITIONS))
-            _overwrite_slices(merged, self.sink_path)
-
-            if self.cash_flow_path:
-                flow = analytics.monthly_cash_flow(merged, ["household_id", "bucket"])
-                _overwrite_slices(
-                    flow.select("household_id", "income", "expenses", *PARTITIONS), self.cash_flow_path
-                )
+            rows = rows.join(positions, "account_id", "left").withColumn("month", month_key("date"))
+            write_once(rows, f"{self.sink_path}/{folder}", "month")
         finally:
             parsed.unpersist()
 
@@ -160,11 +87,9 @@ def start_ledger_stream(
     card_source: str,
     bank_source: str,
     accounts: DataFrame,
-    rules: DataFrame,
     sink_path: str,
     checkpoint_path: str,
     quarantine_path: str,
-    cash_flow_path: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     window=DEFAULT_WINDOW,
@@ -174,7 +99,6 @@ def start_ledger_stream(
     ``available_now`` processes everything present and stops (a scheduled run);
     otherwise the query keeps running and picks up new files as they land.
     """
-    rule_list = rule_ops.valid_rule_list(rule_ops.validated_rules(rules))
     card = spark.readStream.schema(SIGNED_LINE_SCHEMA)
     bank = spark.readStream.schema(DEBIT_CREDIT_LINE_SCHEMA)
     if max_files_per_trigger:
@@ -183,19 +107,34 @@ def start_ledger_stream(
     parsed = ingest_ops.parse_signed_lines(card.parquet(card_source)).unionByName(
         ingest_ops.parse_debit_credit_lines(bank.parquet(bank_source))
     )
-    upsert = LedgerUpsert(accounts, rule_list, sink_path, quarantine_path, cash_flow_path, window)
-    writer = parsed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
+    append = LedgerAppend(accounts, sink_path, quarantine_path, checkpoint_path, window)
+    writer = parsed.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_ledger_sink(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The streamed ledger as it stands."""
-    return spark.read.schema(LEDGER_SINK_SCHEMA).parquet(sink_path).select(*CATEGORISED_COLUMNS)
+def _merged(spark: SparkSession, sink_path: str) -> DataFrame:
+    """One row per household transaction over all batches, with its feed position."""
+    kept = F.min(F.struct("feed_position", "account_id", "source", "transaction_type")).alias("kept")
+    rows = spark.read.schema(SINK_SCHEMA).parquet(sink_path).groupBy("month", *HOUSEHOLD_KEY).agg(kept)
+    return rows.select("month", *HOUSEHOLD_KEY, "kept.*")
 
 
-def read_cash_flow(spark: SparkSession, cash_flow_path: str) -> DataFrame:
-    """The streamed household cash flow as it stands."""
-    return spark.read.schema(CASH_FLOW_SCHEMA).parquet(cash_flow_path).select(
-        "household_id", "month", "income", "expenses"
-    )
+def read_ledger_sink(spark: SparkSession, sink_path: str, rules: DataFrame) -> DataFrame:
+    """The streamed ledger as it stands, labelled with the given rule list."""
+    rule_list = rule_ops.valid_rule_list(rule_ops.validated_rules(rules))
+    return rule_ops.categorize(_merged(spark, sink_path), rule_list).select(*CATEGORISED_COLUMNS)
+
+
+def read_cash_flow(spark: SparkSession, sink_path: str, rules: DataFrame) -> DataFrame:
+    """Each household's income and expenses per month in the streamed ledger."""
+    ledger = read_ledger_sink(spark, sink_path, rules).withColumn("month", month_key("date"))
+    return analytics.monthly_cash_flow(ledger, ["household_id"]).select("household_id", "month", "income", "expenses")
+
+
+def compact_ledger_sink(spark: SparkSession, sink_path: str, new_sink_path: str) -> None:
+    """Merge all batches of a stopped stream into one, in a new sink.
+
+    Start the stream again with the same checkpoint and the new sink. The old sink stays.
+    """
+    write_once(_merged(spark, sink_path), f"{new_sink_path}/stream=merged/batch_id=0", "month")

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ledgerloom.plans import stage_jobs, stages
+from ledgerloom.plans import jobs, stage_jobs, stages
 from ledgerloom.sources import read_accounts, read_bank_lines, read_card_lines, read_rules
 from ledgerloom.sources.ledger_files import (
     load_optional_ledgers,
@@ -84,3 +84,22 @@ def test_report_has_every_section_in_reading_order(spark, small):
     assert [m for _, m in trends] == sorted((m for _, m in trends), reverse=True)
     merchants = [json.loads(r["row"]) for r in rows if r["section"] == "top_merchants"]
     assert max(m["rank"] for m in merchants) <= 3
+
+
+def test_staged_copies_follow_the_source_tables(spark, small, scratch):
+    card, accounts = read_card_lines(spark, small), read_accounts(spark, small)
+    accounts.write.parquet(f"{scratch}/bank_accounts.parquet")
+    card.limit(50).write.parquet(f"{scratch}/card_statement_lines.parquet")
+    before = jobs.staged_card_ledger(spark, scratch).count()
+    card.write.mode("overwrite").parquet(f"{scratch}/card_statement_lines.parquet")
+    assert jobs.staged_card_ledger(spark, scratch).count() == stages.card_ledger(spark, small).count() > before
+
+
+def test_stage_queries_store_their_figures(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "new_work_dir", lambda spark, purpose: f"{scratch}/{purpose}")
+    ledger = jobs.ingest_signed_statements(spark, small)
+    stored = f"{scratch}/card-ingest"
+    audit = spark.read.parquet(f"{stored}/audit").first()
+    assert audit["loaded"] == ledger.count()
+    assert spark.read.parquet(f"{stored}/rejected").count() == audit["rejected"]
+    assert spark.read.parquet(f"{stored}/profile").count() == 1

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import combine, ingest
 from ledgerloom.operators import rules as rule_ops
 from ledgerloom.plans import jobs, stages
 from ledgerloom.schema import DEBIT_CREDIT_LINE_SCHEMA, SIGNED_LINE_SCHEMA
-from ledgerloom.streaming.ledger_stream import read_cash_flow, read_ledger_sink, start_ledger_stream
+from ledgerloom.session import write_once
+from ledgerloom.streaming import ledger_stream
+from ledgerloom.streaming.ledger_stream import compact_ledger_sink, read_cash_flow, read_ledger_sink, start_ledger_stream
 
 ACCOUNTS = "account_id long, household_id long, source string, layout string"
 RULES = "rule_no int, pattern string, category string"
@@ -40,14 +43,13 @@ def test_stream_restarts_and_merges_late_lines(spark, scratch):
     second_card = _card(spark, [("c2", 1, T2, "2/2/2025", "-10.00", "GROCER"), ("c2", 2, T2, "5/1/2025", "-3.00", "GROCER")])
     second_bank = _bank(spark, [("b2", 1, T2, "5/1/2025", "GROCER", "-3", None)])
     landing = {"card": f"{scratch}/card", "bank": f"{scratch}/bank"}
-    out = {k: f"{scratch}/{k}" for k in ("sink", "checkpoint", "quarantine", "flow")}
+    out = {k: f"{scratch}/{k}" for k in ("sink", "checkpoint", "quarantine", "compacted")}
     for card, bank in ((first_card, first_bank), (second_card, second_bank)):
         card.write.mode("append").parquet(landing["card"])
         bank.write.mode("append").parquet(landing["bank"])
         start_ledger_stream(
-            spark, landing["card"], landing["bank"], accounts, rules,
-            out["sink"], out["checkpoint"], out["quarantine"], cash_flow_path=out["flow"],
-            max_files_per_trigger=1,
+            spark, landing["card"], landing["bank"], accounts,
+            out["sink"], out["checkpoint"], out["quarantine"], max_files_per_trigger=1,
         ).awaitTermination()
 
     all_card = first_card.unionByName(second_card)
@@ -56,13 +58,42 @@ def test_stream_restarts_and_merges_late_lines(spark, scratch):
         combine.combine_ledgers(ingest.ingest_signed(all_card, accounts), ingest.ingest_debit_credit(all_bank, accounts)),
         rule_ops.valid_rule_list(rule_ops.validated_rules(rules)),
     )
-    assert sorted(read_ledger_sink(spark, out["sink"]).collect()) == sorted(batch.collect())
-    flow = {(r["month"]): (r["income"], r["expenses"]) for r in read_cash_flow(spark, out["flow"]).collect()}
+    assert sorted(read_ledger_sink(spark, out["sink"], rules).collect()) == sorted(batch.collect())
+    compact_ledger_sink(spark, out["sink"], out["compacted"])
+    assert sorted(read_ledger_sink(spark, out["compacted"], rules).collect()) == sorted(batch.collect())
+    flow = {(r["month"]): (r["income"], r["expenses"]) for r in read_cash_flow(spark, out["sink"], rules).collect()}
     assert {m: (float(i), float(e)) for m, (i, e) in flow.items()} == {"2025-01": (0.0, 3.0), "2025-02": (100.0, 10.0)}
     quarantined = spark.read.parquet(out["quarantine"]).select("export_file", "line_no").distinct().collect()
     assert [(r["export_file"], r["line_no"]) for r in quarantined] == [("c1", 2)]
 
 
+def test_a_batch_stopped_between_its_writes_runs_again(spark, scratch, monkeypatch):
+    accounts = spark.createDataFrame([(1, 7, "CARD", "signed")], ACCOUNTS)
+    rules = spark.createDataFrame([(1, "GROCER", "Groceries")], RULES)
+    lines = _card(spark, [("c1", 1, T1, "2/2/2025", "-10.00", "GROCER"), ("c1", 2, T1, "bad", "-1.00", "X")])
+    lines.write.parquet(f"{scratch}/card")
+    _bank(spark, []).write.parquet(f"{scratch}/bank")
+
+    def run():
+        start_ledger_stream(
+            spark, f"{scratch}/card", f"{scratch}/bank", accounts,
+            f"{scratch}/sink", f"{scratch}/checkpoint", f"{scratch}/quarantine",
+        ).awaitTermination()
+
+    def stopped(rows, path, *partitions):
+        if "/sink/" in path:
+            raise RuntimeError("stopped")
+        write_once(rows, path, *partitions)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ledger_stream, "write_once", stopped)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    run()
+    assert [r["description"] for r in read_ledger_sink(spark, f"{scratch}/sink", rules).collect()] == ["GROCER"]
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
