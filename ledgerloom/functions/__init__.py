@@ -19,7 +19,7 @@ from ledgerloom.functions.numeric import (
     money_text,
     percent,
     round_half_away,
-    signed_percent_text,
+    percent_text,
     to_money_sum,
 )
 from ledgerloom.functions.dates import format_day_first, month_key
@@ -35,7 +35,7 @@ __all__ = [
     "money_text",
     "percent",
     "round_half_away",
-    "signed_percent_text",
+    "percent_text",
     "to_money_sum",
     "format_day_first",
     "month_key",

@@ -58,7 +58,7 @@ def money_text(c: Column | str, from_double: bool = False) -> Column:
     return F.concat(F.lit("$"), sign, magnitude)
 
 
-def signed_percent_text(c: Column | str) -> Column:
-    """A percentage as ``+12.3%`` or ``-4.0%``; ``N/A`` when null."""
-    c = _col(c)
-    return F.when(c.isNull(), F.lit("N/A")).otherwise(F.format_string("%+.1f%%", c))
+def percent_text(c: Column | str, signed: bool = False) -> Column:
+    """A percentage as ``12.3%`` or ``-4.0%``, with ``signed`` as ``+12.3%``; ``N/A`` when null."""
+    shown = F.format_string("%+.1f%%" if signed else "%.1f%%", round_half_away(c))
+    return F.when(_col(c).isNull(), F.lit("N/A")).otherwise(shown)

@@ -80,6 +80,18 @@ def monthly_spend_by_category(transactions: DataFrame, by=None) -> DataFrame:
     )
 
 
+def category_share_rank(spend: DataFrame) -> DataFrame:
+    """Each household's categories of a month, ranked by their share of its spend.
+
+    Takes :func:`monthly_spend_by_category` by household. The exact totals decide, not the
+    rounded shares; equal totals share a rank.
+    """
+    rank = F.rank().over(Window.partitionBy("household_id", "month").orderBy("category_total"))
+    return spend.select(
+        "household_id", "month", "category", "pct_of_monthly_spend", rank.cast("bigint").alias("share_rank")
+    )
+
+
 def monthly_cash_flow(transactions: DataFrame, by=None) -> DataFrame:
     """Income and expenses per month as positive figures, transfers left out.
 

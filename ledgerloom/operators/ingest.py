@@ -263,6 +263,30 @@ def ingest_audit(
     )
 
 
+def collapsed_transactions(
+    parsed: DataFrame, accounts: DataFrame, window: tuple[str, str] = DEFAULT_WINDOW
+) -> DataFrame:
+    """Real, identical transactions of one day that the ledger keeps only once.
+
+    A bank lists each transaction once per export file, so equal lines within one file are
+    separate transactions, while equal lines of different files are overlap. Copies of a
+    numbered line count once; lines without a number are left out, as their copies cannot
+    be told apart.
+    """
+    lines = clean_lines(parsed).where(in_window(F.col("date"), window))
+    per_file = lines.groupBy(*ACCOUNT_KEY, "export_file").agg(F.countDistinct("line_no").alias("lines"))
+    repeated = per_file.where(F.col("lines") > 1).groupBy(*ACCOUNT_KEY).agg(F.max("lines").alias("occurrences"))
+    dropped = F.col("occurrences") - 1
+    return repeated.join(accounts.select("account_id", "household_id", "source"), "account_id", "left").select(
+        *ACCOUNT_KEY,
+        "household_id",
+        "source",
+        "occurrences",
+        dropped.alias("dropped"),
+        (F.col("amount") * dropped).cast("decimal(38,2)").alias("dropped_amount"),
+    )
+
+
 def count_rejections(parsed: DataFrame) -> int:
     """Number of rejected lines; an action, used by strict mode before anything is written."""
     return parsed.where(F.col("reason").isNotNull()).count()

@@ -94,6 +94,40 @@ def coverage_by_source(categorised: DataFrame) -> DataFrame:
     )
 
 
+def uncategorized_by_source(transactions: DataFrame) -> DataFrame:
+    """Per feed and month: all rows, uncategorised rows and what was spent on them.
+
+    Shows which bank's text needs new rules. Months without uncategorised rows show zeros.
+    """
+    uncategorised = F.col("category") == UNCATEGORIZED
+    spent = F.when(uncategorised & (F.col("transaction_type") == "expense"), F.abs("amount"))
+    return transactions.groupBy("source", "month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_rows"),
+        F.count_if(uncategorised).cast("bigint").alias("uncategorized_rows"),
+        F.coalesce(to_money_sum(F.sum(spent)), _zero()).alias("uncategorized_spend"),
+    )
+
+
+def quarantine_summary(rejected: DataFrame) -> DataFrame:
+    """Rejected lines per feed, export file and reason, with the file's first rejected line.
+
+    The first line is that with the lowest number, whatever its reason, so all rows of a
+    file show the same one.
+    """
+    first_columns = ["line_no", "reason", "raw_date", "raw_amount", "raw_credit"]
+    per_reason = rejected.groupBy("source", "export_file", "reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rejected_lines"), F.min(F.struct(*first_columns)).alias("first")
+    )
+    of_file = F.min("first").over(Window.partitionBy("source", "export_file"))
+    return per_reason.withColumn("first", of_file).select(
+        "source",
+        "export_file",
+        "reason",
+        "rejected_lines",
+        *[F.col(f"first.{c}").alias(f"first_{c}") for c in first_columns],
+    )
+
+
 def _category_measures(df: DataFrame) -> DataFrame:
     return df.groupBy("category").agg(
         F.count(F.lit(1)).cast("bigint").alias("transaction_count"),

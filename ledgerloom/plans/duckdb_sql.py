@@ -148,6 +148,32 @@ FROM (SELECT export_file, line_no, account_id, raw_date, raw_amount, raw_credit,
 LEFT JOIN bank_accounts a ON a.account_id = l.account_id
 WHERE l.reason IS NOT NULL"""
 
+QUARANTINE_SUMMARY_SQL = f"""
+WITH rejected AS ({REJECTED_STATEMENT_ROWS_SQL}),
+firsts AS (
+  SELECT * FROM rejected
+  QUALIFY row_number() OVER (PARTITION BY source, export_file ORDER BY line_no) = 1)
+SELECT r.source, r.export_file, r.reason, count(*) AS rejected_lines, f.line_no AS first_line_no,
+       f.reason AS first_reason, f.raw_date AS first_raw_date, f.raw_amount AS first_raw_amount,
+       f.raw_credit AS first_raw_credit
+FROM rejected r JOIN firsts f ON f.export_file = r.export_file AND f.source IS NOT DISTINCT FROM r.source
+GROUP BY ALL"""
+
+COLLAPSED_TRANSACTIONS_SQL = _with() + """
+SELECT l.account_id, l.d AS date, l.amt AS amount, l.descr AS description, a.household_id, a.source,
+       max(l.lines) AS occurrences, max(l.lines) - 1 AS dropped,
+       CAST(l.amt * (max(l.lines) - 1) AS DECIMAL(38,2)) AS dropped_amount
+FROM (SELECT account_id, d, amt, descr, export_file, count(*) AS lines
+      FROM (SELECT DISTINCT account_id, d, amt, descr, export_file, line_no FROM card_lines
+            WHERE reason IS NULL AND NOT blank_date
+            UNION ALL
+            SELECT DISTINCT account_id, d, amt, descr, export_file, line_no FROM bank_lines
+            WHERE reason IS NULL AND NOT blank_date)
+      WHERE d BETWEEN DATE '2024-01-01' AND DATE '2025-12-31'
+      GROUP BY ALL HAVING count(*) > 1) l
+LEFT JOIN bank_accounts a ON a.account_id = l.account_id
+GROUP BY l.account_id, l.d, l.amt, l.descr, a.household_id, a.source"""
+
 _AUDIT_FEED = """
 {feed}_line_counts AS (
   SELECT a.source, count(DISTINCT l.export_file) AS files_read, count(*) AS lines_read,
@@ -265,6 +291,13 @@ FROM (SELECT source, CAST(count(*) AS BIGINT) AS total,
              CAST(count(*) FILTER (WHERE category IS DISTINCT FROM 'Uncategorized') AS BIGINT) AS categorized
       FROM categorised GROUP BY source)"""
 
+UNCATEGORIZED_BY_SOURCE_SQL = _with() + """
+SELECT source, month, count(*) AS total_rows,
+       count(*) FILTER (WHERE category = 'Uncategorized') AS uncategorized_rows,
+       CAST(coalesce(sum(-amount) FILTER (WHERE category = 'Uncategorized' AND amount < 0), 0)
+            AS DECIMAL(38,2)) AS uncategorized_spend
+FROM txn GROUP BY source, month"""
+
 CATEGORY_COUNTS_SQL = _with() + """
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, category NULLS FIRST) AS BIGINT) AS position,
        category, CAST(count(*) AS BIGINT) AS transaction_count,
@@ -430,6 +463,34 @@ FROM summary"""
 
 HOUSEHOLD_MONTHLY_SPEND_BY_CATEGORY_SQL = _with(_spend("household_id")) + "SELECT * FROM spend_report"
 
+HOUSEHOLD_CATEGORY_SHARE_RANK_SQL = _with(_spend("household_id")) + """
+SELECT household_id, month, category, pct_of_monthly_spend,
+       1 + (SELECT count(*) FROM spend s WHERE s.household_id = r.household_id AND s.month = r.month
+                                           AND s.category_total < r.category_total) AS share_rank
+FROM spend_report r"""
+
+RECURRING_BOOKINGS_SQL = _with(
+    """days AS (
+  SELECT DISTINCT household_id, description, transaction_type, category, date FROM txn
+  WHERE description IS NOT NULL)""",
+    """gaps AS (
+  SELECT *, date - lag(date) OVER (PARTITION BY household_id, description, transaction_type ORDER BY date) AS gap
+  FROM days)""",
+    """series AS (
+  SELECT household_id, description, transaction_type, category, count(*) AS bookings,
+         quantile_disc(gap, 0.5) AS interval_days, min(date) AS first_date, max(date) AS last_date
+  FROM gaps GROUP BY ALL HAVING count(*) >= 4 AND quantile_disc(gap, 0.5) >= 7)""",
+    """amounts AS (
+  SELECT household_id, description, transaction_type, quantile_disc(amount, 0.5) AS typical_amount
+  FROM txn GROUP BY ALL)""",
+) + """
+SELECT s.household_id, s.description, s.transaction_type, s.category, s.bookings, s.interval_days,
+       a.typical_amount, s.first_date, s.last_date, s.last_date + CAST(s.interval_days AS INTEGER) AS next_due
+FROM series s JOIN amounts a USING (household_id, description, transaction_type)
+WHERE (SELECT avg(CASE WHEN abs(g.gap - s.interval_days) <= 2 THEN 1.0 ELSE 0.0 END) FROM gaps g
+       WHERE g.household_id = s.household_id AND g.description = s.description
+         AND g.transaction_type = s.transaction_type AND g.gap IS NOT NULL) >= 0.75"""
+
 HOUSEHOLD_MONTHLY_CASH_FLOW_SQL = _with(_cash_flow("household_id")) + "SELECT * FROM cash_flow"
 
 HOUSEHOLD_MONTH_OVER_MONTH_SQL = _with(_cash_flow("household_id")) + "SELECT * FROM trends"
@@ -518,6 +579,27 @@ FROM month_starts
 WHERE day_of_month <= day(last_day(month_start))
   AND month_start + (day_of_month - 1) BETWEEN first_day AND last_day"""
 
+_COMING_BOOKINGS = EXPAND_SCHEDULES_SQL.replace("2024-01-01", "2026-01-25").replace("2025-12-31", "2026-04-24")
+
+FORECAST_BALANCES_SQL = _with(
+    _BALANCES,
+    f"""booked_days AS (
+  SELECT account_id, date, CAST(sum(amount) AS DECIMAL(38,2)) AS booked
+  FROM ({_COMING_BOOKINGS}) GROUP BY account_id, date)""",
+    """starts AS (
+  SELECT a.account_id, a.household_id,
+         CASE WHEN b.account_id IS NULL THEN a.opening_balance ELSE b.balance END AS balance
+  FROM bank_accounts a
+  LEFT JOIN (SELECT account_id, arg_max(closing_balance, date) AS balance FROM balances
+             WHERE date < DATE '2026-01-25' GROUP BY account_id) b ON b.account_id = a.account_id
+  WHERE a.layout = 'debit_credit')""",
+) + """
+SELECT *, projected_balance < 0 AS overdrawn
+FROM (SELECT d.account_id, d.date, s.household_id, d.booked,
+             CAST(s.balance + sum(d.booked) OVER (PARTITION BY d.account_id ORDER BY d.date) AS DECIMAL(38,2))
+               AS projected_balance
+      FROM booked_days d JOIN starts s ON s.account_id = d.account_id)"""
+
 EXPORT_SIGNED_STATEMENT_SQL = _with() + """
 SELECT c.account_id,
        CAST(row_number() OVER (PARTITION BY c.account_id ORDER BY c.date DESC, c.description NULLS FIRST, c.amount) AS BIGINT) AS line_no,

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import analytics, approx, balances, combine, ingest, quality
 from ledgerloom.operators import rules as rule_ops
-from ledgerloom.operators import suggest
+from ledgerloom.operators import recurring, suggest, transfers
 from ledgerloom.operators.schedules import expand_schedules as expand_schedule_rows
 from ledgerloom.plans import adhoc, exports, maintenance, publish, report, stage_jobs, stages
 from ledgerloom.schema import DEFAULT_WINDOW, INCOME, TRANSFER, UNCATEGORIZED
@@ -33,6 +33,9 @@ _written: dict[tuple, str] = {}
 
 HOUSEHOLD = ["household_id"]
 
+# The 90 days that balances are projected over.
+FORECAST_PERIOD = ("2026-01-25", "2026-04-24")
+
 
 def _session_key(spark: SparkSession, root: str, stage: str) -> tuple:
     return (spark.sparkContext.applicationId, root.rstrip("/"), stage, source_state(spark, root))
@@ -118,6 +121,20 @@ def rejected_statement_rows(spark: SparkSession, root: str) -> DataFrame:
     return stages.rejected_rows(spark, root)
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines per feed, export file and reason, with each file's first rejected line."""
+    return quality.quarantine_summary(rejected_statement_rows(spark, root))
+
+
+def collapsed_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Identical transactions of one day that the ledger keeps once, and the money that hides."""
+    columns = ["account_id", "export_file", "line_no", "date", "amount", "description"]
+    lines = stages.card_parsed(spark, root).select(*columns).unionByName(
+        stages.bank_parsed(spark, root).select(*columns)
+    )
+    return ingest.collapsed_transactions(lines, read_accounts(spark, root))
+
+
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: lines read, rejected, blank-dated, duplicate, outside the window, loaded."""
     accounts = read_accounts(spark, root)
@@ -210,6 +227,11 @@ def coverage_by_source(spark: SparkSession, root: str) -> DataFrame:
     return quality.coverage_by_source(_categorised_from_table(spark, root))
 
 
+def uncategorized_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Uncategorised rows and spend per feed and month."""
+    return quality.uncategorized_by_source(published_table(spark, root))
+
+
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and sum per category, most frequent first."""
     return quality.category_counts(_categorised_from_table(spark, root))
@@ -337,6 +359,21 @@ def household_monthly_spend_by_category(spark: SparkSession, root: str) -> DataF
     return analytics.monthly_spend_by_category(published_table(spark, root), HOUSEHOLD)
 
 
+def household_category_share_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Each household's categories of a month, ranked by their share of its spend."""
+    return analytics.category_share_rank(household_monthly_spend_by_category(spark, root))
+
+
+def recurring_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Each household's regular bookings and when they are next due."""
+    return recurring.recurring_bookings(published_table(spark, root))
+
+
+def match_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """The legs of transfers within a household, paired, and those without a partner."""
+    return transfers.match_transfers(published_table(spark, root))
+
+
 def household_monthly_cash_flow(spark: SparkSession, root: str) -> DataFrame:
     """Each household's income and expenses per month."""
     return analytics.monthly_cash_flow(published_table(spark, root), HOUSEHOLD)
@@ -424,6 +461,10 @@ def expand_schedules(spark: SparkSession, root: str, period=DEFAULT_WINDOW) -> D
     return expand_schedule_rows(read_standing_orders(spark, root), period)
 
 
+def forecast_balances(spark: SparkSession, root: str, period=FORECAST_PERIOD) -> DataFrame:
+    """Each bank account's balance over the coming 90 days, projected from its standing orders."""
+    bookings = expand_schedules(spark, root, period)
+    return balances.forecast_balances(bookings, _daily(spark, root), read_accounts(spark, root), period[0])
 
 # --- statements, SQL, report, maintenance, suggestions ----------------------------------
 
@@ -458,6 +499,11 @@ def analysis_report(spark: SparkSession, root: str) -> DataFrame:
     return report.report_as_rows(report.report_sections(published_table(spark, root)))
 
 
+def report_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The fixed analysis report as readable text."""
+    return report.report_lines(report.report_sections(published_table(spark, root)))
+
+
 def recategorize_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Publish the ledger, then re-apply the current rule list to it in place."""
     path = new_work_dir(spark, "transactions")

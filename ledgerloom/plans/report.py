@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import money_text, percent_text
 from ledgerloom.operators import analytics
 
 
@@ -32,6 +33,15 @@ SECTION_ORDER = {
 }
 
 
+MERCHANT_CHARACTERS = 35
+
+
+def _line_number(section: str, rows: DataFrame) -> Column:
+    keys = SECTION_ORDER.get(section, [(rows.columns[0], False)])
+    order = [F.desc(c) if descending else F.asc(c) for c, descending in keys]
+    return F.row_number().over(Window.orderBy(*order)).cast("bigint")
+
+
 def report_sections(transactions: DataFrame, top_merchants: int = 3) -> dict[str, DataFrame]:
     """Each report section as its own DataFrame."""
     spend = analytics.monthly_spend_by_category(transactions)
@@ -48,16 +58,76 @@ def report_sections(transactions: DataFrame, top_merchants: int = 3) -> dict[str
     }
 
 
+def report_lines(sections: dict[str, DataFrame]) -> DataFrame:
+    """The report as readable text: one row per line, with the text of its cells."""
+    text = {
+        "spend": (
+            "recent_category_shares",
+            ["month", "category", money_text("category_total"), percent_text("pct_of_monthly_spend")],
+        ),
+        "trends": (
+            "recent_trends",
+            [
+                "month",
+                money_text("total_expenses"),
+                money_text("total_income"),
+                percent_text("expense_change_pct", signed=True),
+                money_text("net_savings"),
+            ],
+        ),
+        "average": ("average_savings_rate", [percent_text("avg_savings_rate_pct")]),
+        "savings": (
+            "recent_savings",
+            [
+                "month",
+                money_text("income"),
+                money_text("expenses"),
+                money_text("savings"),
+                percent_text("savings_rate_pct"),
+            ],
+        ),
+        "merchants": (
+            "top_merchants",
+            [
+                "category",
+                F.substring("merchant", 1, MERCHANT_CHARACTERS),
+                F.concat(F.col("transaction_count").cast("string"), F.lit("x")),
+                money_text("total_amount"),
+            ],
+        ),
+        "summary": (
+            "category_summary",
+            [
+                "category",
+                F.col("transaction_count").cast("string"),
+                money_text("total_amount"),
+                money_text("avg_amount", from_double=True),
+            ],
+        ),
+    }
+    frames = []
+    for section, (name, cells) in text.items():
+        rows = sections[name]
+        if section == "average":
+            rows = rows.where(F.col("months") > 0)
+        frames.append(
+            rows.select(
+                F.lit(section).alias("section"),
+                _line_number(name, rows).alias("position"),
+                F.array(*cells).alias("cells"),
+            )
+        )
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
 def report_as_rows(sections: dict[str, DataFrame]) -> DataFrame:
     """All sections in one frame: section name, line number in reading order, row as JSON."""
     frames = []
     for name, df in sections.items():
-        keys = SECTION_ORDER.get(name, [(df.columns[0], False)])
-        order = [F.desc(c) if descending else F.asc(c) for c, descending in keys]
         frames.append(
             df.select(
                 F.lit(name).alias("section"),
-                F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("row_no"),
+                _line_number(name, df).alias("row_no"),
                 F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"),
             )
         )

@@ -64,6 +64,12 @@ BATCH_QUERIES = [
     "export_signed_statement",
     "export_debit_credit_statement",
     "recategorize_transactions",
+    "quarantine_summary",
+    "collapsed_transactions",
+    "uncategorized_by_source",
+    "household_category_share_rank",
+    "recurring_bookings",
+    "forecast_balances",
 ]
 
 # Tables with nulls, repeated deliveries and repeated keys, for the stages that parse,
@@ -89,6 +95,12 @@ DIRTY_QUERIES = [
     "export_debit_credit_statement",
     "top_uncategorized",
     "formatted_category_summary",
+    "quarantine_summary",
+    "collapsed_transactions",
+    "uncategorized_by_source",
+    "household_category_share_rank",
+    "recurring_bookings",
+    "forecast_balances",
 ]
 
 
