@@ -1,13 +1,8 @@
 """Category suggestions for descriptions no rule matches, learned from the ones rules do.
 
-A multinomial naive Bayes model over the words of distinct descriptions, trained and
-applied with Spark aggregates and joins:
-
-* training counts, per word and category, the labelled descriptions containing the word
-  (one hash aggregate), plus per-category totals;
-* scoring joins each description's words to those counts and sums log-likelihoods per
-  description and category; the category set is the rule list's, so each description
-  carries at most one small entry per category.
+A naive Bayes model over the words of distinct descriptions. Words are hashed into a fixed
+number of slots, so the model keeps its size as the ledger grows, and each description is
+scored where it lies, without a join that frequent words could skew.
 
 Labelled examples are distinct descriptions whose category comes from a rule. A fixed
 20% of them, chosen by a hash of the text, is held out: the model is trained on the rest
@@ -16,8 +11,9 @@ and its accuracy on the held-out part is reported next to the suggestions.
 
 from __future__ import annotations
 
-import math
-
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +23,7 @@ from ledgerloom.schema import UNCATEGORIZED
 # Words are runs of letters and digits; pure numbers (references, store numbers) and
 # single characters carry no category signal.
 _SEPARATORS = r"(?U)[^\p{L}\p{N}]+"
+WORD_SLOTS = 1 << 16
 HOLDOUT_BUCKETS = 5  # one bucket of five: 20% held out
 
 
@@ -50,83 +47,37 @@ def labelled_descriptions(categorised: DataFrame, rules: list[Rule]) -> DataFram
     return distinct.select("description", label.alias("label")).where(F.col("label").isNotNull())
 
 
-class NaiveBayesModel:
-    """Word counts per category and the per-category constants of the score."""
-
-    def __init__(self, word_weights: DataFrame, categories: list[tuple[str, float, float]]):
-        # word, label, log(count + 1)
-        self.word_weights = word_weights
-        # label, log prior, log(words in label + vocabulary size)
-        self.categories = categories
-
-    @classmethod
-    def fit(cls, training: DataFrame) -> "NaiveBayesModel":
-        tokens = training.select("label", F.explode(words(F.col("description"))).alias("word"))
-        counts = tokens.groupBy("word", "label").agg(F.count(F.lit(1)).alias("n"))
-        per_label = training.groupBy("label").agg(F.count(F.lit(1)).alias("docs"))
-        words_per_label = counts.groupBy("label").agg(F.sum("n").alias("words"))
-        vocabulary = counts.select("word").distinct().count()
-        # One row per category of the rule list: a bounded, tiny result.
-        stats = per_label.join(words_per_label, "label", "left").collect()
-        total_docs = sum(r["docs"] for r in stats)
-        categories = [
-            (
-                r["label"],
-                math.log(r["docs"] / total_docs),
-                math.log((r["words"] or 0) + vocabulary + 1),
-            )
-            for r in stats
-        ]
-        weights = counts.select("word", "label", F.log1p(F.col("n").cast("double")).alias("w"))
-        return cls(weights, sorted(categories))
+class CategoryModel:
+    """Naive Bayes over hashed words: its size is fixed, whatever the number of words."""
+
+    def __init__(self, training: DataFrame):
+        """Learn from ``description`` and ``label``; without rows, every prediction is null."""
+        counted = training.groupBy("label").count().collect()  # one row per category of the rule list
+        self.labels = sorted(row["label"] for row in counted)
+        self.hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
+        if self.labels:
+            number = F.array_position(F.array(*map(F.lit, self.labels)), F.col("label")) - 1
+            examples = self._features(training).select("features", number.cast("double").alias("label"))
+            # The complement form suits categories of very unequal size.
+            self.model = NaiveBayes(modelType="complement").fit(examples)
+
+    def _features(self, descriptions: DataFrame) -> DataFrame:
+        return self.hashing.transform(descriptions.withColumn("words", words(F.col("description"))))
 
     def predict(self, descriptions: DataFrame) -> DataFrame:
-        """Best category and its posterior probability for each ``description``."""
-        if not self.categories:
+        """``descriptions`` with the likeliest category and its probability."""
+        columns = descriptions.columns
+        if not self.labels:
             return descriptions.select(
-                "description",
+                *columns,
                 F.lit(None).cast("string").alias("suggested_category"),
                 F.lit(None).cast("double").alias("confidence"),
             )
-        tokens = descriptions.select("description", F.explode(words(F.col("description"))).alias("word"))
-        vocabulary = self.word_weights.select("word").distinct()
-        known = tokens.join(vocabulary, "word", "left_semi")
-        known_counts = known.groupBy("description").agg(F.count(F.lit(1)).alias("k"))
-        sums = (
-            known.join(self.word_weights, "word")
-            .groupBy("description", "label")
-            .agg(F.sum("w").alias("s"))
-            .groupBy("description")
-            .agg(F.map_from_entries(F.collect_list(F.struct("label", "s"))).alias("s"))
-        )
-        scored = (
-            descriptions.select("description")
-            .join(known_counts, "description", "left")
-            .join(sums, "description", "left")
-        )
-        k = F.coalesce(F.col("k"), F.lit(0)).cast("double")
-        per_category = F.array(
-            *[
-                F.struct(
-                    (
-                        F.lit(prior)
-                        - k * F.lit(norm)
-                        + F.coalesce(F.element_at(F.col("s"), F.lit(label)), F.lit(0.0))
-                    ).alias("score"),
-                    F.lit(label).alias("label"),
-                )
-                for label, prior, norm in self.categories
-            ]
-        )
-        with_scores = scored.select("description", per_category.alias("scores"))
-        best = F.array_max("scores")
-        spread = F.aggregate(
-            "scores", F.lit(0.0), lambda acc, x: acc + F.exp(x["score"] - best["score"])
-        )
-        return with_scores.select(
-            "description",
-            best["label"].alias("suggested_category"),
-            (F.lit(1.0) / spread).alias("confidence"),
+        scored = self.model.transform(self._features(descriptions))
+        return scored.select(
+            *columns,
+            F.get(F.array(*map(F.lit, self.labels)), F.col("prediction").cast("int")).alias("suggested_category"),
+            F.array_max(vector_to_array("probability")).alias("confidence"),
         )
 
 
@@ -139,11 +90,10 @@ def suggest_categories(categorised: DataFrame, rules: list[Rule]) -> tuple[DataF
     categories are not changed.
     """
     labelled = labelled_descriptions(categorised, rules)
-    model = NaiveBayesModel.fit(labelled.where(~held_out(F.col("description"))))
+    model = CategoryModel(labelled.where(~held_out(F.col("description"))))
 
     test = labelled.where(held_out(F.col("description")))
-    predicted = model.predict(test.select("description")).join(test, "description")
-    holdout = predicted.agg(
+    holdout = model.predict(test).agg(
         F.count(F.lit(1)).cast("bigint").alias("held_out"),
         F.count_if(F.col("suggested_category") == F.col("label")).cast("bigint").alias("correct"),
     ).withColumn(

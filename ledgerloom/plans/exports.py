@@ -1,15 +1,17 @@
 """Writing ledger rows back out as bank statements.
 
 A ledger exported here and read back with the ingest jobs returns the same rows: dates
-as ``dd/MM/yyyy``, amounts as plain two-decimal text, newest lines first.
+as ``dd/MM/yyyy``, amounts as plain two-decimal text, newest lines first. The numbered lines
+are checkpointed, so the rows returned are those written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import format_day_first
+from ledgerloom.operators.ids import assign_dense_ids
 from ledgerloom.sources.statements_csv import SIGNED_FILE_COLUMNS, write_statement_files
 
 DEBIT_CREDIT_FILE_COLUMNS = [
@@ -23,10 +25,11 @@ DEBIT_CREDIT_FILE_COLUMNS = [
 
 
 def _numbered(ledger: DataFrame) -> DataFrame:
-    order = Window.partitionBy("account_id").orderBy(
-        F.desc("date"), F.asc_nulls_first("description"), F.asc("amount")
-    )
-    return ledger.withColumn("line_no", F.row_number().over(order).cast("bigint"))
+    """Line numbers from 1 per account; an account with very many lines is sorted by many tasks."""
+    order = [F.asc("account_id"), F.desc("date"), F.asc_nulls_first("description"), F.asc("amount")]
+    placed = assign_dense_ids(ledger, order, "place")
+    first = placed.groupBy("account_id").agg(F.min("place").alias("first_place"))
+    return placed.join(first, "account_id").withColumn("line_no", F.col("place") - F.col("first_place") + 1)
 
 
 def _money(c: str):

@@ -87,8 +87,7 @@ def published_table(spark: SparkSession, root: str) -> DataFrame:
         path = _written.get(key)
         if path is None:
             path = new_work_dir(spark, "transactions")
-            categorised = rule_ops.categorize(staged_combined_ledger(spark, root), stages.rule_list(spark, root))
-            publish.publish_transactions(categorised, path)
+            publish.publish_transactions(staged_combined_ledger(spark, root), path, stages.rule_list(spark, root))
             _written[key] = path
     return publish.open_table(spark, path)
 
@@ -183,7 +182,7 @@ def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
 def publish_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Publish the categorised ledger with dense ids into a new table folder."""
     path = new_work_dir(spark, "transactions")
-    return publish.publish_transactions(stages.categorised_ledger(spark, root), path)
+    return publish.publish_transactions(stages.combined_ledger(spark, root), path, stages.rule_list(spark, root))
 
 
 def build_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -516,8 +515,15 @@ def _suggestions(spark: SparkSession, root: str):
 
 
 def suggest_categories(spark: SparkSession, root: str) -> DataFrame:
-    """A learned category suggestion for every description no rule matches."""
-    return _suggestions(spark, root)[0]
+    """A learned category suggestion for every description no rule matches.
+
+    The accuracy on held-out descriptions is stored next to the suggestions.
+    """
+    folder = new_work_dir(spark, "suggestions")
+    suggestions, accuracy = _suggestions(spark, root)
+    accuracy.write.parquet(f"{folder}/accuracy")
+    suggestions.write.parquet(f"{folder}/suggestions")
+    return spark.read.parquet(f"{folder}/suggestions")
 
 
 def suggestion_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:

@@ -53,10 +53,9 @@ def ledger_order():
     ]
 
 
-def with_ids(categorised: DataFrame) -> DataFrame:
-    """The table content: dense ``id`` in ledger order and the ``month`` key."""
-    numbered = assign_dense_ids(categorised, ledger_order())
-    return numbered.withColumn("month", month_key("date")).select(*TRANSACTIONS_COLUMNS)
+def with_ids(ledger: DataFrame) -> DataFrame:
+    """The ledger with its dense ``id`` in ledger order and the ``month`` key."""
+    return assign_dense_ids(ledger, ledger_order()).withColumn("month", month_key("date"))
 
 
 def open_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -64,14 +63,19 @@ def open_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(TRANSACTIONS_SCHEMA).parquet(table_path).select(*TRANSACTIONS_COLUMNS)
 
 
-def publish_transactions(categorised: DataFrame, table_path: str) -> DataFrame:
-    """Replace the table at ``table_path`` with ``categorised`` plus ids and month.
+def publish_transactions(ledger: DataFrame, table_path: str, rules: list[rule_ops.Rule] | None = None) -> DataFrame:
+    """Replace the table at ``table_path`` with ``ledger`` plus ids and month.
+
+    With ``rules`` the rows get their category here, after they are numbered: the sort
+    behind the ids reads its input twice, and rules need matching only once.
 
     Returns the published table as read back. Raises :class:`PublishError` - leaving
     the previous table in place - when a required column is null, and after the write
     when the table does not reconcile with its input.
     """
-    rows = with_ids(categorised)  # checkpointed: the checks and the write see one result
+    rows = with_ids(ledger)  # checkpointed: the checks and the write see one result
+    if rules is not None:
+        rows = rule_ops.categorize(rows, rules)
     return replace_table(rows, table_path, checked_totals(rows))
 
 
@@ -157,7 +161,7 @@ def build_ledger_from_frames(
     bank = ingest_ops.ledger_from_lines(ingest_ops.clean_lines(bank_parsed), accounts, window)
     combined = combine_ops.combine_ledgers(card, bank)
     rule_list = rule_ops.valid_rule_list(rule_ops.validated_rules(rules))
-    return publish_transactions(rule_ops.categorize(combined, rule_list), table_path)
+    return publish_transactions(combined, table_path, rule_list)
 
 
 def build_ledger(
