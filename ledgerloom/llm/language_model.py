@@ -1,15 +1,14 @@
 """Log-probabilities of texts under a deleted-interpolation language model.
 
 A word's probability mixes three maximum-likelihood estimates: from the word before it, from its
-own share of all words, and a uniform one that also covers unknown words. Words stand in the
-bigrams by frequency band (a quarter of a doubling each, so the most frequent words have bands
-of their own), which bounds the bigram table by construction. Each band of the previous word
-has its own mixture weights. They are learned by expectation-maximisation on deleted counts:
-every occurrence is predicted from all the others.
-
-Word counts grow with the corpus, so no task holds them all. Texts are cut into chunks of
-bounded size; each chunk sends its distinct words, packed by hash range, to the task that
-adds up that range, and gets their totals back.
+own share of all words, and a uniform one that also covers unknown words. How far the word before
+can be trusted depends on how often it was seen, so each doubling of its count has mixture weights
+of its own. They are learned by expectation-maximisation on deleted counts: every occurrence is
+predicted from all the others.
+
+Counts of words and word pairs grow with the corpus, so no task holds them all. Texts are cut into
+chunks of bounded size; each chunk sends its distinct words and pairs, packed by hash range, to the
+task that adds up that range, and gets their totals back.
 """
 
 from __future__ import annotations
@@ -25,59 +24,85 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.totals import total
-from ledgerloom.llm.words import LOWER, hash_spans, split_words, text_slices
+from ledgerloom.llm.words import LOWER, hash_spans, scramble, split_words, text_slices
 from ledgerloom.session import new_work_dir
 
-SLICE_BYTES = 4 << 20
-#: Bands of word counts; the last one stands for the start of a text, the first for unknown words.
-BANDS = 257
+SLICE_BYTES = 8 << 20
+#: Counts are grouped by half doublings to learn the weights; group 0 is for a count of 0.
+GROUPS = 96
+#: Stands for the end of a text, and before its first word.
 _END = np.uint64(0x9D5C7E3A11F0462B)
-_CHUNK = (
-    "chunk long, doc_ids array<long>, lengths binary, learn binary, words binary, counts binary, tokens binary"
-)
+_PAIR = np.uint64(0xD6E8FEB86659FD93)
+_CHUNK = "chunk long, doc_ids array<long>, lengths binary, learn binary, words binary, tokens binary"
 
 
-def _band(counts: np.ndarray) -> np.ndarray:
-    return np.where(counts > 0, np.minimum(BANDS - 2, 1 + 4 * np.log2(np.maximum(counts, 1))), 0).astype(np.int64)
+def _group(counts: np.ndarray) -> np.ndarray:
+    return np.where(counts > 0, np.minimum(GROUPS - 1, 1 + 2 * np.log2(np.maximum(counts, 1))), 0).astype(np.int64)
 
 
-class BandModel:
-    """Bigram counts of frequency bands, and the mixture weights learned from them.
+def _trust(before: np.ndarray) -> np.ndarray:
+    """Which mixture weights hold after a word of the given count."""
+    return (_group(before) + 1) // 2
 
-    ``pairs[a, b]`` counts training words of band ``b`` after one of band ``a``; ``kinds`` is the
-    number of different words in each band.
+
+class MixtureModel:
+    """Mixes the estimates from the word before, from the word alone and the uniform one.
+
+    ``cells`` has the number of training words, and the sums of their deleted estimates from the word
+    before and of their deleted counts, by the weights that hold and by the groups of the pair's and
+    the word's count.
     """
 
-    def __init__(self, pairs: np.ndarray, kinds: np.ndarray, rounds: int = 60):
-        self.pairs, self.before, self.words = pairs, pairs.sum(axis=1), pairs.sum(axis=0)
-        self.seen, self.kinds = float(pairs.sum()), float(kinds.sum())
-        usual = self.words / np.maximum(1, kinds)
-        a, b = np.nonzero(pairs)
-        left = np.maximum(0, usual[b] - 1)
-        estimates = np.column_stack([
-            (pairs[a, b] - 1) / np.maximum(1, self.before[a] - 1) * left / np.maximum(1, self.words[b] - 1),
-            left / max(1, self.seen - 1),
-            np.full(len(a), 1 / (self.kinds + 1)),
-        ])
-        self.weights = np.full((BANDS, 3), 1 / 3)
+    def __init__(self, cells: np.ndarray, kinds: int, rounds: int = 60):
+        cells = cells.reshape(3, -1)
+        self.seen, self.kinds = float(cells[0].sum()), kinds
+        filled = np.flatnonzero(cells[0])
+        times, trust = cells[0, filled], filled // GROUPS**2
+        after, left = cells[1:, filled] / times
+        estimates = np.column_stack([after, left / max(1, self.seen - 1), np.full(len(filled), 1 / (kinds + 1))])
+        # After an unknown word only the other two estimates are left; all words tell their weights.
+        times, trust = np.tile(times, 2), np.append(trust, np.zeros_like(trust))
+        estimates = np.concatenate([estimates, estimates * [0, 1, 1]])
+        self.weights = np.full((GROUPS, 3), 1 / 3)
         for _ in range(rounds):
-            part = self.weights[a] * estimates
-            part *= (pairs[a, b] / part.sum(axis=1))[:, None]
-            gained = np.column_stack([np.bincount(a, weights=p, minlength=BANDS) for p in part.T]) + 1e-3
+            part = self.weights[trust] * estimates
+            part *= (times / part.sum(axis=1))[:, None]
+            gained = np.column_stack([np.bincount(trust, weights=p, minlength=GROUPS) for p in part.T]) + 1e-3
+            gained[0, 0] = 0
             self.weights = gained / gained.sum(axis=1, keepdims=True)
 
-    def log10(self, count: np.ndarray, context: np.ndarray) -> np.ndarray:
-        band, weights = _band(count), self.weights[context]
-        after = self.pairs[context, band] / np.maximum(1, self.before[context]) * count / np.maximum(1, self.words[band])
-        return np.log10(weights[:, 0] * after + weights[:, 1] * count / max(1, self.seen) + weights[:, 2] / (self.kinds + 1))
+    def log10(self, count: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        weights = self.weights[_trust(before)]
+        after, alone = pair / np.maximum(1, before), count / max(1, self.seen)
+        return np.log10(weights[:, 0] * after + weights[:, 1] * alone + weights[:, 2] / (self.kinds + 1))
+
+
+def _pack(numbers: np.ndarray, dtype: type) -> bytes:
+    """Compressed with the first bytes of all numbers together, then the second ones, and so on."""
+    numbers = np.ascontiguousarray(numbers, dtype=dtype)
+    return zlib.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), 1)
 
 
 def _read(packed: bytes, dtype: type) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed), dtype=dtype)
+    data = np.frombuffer(zlib.decompress(packed), dtype=np.uint8)
+    return np.ascontiguousarray(data.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
 
 
-def _pack(numbers: np.ndarray, dtype: type) -> bytes:
-    return zlib.compress(numbers.astype(dtype).tobytes(), 1)
+def _pack_hashes(ordered: np.ndarray) -> bytes:
+    return _pack(np.diff(ordered, prepend=np.uint64(0)), np.uint64)
+
+
+def _read_hashes(packed: bytes) -> np.ndarray:
+    return np.cumsum(_read(packed, np.uint64), dtype=np.uint64)
+
+
+def _tokens_and_pairs(chunk: dict) -> tuple[np.ndarray, ...]:
+    """Lengths of the texts, words, place of each token's word and of the one before, pairs, places of these."""
+    lengths, words, token = _read(chunk["lengths"], np.int32), _read_hashes(chunk["words"]), _read(chunk["tokens"], np.int32)
+    before = np.append(0, token[:-1])
+    before[np.cumsum(lengths) - lengths] = np.searchsorted(words, _END)
+    pairs, pair = np.unique(scramble(words[before] * _PAIR + words[token]), return_inverse=True)
+    return lengths, words, token, before, pairs, pair
 
 
 def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
@@ -101,14 +126,12 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
                 lengths = np.diff(bounds) + 1
                 token = np.insert(token, bounds[1:], len(words))
                 words = np.append(words, _END)
-                learned = np.repeat(wanted[first : first + len(lengths)], lengths)
-                counts = np.bincount(token[learned], minlength=len(words))
                 order = np.argsort(words)
                 place = np.empty(len(order), dtype=np.int64)
                 place[order] = np.arange(len(order))
                 packed = [
-                    _pack(lengths, np.int32), _pack(wanted[first : first + len(lengths)], bool), words[order].tobytes(),
-                    _pack(counts[order], np.int32), _pack(place[token], np.int32),
+                    _pack(lengths, np.int32), _pack(wanted[first : first + len(lengths)], bool),
+                    _pack_hashes(words[order]), _pack(place[token], np.int32),
                 ]
                 ids = batch["doc_id"].slice(first, len(lengths))
                 yield pa.RecordBatch.from_arrays(
@@ -127,77 +150,82 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = (np.arange(1, parts, dtype=object) * (1 << 64) // parts).astype(np.uint64)
         for batch in batches:
-            for chunk, words, counts in zip(*(batch[c].to_pylist() for c in ("chunk", "words", "counts")), strict=True):
-                words = np.frombuffer(words, dtype=np.uint64)
-                cuts = np.searchsorted(words, edges)
-                pieces = zip(np.split(words, cuts), np.split(_read(counts, np.int32), cuts), strict=True)
-                rows = [(p, chunk, w.tobytes(), _pack(c, np.int32)) for p, (w, c) in enumerate(pieces) if len(w)]
+            for row in range(len(batch)):
+                chunk = {c: batch[c][row].as_py() for c in batch.schema.names}
+                lengths, words, token, _, pairs, pair = _tokens_and_pairs(chunk)
+                learned = np.repeat(_read(chunk["learn"], bool), lengths)
+                rows = []
+                for kind, (hashes, where) in enumerate([(words, token), (pairs, pair)]):
+                    cuts = np.searchsorted(hashes, edges)
+                    counts = np.bincount(where[learned], minlength=len(hashes))
+                    pieces = zip(np.split(hashes, cuts), np.split(counts, cuts), strict=True)
+                    rows += [
+                        (kind * parts + p, chunk["chunk"], _pack_hashes(h), _pack(c, np.int32))
+                        for p, (h, c) in enumerate(pieces) if len(h)
+                    ]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(c)) for c in zip(*rows, strict=True)], names=["part", "chunk", "words", "counts"]
+                    [pa.array(list(c)) for c in zip(*rows, strict=True)], names=["part", "chunk", "hashes", "counts"]
                 )
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        words = [np.frombuffer(w, dtype=np.uint64) for w in rows["words"]]
-        _, where = np.unique(np.concatenate(words), return_inverse=True)
+        hashes = [_read_hashes(h) for h in rows["hashes"]]
+        _, where = np.unique(np.concatenate(hashes), return_inverse=True)
         sums = np.bincount(where, weights=np.concatenate([_read(c, np.int32) for c in rows["counts"]]))
-        answers = np.split(sums[where], np.cumsum([len(w) for w in words])[:-1])
+        answers = np.split(sums[where], np.cumsum([len(h) for h in hashes])[:-1])
         out = rows[["part", "chunk"]].copy()
         out["totals"] = [_pack(a, np.int64) for a in answers]
-        out["kinds"] = None
-        out.at[out.index[0], "kinds"] = np.bincount(_band(sums[sums > 0]), minlength=BANDS).tolist()
+        out["kinds"] = 0
+        out.loc[out.index[0], "kinds"] = np.count_nonzero(sums)
         return out
 
-    chunks.select("chunk", "words", "counts").mapInArrow(
-        deal, "part long, chunk long, words binary, counts binary"
+    chunks.select("chunk", "lengths", "learn", "words", "tokens").mapInArrow(
+        deal, "part long, chunk long, hashes binary, counts binary"
     ).groupBy("part").applyInPandas(
-        add_up, "part long, chunk long, totals binary, kinds array<long>"
+        add_up, "part long, chunk long, totals binary, kinds long"
     ).write.parquet(f"{work}/totals")
     totals = spark.read.parquet(f"{work}/totals")
-    per_band = (
-        totals.select(F.posexplode("kinds").alias("band", "n")).groupBy("band").agg(F.sum("n").alias("n")).collect()
-    )
-    kinds = np.zeros(BANDS)
-    kinds[[row.band for row in per_band]] = [row.n for row in per_band]
+    kinds = totals.where(F.col("part") < parts).agg(F.sum("kinds")).first()[0] or 0
     answers = totals.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("part", "totals"))).alias("totals"))
-    chunks.drop("words", "counts").join(answers, "chunk").select(
-        "doc_ids", "lengths", "learn", "tokens", F.col("totals.totals").alias("totals")
+    chunks.join(answers, "chunk").select(
+        "doc_ids", "lengths", "learn", "words", "tokens", F.col("totals.totals").alias("totals")
     ).write.option("parquet.block.size", 32 << 20).parquet(f"{work}/counted")
     counted = spark.read.parquet(f"{work}/counted")
 
     def open_chunks(batches: Iterator[pa.RecordBatch]):
+        """Each chunk with its lengths, and the totals of every token, of the one before and of the pair."""
         for batch in batches:
             for row in range(len(batch)):
-                at = {c: batch[c][row] for c in batch.schema.names}
-                lengths, token = _read(at["lengths"].as_py(), np.int32), _read(at["tokens"].as_py(), np.int32)
-                count = np.concatenate([_read(t, np.int64) for t in at["totals"].as_py()])[token].astype(float)
-                first = np.cumsum(lengths) - lengths
-                context = np.append(0, _band(count)[:-1])
-                context[first] = BANDS - 1
-                yield at, lengths, first, count, context
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        table = np.zeros(BANDS * BANDS)
-        for at, lengths, _, count, context in open_chunks(batches):
-            learned = np.repeat(_read(at["learn"].as_py(), bool), lengths)
-            table += np.bincount((context * BANDS + _band(count))[learned], minlength=len(table))
-        return table
-
-    pairs = total(counted, count_pairs, np.int64)
-    pairs = np.zeros(BANDS * BANDS) if pairs is None else pairs.astype(float)
-    model = spark.sparkContext.broadcast(BandModel(pairs.reshape(BANDS, BANDS), kinds))
+                at = {c: batch[c][row].as_py() for c in batch.schema.names if c != "doc_ids"}
+                lengths, words, token, before, _, pair = _tokens_and_pairs(at)
+                sums = np.concatenate([_read(t, np.int64) for t in at["totals"]]).astype(float)
+                learned = np.repeat(_read(at["learn"], bool), lengths)
+                yield batch["doc_ids"][row].values, lengths, learned, sums[token], sums[before], sums[len(words) + pair]
+
+    def deleted_counts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        cells = np.zeros((3, GROUPS // 2 + 1, GROUPS, GROUPS))
+        for _, _, learned, *counts in open_chunks(batches):
+            count, before, pair = (c[learned] for c in counts)
+            cell = np.ravel_multi_index((_trust(before), _group(pair), _group(count)), cells.shape[1:])
+            for sums, weights in zip(cells, (None, (pair - 1) / np.maximum(1, before - 1), count - 1), strict=True):
+                sums += np.bincount(cell, weights, minlength=sums.size).reshape(sums.shape)
+        return cells.ravel()
+
+    cells = total(counted, deleted_counts, np.float64)
+    model = spark.sparkContext.broadcast(MixtureModel(np.zeros(3) if cells is None else cells, kinds))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = model.value
-        for at, lengths, first, count, context in open_chunks(batches):
-            base = np.log10((count + 0.1) / (bands.seen + 0.1 * (bands.kinds + 1)))
+        mixture = model.value
+        for doc_ids, lengths, _, count, before, pair in open_chunks(batches):
+            first = np.cumsum(lengths) - lengths
+            base = np.log10((count + 0.1) / (mixture.seen + 0.1 * (mixture.kinds + 1)))
             yield pa.RecordBatch.from_arrays(
                 [
-                    at["doc_ids"].values,
+                    doc_ids,
                     pa.array(lengths, pa.int64()),
                     pa.array(np.add.reduceat((count > 0).astype(np.int64), first)),
-                    pa.array(np.full(len(lengths), int(bands.seen))),
+                    pa.array(np.full(len(lengths), int(mixture.seen))),
                     pa.array(np.add.reduceat(base, first)),
-                    pa.array(np.add.reduceat(bands.log10(count, context), first)),
+                    pa.array(np.add.reduceat(mixture.log10(count, before, pair), first)),
                 ],
                 names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )

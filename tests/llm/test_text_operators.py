@@ -173,6 +173,15 @@ def test_language_model_counts_and_beats_smoothed_words(spark):
     assert sum(got[i].score for i in range(30, 40)) > sum(got[i].base_score for i in range(30, 40))
 
 
+def test_language_model_knows_which_word_follows_which(spark):
+    rows = [(i, ["red apple", "blue plum"][i % 2]) for i in range(40)]
+    rows += [(50, "red apple"), (51, "red plum"), (52, "blue plum"), (53, "blue apple")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(table, F.col("doc_id") < 50).collect()}
+    assert got[50] > got[51] + 1
+    assert got[52] > got[53] + 1
+
+
 def test_leaks_are_found_word_for_word_and_reworded(spark):
     draw = random.Random(2)
     items = [(i, f"{invented(draw, 30)}. {invented(draw, 4)}.") for i in range(8)]
