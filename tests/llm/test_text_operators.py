@@ -18,6 +18,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_one_of_equal
 from ledgerloom.llm import exact_copies, queries, set_join, sharding, token_files
 from ledgerloom.llm.decontamination import find_leaks
 from ledgerloom.llm.language_model import score_texts
@@ -100,6 +101,19 @@ def test_equal_texts_also_when_fingerprints_collide(documents, rows, bits):
     assert sum(r.kept for r in got) == len(groups)
 
 
+def test_copies_are_dropped_also_when_later_scans_are_split_differently(spark, scratch):
+    texts = [f"text {i // 2}" for i in range(24)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table.repartitionByRange(24, "doc_id").write.parquet(f"{scratch}/documents")
+    kept = keep_one_of_equal(spark, spark.read.parquet(f"{scratch}/documents"), scratch)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert sorted(r.text for r in kept.collect()) == sorted(set(texts))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_fingerprints_of_chunks_combine():
     data = np.frombuffer(bytes(range(256)) * 9, dtype=np.uint8)
     offsets = np.array([0, 700, 700, len(data)])
