@@ -1,9 +1,9 @@
 """Benchmark items that occur in documents, also where they were reworded.
 
-Passages and items are TF-IDF vectors over the benchmark's telling words, projected onto the
-leading directions of a randomised singular value decomposition. The decomposition is fitted
-on the items and a bounded sample of documents; then every passage of every document is
-compared with every item in that latent space. Pairs that are close are checked word by word:
+Passages and items are TF-IDF vectors over the benchmark's words, projected onto the leading
+directions of a randomised singular value decomposition. Word frequencies come from all distinct
+texts. The directions are fitted on the items and a bounded sample of documents; then every passage
+of every document is compared with every item in that latent space. Pairs that are close are checked word by word:
 the longest common subsequence must cover most of the item, or less of it if the item's
 answer (its last sentence) is there in full.
 """
@@ -55,13 +55,13 @@ class LatentIndex:
         self.project = np.zeros((len(self.terms), 0))
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of telling words, and their terms."""
+        """Places of the benchmark's words, and their terms."""
         at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
-        hit = np.flatnonzero((self.terms[at] == words) & (self.idf[at] > 0))
+        hit = np.flatnonzero(self.terms[at] == words)
         return hit, at[hit]
 
     def passages(self, words: np.ndarray, bounds: np.ndarray, table: np.ndarray):
-        """Sum of ``table`` rows over the telling words of each passage, and its text and start."""
+        """Sum of ``table`` rows over the benchmark's words in each passage, and its text and start."""
         hit, term = self.find(words)
         if not len(hit):
             return np.zeros((0, table.shape[1])), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
@@ -82,7 +82,7 @@ class LatentIndex:
         vectors, text, start = (x[length > 1e-6] for x in (vectors, text, start))
         length = length[length > 1e-6, None]
         reach = vectors.astype(np.float32) @ self.vectors.T
-        # Close in direction, and with enough telling words to be a good part of the item.
+        # Close in direction, and with enough of the words to be a good part of the item.
         passage, item = np.nonzero((reach >= LEAST_COSINE * length) & (reach >= self.least_reach))
         return text[passage], start[passage], item
 
@@ -132,8 +132,8 @@ def read_items(rows: list) -> tuple[list[int], LatentIndex | None]:
     return ids, LatentIndex(items, answers) if items else None
 
 
-def fit(index: LatentIndex, sample: DataFrame) -> None:
-    """Inverse passage frequencies and the latent directions, from the items and a sample."""
+def fit(index: LatentIndex, texts: DataFrame, sample: DataFrame) -> None:
+    """Inverse passage frequencies from all texts, and the latent directions from the items and a sample."""
     count = len(index.terms)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -142,34 +142,33 @@ def fit(index: LatentIndex, sample: DataFrame) -> None:
             for _, data, offsets in text_slices(pc.utf8_lower(batch["text"])):
                 words, bounds = _words(data, offsets)
                 hit, term = index.find(words)
-                passage = hit // STEP
-                table[:-1] += np.bincount(np.unique(passage * count + term) % count, minlength=count)
+                table[:-1] += np.bincount(np.unique(hit // STEP * count + term) % count, minlength=count)
                 table[-1] += len(words) / STEP
         return table
 
-    seen = total(sample, frequencies, np.int64)
+    seen = total(texts, frequencies, np.int64)
     seen = np.zeros(count + 1) if seen is None else seen.astype(float)
     share = (seen[:-1] + 1) / (seen[-1] + count ** 0.5 + 1)
-    index.idf = np.where(share < 0.05, np.log(1 / share), 0.0)
-    if not index.idf.any():
-        index.idf = np.ones(count)
+    # Never 0, so that an item is also found when copies of it made its own words frequent.
+    index.idf = np.log(1 / np.minimum(share, 0.95))
     width = min(DIRECTIONS, count)
     probe = np.random.default_rng(5).normal(size=(count, width)) * index.idf[:, None]
 
     def power_step(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        out = np.zeros((count, width))
+        out, blocks = np.zeros((count, width)), 0.0
         for batch in batches:
             for _, data, offsets in text_slices(pc.utf8_lower(batch["text"]), 1 << 20):
                 words, _ = _words(data, offsets)
+                blocks += len(words) / STEP
                 hit, term = index.find(words)
                 if len(hit):
                     edge = np.flatnonzero(np.append(True, np.diff(hit // STEP) != 0))
                     sums = np.add.reduceat(probe[term], edge, axis=0)
                     np.add.at(out, term, np.repeat(sums, np.diff(np.append(edge, len(hit))), axis=0))
-        return out.ravel()
+        return np.append(out, blocks)
 
     out = total(sample, power_step, np.float64)
-    out = np.zeros((count, width)) if out is None else out.reshape(count, width) / max(1.0, seen[-1])
+    out = np.zeros((count, width)) if out is None else out[:-1].reshape(count, width) / max(1.0, out[-1])
     for item in index.items:
         _, term = index.find(item)
         out[term] += probe[term].sum(axis=0)
@@ -194,6 +193,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS).distinct()
     sample = documents.join(F.broadcast(chosen), "doc_id").select("text")
+    texts = documents.select("text").distinct()
     results = spark.createDataFrame([], "doc_id long, item_id long, common double, answered boolean")
     waiting = []
 
@@ -201,7 +201,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         ids, index = read_items(rows)
         if index is None:
             return None
-        fit(index, sample)
+        fit(index, texts, sample)
         shared = spark.sparkContext.broadcast((ids, index))
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -210,6 +210,19 @@ def test_leaks_are_found_word_for_word_and_reworded(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(50, 0), (51, 1)}
 
 
+def test_leaks_are_found_where_copies_make_their_words_frequent(spark):
+    draw = random.Random(6)
+    item = invented(draw, 40)
+    documents = [(i, f"{invented(draw, 10)} {item} {invented(draw, 10)}") for i in range(20)]
+    documents += [(100 + i, invented(draw, 150)) for i in range(40)]
+    other = [(i, invented(draw, 30)) for i in range(1, 5)]
+    found = find_leaks(
+        spark.createDataFrame(documents, "doc_id long, text string"),
+        spark.createDataFrame([(0, item), *other], "item_id long, text string"),
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 0) for i in range(20)}
+
+
 def test_codewords_differ_in_several_places():
     for languages in (3, 4, 5, 12):
         code = codewords(languages)
