@@ -2,10 +2,10 @@
 
 Passages and items are TF-IDF vectors over the benchmark's words, projected onto the leading
 directions of a randomised singular value decomposition. Word frequencies come from all distinct
-texts. The directions are fitted on the items and a bounded sample of documents; then every passage
-of every document is compared with every item in that latent space. Pairs that are close are checked word by word:
-the longest common subsequence must cover most of the item, or less of it if the item's
-answer (its last sentence) is there in full.
+texts; the directions are fitted on the items and a bounded sample of documents. Then every passage
+of every document is compared with every item in that latent space, items longer than a passage in
+overlapping pieces. Pairs that are close are checked word by word: the longest common subsequence
+must cover most of the item, or less of it if the item's answer (its last sentence) is there in full.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ STEP = 32
 DIRECTIONS = 128
 SAMPLE_TEXTS = 4000
 ITEMS_AT_ONCE = 5000
+PIECES_AT_ONCE = 5000
 LEAST_COSINE = 0.35
 LEAST_COMMON = 0.7
 LEAST_COMMON_WITH_ANSWER = 0.5
@@ -50,6 +51,11 @@ class LatentIndex:
 
     def __init__(self, items: list[np.ndarray], answers: list[int]):
         self.items, self.answers = items, answers
+        #: Item and first word of every piece; the last piece of an item ends with it.
+        self.pieces = np.array([
+            (number, min(start, max(0, len(item) - 2 * STEP)))
+            for number, item in enumerate(items) for start in range(0, max(1, len(item) - STEP), STEP)
+        ])
         self.terms = np.unique(np.concatenate(items))
         self.idf = np.ones(len(self.terms))
         self.project = np.zeros((len(self.terms), 0))
@@ -75,25 +81,33 @@ class LatentIndex:
         out[joined] += sums[joined + 1]
         return out, text, bounds[text] + step * STEP
 
-    def close_pairs(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, first word and item of all passages close to an item."""
+    def close_pairs(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Text, item and likely first word of the item there, for all passages close to a piece of it."""
         vectors, text, start = self.passages(words, bounds, self.project)
         length = np.linalg.norm(vectors, axis=1)
         vectors, text, start = (x[length > 1e-6] for x in (vectors, text, start))
         length = length[length > 1e-6, None]
-        reach = vectors.astype(np.float32) @ self.vectors.T
-        # Close in direction, and with enough of the words to be a good part of the item.
-        passage, item = np.nonzero((reach >= LEAST_COSINE * length) & (reach >= self.least_reach))
-        return text[passage], start[passage], item
+        vectors, found = vectors.astype(np.float32), []
+        for first in range(0, len(self.pieces), PIECES_AT_ONCE):
+            some = slice(first, first + PIECES_AT_ONCE)
+            reach = vectors @ self.vectors[some].T
+            # Close in direction, and with enough of the words to be a good part of the piece.
+            passage, piece = np.nonzero((reach >= LEAST_COSINE * length) & (reach >= self.least_reach[some]))
+            item, offset = self.pieces[some][piece].T
+            found.append(np.column_stack([text[passage], item, start[passage] - offset]))
+        return np.unique(np.concatenate(found), axis=0)
 
     def matches(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, bool]]:
         """The best share of common words, and whether the answer is there, per text and item."""
         found: dict[tuple[int, int], tuple[float, bool]] = {}
-        for text, start, number in zip(*(x.tolist() for x in self.close_pairs(words, bounds)), strict=True):
-            item = self.items[number].tolist()
-            if found.get((text, number), (0, False))[0] == 1:
+        last = (-1, -1, 0)
+        for text, number, start in self.close_pairs(words, bounds).tolist():
+            size = len(self.items[number])
+            # What starts within a quarter of the item's length lies in the words compared last.
+            if found.get((text, number), (0, False))[0] == 1 or (last[:2] == (text, number) and start - last[2] < size // 4):
                 continue
-            low, high = max(bounds[text], start - len(item)), min(bounds[text + 1], start + 2 * STEP + len(item))
+            last, item = (text, number, start), self.items[number].tolist()
+            low, high = max(bounds[text], start - size), min(bounds[text + 1], start + size + max(size, 2 * STEP))
             near = words[low:high]
             places = np.flatnonzero(np.isin(near, self.items[number]))
             if common_words(item, near[places].tolist()) < LEAST_COMMON_WITH_ANSWER * len(item):
@@ -169,16 +183,15 @@ def fit(index: LatentIndex, texts: DataFrame, sample: DataFrame) -> None:
 
     out = total(sample, power_step, np.float64)
     out = np.zeros((count, width)) if out is None else out[:-1].reshape(count, width) / max(1.0, out[-1])
-    for item in index.items:
-        _, term = index.find(item)
+    pieces = [index.find(index.items[number][start : start + 2 * STEP])[1] for number, start in index.pieces]
+    for term in pieces:
         out[term] += probe[term].sum(axis=0)
     directions, _ = np.linalg.qr(out * index.idf[:, None])
     index.project = (index.idf[:, None] * directions).astype(np.float32)
-    vectors = np.array([index.project[index.find(item)[1]].sum(axis=0) for item in index.items])
+    vectors = np.array([index.project[term].sum(axis=0) for term in pieces])
     length = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)
     index.vectors = (vectors / length[:, None]).astype(np.float32)
-    covered = np.minimum(1, 2 * STEP / np.array([len(item) for item in index.items]))
-    index.least_reach = (LEAST_COSINE * length * covered).astype(np.float32)
+    index.least_reach = (LEAST_COSINE * length).astype(np.float32)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -223,6 +223,18 @@ def test_leaks_are_found_where_copies_make_their_words_frequent(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 0) for i in range(20)}
 
 
+def test_long_items_are_found(spark):
+    draw = random.Random(8)
+    items = [(i, " ".join("".join(draw.choices(SYLLABLES, k=5)) for _ in range(2000))) for i in range(6)]
+    documents = [(i, f"{invented(draw, 45)} {text} {invented(draw, 70)}") for i, text in items]
+    documents += [(100 + i, invented(draw, 300)) for i in range(20)]
+    found = find_leaks(
+        spark.createDataFrame(documents, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"),
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
+
+
 def test_codewords_differ_in_several_places():
     for languages in (3, 4, 5, 12):
         code = codewords(languages)
