@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import find_leaks
+from ledgerloom.llm.divergence import source_divergence
 from ledgerloom.llm.exact_copies import equal_text_groups
 from ledgerloom.llm.language_model import score_texts
 from ledgerloom.llm.languages import identify_languages
+from ledgerloom.llm.middle_filling import fill_in_middle, restored_text
 from ledgerloom.llm.quality import score_quality
 from ledgerloom.llm.samples import remainder
 from ledgerloom.llm.sentence_pieces import encode_texts
@@ -18,6 +20,7 @@ from ledgerloom.llm.set_join import jaccard_components
 from ledgerloom.llm.sharding import shard_by_bytes
 from ledgerloom.llm.token_files import tokenize_corpus
 from ledgerloom.llm.toxicity import score_toxicity
+from ledgerloom.llm.winnowing import fingerprint_text, fingerprint_texts, likeness, with_next_text
 
 GOOD_QUALITY = 0.3
 
@@ -105,3 +108,35 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain benchmark items, word for word or reworded."""
     return find_leaks(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def middle_filling_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with proof of the round trip."""
+    rearranged = fill_in_middle(_documents(spark, root))
+    return rearranged.select(
+        "doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fingerprint, and how much of it outlives an edit of the last quarter.
+
+    The edit puts the beginning of the next document in the place of the last quarter.
+    """
+    rows = with_next_text(_documents(spark, root)).withColumn("n_chars", F.char_length("text").cast("long"))
+    kept, lost = F.expr("left(text, n_chars - n_chars div 4)"), F.expr("left(next_text, n_chars div 4)")
+    rows = rows.withColumn("edited", F.concat(kept, lost)).withColumn("edited_sha256", F.sha2("edited", 256))
+    found = fingerprint_texts(rows, "text", "edited", "next_text")
+    own, edited, following = (F.col(c) for c in ("text", "edited", "next_text"))
+    return found.select(
+        "doc_id", "n_chars", "edited_sha256",
+        fingerprint_text(own).alias("fingerprint"), fingerprint_text(edited).alias("edited_fingerprint"),
+        likeness(own, edited).alias("near_edited"), likeness(own, following).alias("near_next"),
+    )
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and by which terms."""
+    return source_divergence(_documents(spark, root))
