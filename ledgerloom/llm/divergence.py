@@ -2,12 +2,16 @@
 
 Words repeat far more than texts do. Every task counts the pieces between white space in its
 documents, and only these counts are shuffled. Each distinct piece is then split into terms
-once, and its terms take over the piece's counts. A term's documents are told from at most two
-witnesses per piece, which decide exactly whether it occurs in at least three documents.
+once, and its terms take over the piece's counts.
+
+Terms count only if at least three documents hold them. So with each count go its first and its
+last document, as witnesses. These are all of its documents unless it has more than two; then
+:data:`MANY` stands in their place, and the decision is exact however counts are merged.
 """
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from functools import reduce
@@ -17,84 +21,120 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.words import gather_spans, split_words, text_slices
+from ledgerloom.llm.words import gather_spans, ranges, split_words, text_slices
 from ledgerloom.session import new_work_dir
 
 #: ASCII letters and everything beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 SCALE = 1_000_000_000
+MANY = -1
+#: Rows of counts that a task merges at a time.
+MERGED_ROWS = 500_000
 
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _GROUP = ["lang", "source"]
-_COUNTS = "lang string, source string, piece string, times long, documents long, first long, last long"
-
-
-def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_COUNTS = "lang string, source string, {} string, times long, first long, last long"
+
+
+def _merge(keys: np.ndarray, times: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One row per key: the key, the sum of ``times``, and the witnesses of all its rows."""
+    if not len(keys):
+        return keys, times, first, last
+    order = np.argsort(keys, kind="stable")
+    keys, times, first, last = (x[order] for x in (keys, times, first, last))
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    lowest, highest = np.minimum.reduceat(first, starts), np.maximum.reduceat(last, starts)
+    low, high = (np.repeat(x, np.diff(np.append(starts, len(keys)))) for x in (lowest, highest))
+    third = ((first != low) & (first != high)) | ((last != low) & (last != high))
+    many = np.logical_or.reduceat(third, starts) | (lowest == MANY)
+    return keys[starts], np.add.reduceat(times, starts), np.where(many, MANY, lowest), np.where(many, MANY, highest)
+
+
+def _groups(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The number of each row's language and source, and what the numbers stand for."""
+    codes, kinds = np.zeros(batch.num_rows, dtype=np.int64), []
+    for name in _GROUP:
+        column = batch[name].combine_chunks() if isinstance(batch, pa.Table) else batch[name]
+        column = column.dictionary_encode()
+        kinds.append(column.dictionary)
+        codes = codes * len(column.dictionary) + column.indices.to_numpy()
+    return codes, kinds
+
+
+def _counted(kinds: list[pa.Array], words: pa.Array, name: str, merged: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    keys, times, first, last = merged
+    group, word = np.divmod(keys, max(1, len(words)))
+    lang, source = np.divmod(group, max(1, len(kinds[1])))
+    columns = [kinds[0].take(pa.array(lang)), kinds[1].take(pa.array(source)), words.take(pa.array(word)).cast(pa.string())]
+    names = [*_GROUP, name, "times", "first", "last"]
+    return pa.RecordBatch.from_arrays([*columns, *map(pa.array, (times, first, last))], names=names)
+
+
+def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the pieces between white space per document, then per language and source."""
     for batch in batches:
-        for first, data, offsets in text_slices(batch["text"], 8 << 20):
+        groups, kinds = _groups(batch)
+        rows = batch["row"].to_numpy()
+        for at, data, offsets in text_slices(batch["text"], 8 << 20):
             starts, ends, bounds = split_words(data, offsets)
-            letters, at = gather_spans(data, starts, ends)
-            words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(at), pa.py_buffer(letters))
+            letters, edges = gather_spans(data, starts, ends)
+            buffers = [None, pa.py_buffer(edges), pa.py_buffer(letters)]
+            pieces = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
+            kept = len(pieces.dictionary)
             texts = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
-            # A text's empty piece keeps groups without words in the result.
-            texts = np.append(texts, np.arange(len(offsets) - 1))
-            words = pa.concat_arrays([words, pa.array([""] * (len(offsets) - 1), pa.large_string())])
-            per_text = (
-                pa.table({"text": texts, "piece": words})
-                .group_by(["text", "piece"], use_threads=False)
-                .aggregate([([], "count_all")])
-            )
-            of = per_text["text"].to_numpy() + first
-            rows = batch.select(["lang", "source", "row"]).take(pa.array(of))
-            counted = (
-                pa.table([*rows.columns, per_text["piece"], per_text["count_all"]], [*rows.schema.names, "piece", "times"])
-                .group_by(["lang", "source", "piece"], use_threads=False)
-                .aggregate([("times", "sum"), ([], "count_all"), ("row", "min"), ("row", "max")])
-            )
-            names = ["lang", "source", "piece", "times", "documents", "first", "last"]
-            columns = ["lang", "source", "piece", "times_sum", "count_all", "row_min", "row_max"]
-            yield from counted.select(columns).rename_columns(names).to_batches()
-
-
-def count_terms(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All ``lang`` and ``source`` groups, and per group the occurrences of each kept term.
-
-    Terms are runs of letters with only A-Z lower-cased. A language keeps those that at least
-    three of its documents hold. Returns (``lang, source``) and (``lang, source, term, times``).
+            per_text, times = np.unique(texts * kept + pieces.indices.to_numpy(), return_counts=True)
+            text, piece = np.divmod(per_text, max(1, kept))
+            row = rows[at + text]
+            yield _counted(kinds, pieces.dictionary, "piece", _merge(groups[at + text] * kept + piece, times, row, row))
+
+
+def _split_pieces(counts: pa.Table) -> pa.RecordBatch:
+    groups, kinds = _groups(counts)
+    pieces = counts["piece"].combine_chunks().dictionary_encode()
+    found = [TERM.findall(piece.translate(_LOWER)) for piece in pieces.dictionary.to_pylist()]
+    terms = pa.array([t for some in found for t in some], pa.string()).dictionary_encode()
+    lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+    begins = np.cumsum(lengths) - lengths
+    piece = pieces.indices.to_numpy()
+    of = np.repeat(np.arange(len(piece)), lengths[piece])
+    term = terms.indices.to_numpy()[ranges(begins[piece], lengths[piece])]
+    numbers = [counts[c].to_numpy()[of] for c in ("times", "first", "last")]
+    return _counted(kinds, terms.dictionary, "term", _merge(groups[of] * len(terms.dictionary) + term, *numbers))
+
+
+def split_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give the counts of pieces to their terms, splitting each distinct piece once."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= MERGED_ROWS:
+            yield _split_pieces(pa.Table.from_batches(held))
+            held, rows = [], 0
+    if held:
+        yield _split_pieces(pa.Table.from_batches(held))
+
+
+def count_terms(documents: DataFrame) -> DataFrame:
+    """``lang``, ``source``, ``term`` and ``times`` of the terms that at least three documents hold.
+
+    Terms are runs of letters with only A-Z lower-cased, and each language has its own.
     """
-    spark = documents.sparkSession
-    work = new_work_dir(spark, "divergence")
-    texts = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", *_GROUP)])
-    (
-        texts.withColumn("row", F.monotonically_increasing_id())
-        .mapInArrow(_count_pieces, _COUNTS)
-        .groupBy(*_GROUP, "piece")
-        .agg(
-            F.sum("times").alias("times"),
-            F.sum("documents").alias("documents"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-        )
-        .write.parquet(f"{work}/pieces")
-    )
-    pieces = spark.read.parquet(f"{work}/pieces")
-    lower = F.translate("piece", string.ascii_uppercase, string.ascii_lowercase)
-    terms = pieces.select("piece").distinct().select("piece", F.explode(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))).alias("term"))
-    found = pieces.join(terms, "piece")
-    per_group = found.groupBy(*_GROUP, "term").agg(F.sum("times").alias("times"))
-
-    # With one or two documents the witnesses are all of them; with more, the term is kept anyway.
-    witness = F.explode(F.array("first", "last")).alias("witness")
+    pieces = documents.withColumn("row", F.monotonically_increasing_id()).mapInArrow(count_pieces, _COUNTS.format("piece"))
+    terms = pieces.repartition("piece").mapInArrow(split_pieces, _COUNTS.format("term")).repartition("lang", "term")
+    everywhere = Window.partitionBy("lang", "term")
+    first, last, low, high = (F.col(c) for c in ("first", "last", "low", "high"))
+    third = (first != low) & (first != high) | (last != low) & (last != high)
     kept = (
-        found.select("lang", "term", "documents", witness)
-        .groupBy("lang", "term", "witness")
-        .agg(F.max("documents").alias("documents"))
-        .groupBy("lang", "term")
-        .agg(F.max("documents").alias("most"), F.count("*").alias("witnesses"))
-        .where("most >= 3 or witnesses >= 3")
-        .select("lang", "term")
+        terms.withColumns({"low": F.min("first").over(everywhere), "high": F.max("last").over(everywhere)})
+        .withColumn("many", (low == MANY) | F.max(third).over(everywhere))
+        .where("many")
+        .groupBy(*_GROUP, "term")
+        .agg(F.sum("times").alias("times"))
     )
-    per_group.join(kept, ["lang", "term"]).write.parquet(f"{work}/terms")
-    return pieces.select(*_GROUP).distinct(), spark.read.parquet(f"{work}/terms")
+    work = new_work_dir(documents.sparkSession, "terms")
+    kept.write.parquet(work)
+    return documents.sparkSession.read.parquet(work)
 
 
 def _share(times: Column, total: Column, terms: Column) -> Column:
@@ -117,7 +157,8 @@ def source_divergence(documents: DataFrame, top_terms: int = 200) -> DataFrame:
     largest are listed. Ranks go by value, then item. Shares are whole billionths, so the result
     doesn't depend on the order of the rows. Null texts, languages and sources count as empty.
     """
-    groups, counts = count_terms(documents)
+    documents = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", *_GROUP)])
+    groups, counts = documents.select(*_GROUP).distinct(), count_terms(documents)
     sizes = counts.groupBy("lang").agg(F.countDistinct("term").alias("terms"), F.sum("times").alias("lang_total"))
     totals = counts.groupBy(*_GROUP).agg(F.sum("times").alias("total"), F.count("*").alias("used"))
     groups = (

@@ -22,7 +22,7 @@ from ledgerloom.llm.words import hash_spans, power, ranges, scramble, text_slice
 GRAM = 12
 WINDOW = 32
 #: Documents that one task brings into order at a time, and the most groups of them.
-GROUP_ROWS = 10_000
+GROUP_ROWS = 2_000
 GROUPS = 1 << 16
 
 FINGERPRINT = StructType(
