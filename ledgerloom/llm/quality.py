@@ -10,6 +10,7 @@ network did not see turns its output into a probability.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -135,7 +136,7 @@ def score_quality(documents: DataFrame, labelled: DataFrame, labels: DataFrame)
                     table += add_contexts(data, offsets)
         return table
 
-    table = total(documents.select("text"), contexts, np.int32)
+    table = total(documents.select("text"), contexts, np.int64)
     table = np.zeros((WORD_ROWS + SHAPE_ROWS, WIDTH)) if table is None else table.reshape(-1, WIDTH).astype(float)
     table = (table / (np.linalg.norm(table, axis=1, keepdims=True) + 1)).astype(np.float32)
     context = documents.sparkSession.sparkContext
@@ -151,6 +152,7 @@ def score_quality(documents: DataFrame, labelled: DataFrame, labels: DataFrame)
                 )
 
     sample = labelled_texts(labelled, labels, TRAINING_TEXTS).mapInArrow(describe, "label int, vector binary").collect()
+    sample.sort(key=lambda r: (zlib.crc32(r.vector), r.vector, r.label))  # the rows' own order depends on the files
     network = None
     if len(sample) >= 10:
         x = np.frombuffer(b"".join(r.vector for r in sample), dtype=np.float32).reshape(len(sample), -1)

@@ -38,12 +38,12 @@ def _needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 
 def link_sets(
-    sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray, percent: int
+    sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray, percent: int, two_sided: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """The smallest reachable set and the number of linked documents of every set.
 
-    Two sets link when ``100 * intersection >= percent * union``. ``side`` parts two blocks:
-    where it holds both values, only links between the blocks count.
+    Two sets link when ``100 * intersection >= percent * union``. ``two_sided`` counts only links
+    between sets with different values of ``side``.
     """
     count = len(sets)
     size = np.array([len(s) for s in sets])
@@ -65,7 +65,6 @@ def link_sets(
 
     label, links = np.arange(count), np.zeros(count, dtype=np.int64)
     done, mark = np.zeros(count, dtype=bool), np.zeros(len(frequency), dtype=bool)
-    two_sided = side.min() != side.max()
 
     def hits(tokens: np.ndarray) -> np.ndarray:
         return np.bincount(list_set[ranges(list_begin[tokens], frequency[tokens])], minlength=count)
@@ -236,6 +235,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
             rows["copies"].to_numpy(),
             rows["block"].to_numpy(),
             percent,
+            two_sided=bool((rows["low"] != rows["high"]).any()),
         )
         out = rows[["key", "key2", "cluster", "blocks"]].copy()
         out["head"] = rows["key"].to_numpy()[label]

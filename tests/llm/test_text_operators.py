@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import keep_one_of_equal
+import corpus_pipeline
 from ledgerloom.llm import exact_copies, queries, set_join, sharding, token_files
 from ledgerloom.llm.decontamination import find_leaks
 from ledgerloom.llm.language_model import score_texts
@@ -105,7 +105,7 @@ def test_copies_are_dropped_also_when_later_scans_are_split_differently(spark, s
     texts = [f"text {i // 2}" for i in range(24)]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     table.repartitionByRange(24, "doc_id").write.parquet(f"{scratch}/documents")
-    kept = keep_one_of_equal(spark, spark.read.parquet(f"{scratch}/documents"), scratch)
+    kept = corpus_pipeline.keep_one_of_equal(spark, spark.read.parquet(f"{scratch}/documents"), scratch)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
@@ -285,3 +285,44 @@ def test_empty_tables_and_odd_rows(spark, documents, rows, nothing, scratch):
         assert run(nothing).count() == 0
         assert run(documents).count() == len(rows)
     assert find_leaks(nothing, items).count() == find_leaks(documents, items).count() == 0
+
+
+def test_links_inside_a_block_are_counted_once(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "CLUSTER_SHINGLES", 40)
+    draw = random.Random(12)
+    for copies in (2, 3):
+        words = invented(draw, 90).split()
+        rows = [(i, " ".join([*words[:i], "edited", *words[i + 1 :]])) for i in range(copies)]
+        got = set_join.jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+        assert {(r.component_id, r.n_links) for r in got} == {(0, copies - 1)}
+
+
+def test_quality_does_not_depend_on_how_the_rows_are_split(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    table = spark.read.parquet(f"{root}/documents.parquet")
+    labels = queries.quality_labels(spark, root)
+    one, other = (
+        {r.doc_id: r.score for r in score_quality(d, d, labels).collect()}
+        for d in (table, table.repartition(5, F.hash("doc_id")))
+    )
+    assert one == pytest.approx(other, abs=1e-6)
+
+
+def test_pipeline_keeps_clean_documents_once(spark, scratch):
+    """Five stages over planted rows; what stays does not depend on the order of the rows."""
+    draw = random.Random(13)
+    good = [invented(draw, 60) for _ in range(30)]
+    poor = [" ".join(["!!! $$$ ###"] * 20 + [str(i)]) for i in range(30)]
+    item = invented(draw, 30)
+    rows = [(i, t) for i, t in enumerate(good + poor)]
+    rows += [(100, good[0].replace(" ", "  ")), (101, f"{good[1]} more"), (102, f"{invented(draw, 20)} {item}"), (None, good[2])]
+    kept = []
+    for place, table in enumerate((rows, rows[::-1])):
+        root = f"{scratch}/{place}"
+        documents = spark.createDataFrame(table, "doc_id long, text string").withColumn("file", F.lit("own column"))
+        documents.repartition(3).write.parquet(f"{root}/documents.parquet")
+        labels = [(i, int(i < 30), 0) for i in range(60)]
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
+        spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+        kept.append(sorted((r.doc_id for r in corpus_pipeline.run(spark, root).collect()), key=str))
+    assert kept[0] == kept[1] == sorted([*range(2, 30), 100, 101], key=str)
