@@ -8,6 +8,9 @@ executor can reach, so a lost executor never takes staged data with it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,9 +38,32 @@ def ensure_context_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one job's output."""
-    return f"{checkpoint_root(spark)}/ledgerloom/{purpose}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/ledgerloom/{purpose}-{uuid.uuid4().hex}"
+    if _temporary.get() is not None:
+        _temporary.get().append(path)
+    return path
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders that are made inside the block when it ends.
+
+    What is computed inside must be stored before the end, in a folder made outside.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def write_once(rows: DataFrame, path: str, *partitions: str) -> None:
