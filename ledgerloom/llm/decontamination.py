@@ -14,12 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.totals import total
-from ledgerloom.llm.words import WORD_BYTES, hash_spans, split_words, text_slices
+from ledgerloom.llm.words import WORD_BYTES, hash_spans, lower_slices, sequence_hashes, split_words
 
 #: Passages have twice as many words and start after every ``STEP`` words.
 STEP = 32
@@ -30,6 +29,7 @@ PIECES_AT_ONCE = 5000
 LEAST_COSINE = 0.35
 LEAST_COMMON = 0.7
 LEAST_COMMON_WITH_ANSWER = 0.5
+#: Shorter items are too easily met by chance where words are missing or changed.
 SHORTEST_ITEM = 5
 
 
@@ -129,21 +129,51 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return hash_spans(data, starts, ends), bounds
 
 
-def read_items(rows: list) -> tuple[list[int], LatentIndex | None]:
-    """Ids of items long enough to be told from chance, and an index of them."""
-    ids, items, answers = [], [], []
+class ShortItems:
+    """Items of few words, which are found only as they stand."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[int, dict[int, list[int]]] = {}
+
+    def add(self, number: int, words: np.ndarray) -> None:
+        mark = int(sequence_hashes(words, len(words))[0])
+        self.numbers.setdefault(len(words), {}).setdefault(mark, []).append(number)
+
+    def matches(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, bool]]:
+        """Like :meth:`LatentIndex.matches`; all words are there, and no part of them is an answer."""
+        found = {}
+        for length, items in self.numbers.items():
+            marks = sequence_hashes(words, length)
+            places = np.flatnonzero(np.isin(marks, np.array(list(items), dtype=np.uint64)))
+            text = np.searchsorted(bounds, places, side="right") - 1
+            inside = places + length <= bounds[text + 1]
+            for at, mark in zip(text[inside].tolist(), marks[places[inside]].tolist(), strict=True):
+                found |= {(at, number): (1.0, False) for number in items[mark]}
+        return found
+
+
+def read_items(rows: list) -> tuple[list[int], LatentIndex | None, ShortItems]:
+    """Ids of the items that have words, an index of the longer ones, and the short ones.
+
+    The longer items come first, in the order of the index.
+    """
+    long, short = [], []
     for row in rows:
         last = row.text.rstrip(" \n\t.!?")
         last = last[max(last.rfind(mark) for mark in ".!?\n") + 1 :]
-        sizes = []
-        for text in (row.text, last):
-            data = np.frombuffer(text.lower().encode(), dtype=np.uint8)
-            sizes.append(_words(data, np.array([0, len(data)]))[0] if len(data) else np.zeros(0, dtype=np.uint64))
-        if len(sizes[0]) >= SHORTEST_ITEM:
-            ids.append(row.item_id)
-            items.append(sizes[0])
-            answers.append(len(sizes[1]) if len(sizes[1]) < len(sizes[0]) else 0)
-    return ids, LatentIndex(items, answers) if items else None
+        words, answer = (
+            next((_words(data, offsets)[0] for _, data, offsets in lower_slices(pa.array([text])) if data.size), [])
+            for text in (row.text, last)
+        )
+        if len(words) >= SHORTEST_ITEM:
+            long.append((row.item_id, words, len(answer) if len(answer) < len(words) else 0))
+        elif len(words):
+            short.append((row.item_id, words))
+    others = ShortItems()
+    for place, (_, words) in enumerate(short):
+        others.add(len(long) + place, words)
+    index = LatentIndex([words for _, words, _ in long], [answer for *_, answer in long]) if long else None
+    return [item_id for item_id, *_ in long + short], index, others
 
 
 def fit(index: LatentIndex, texts: DataFrame, sample: DataFrame) -> None:
@@ -153,7 +183,7 @@ def fit(index: LatentIndex, texts: DataFrame, sample: DataFrame) -> None:
     def frequencies(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         table = np.zeros(count + 1)
         for batch in batches:
-            for _, data, offsets in text_slices(pc.utf8_lower(batch["text"])):
+            for _, data, offsets in lower_slices(batch["text"]):
                 words, bounds = _words(data, offsets)
                 hit, term = index.find(words)
                 table[:-1] += np.bincount(np.unique(hit // STEP * count + term) % count, minlength=count)
@@ -171,7 +201,7 @@ def fit(index: LatentIndex, texts: DataFrame, sample: DataFrame) -> None:
     def power_step(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         out, blocks = np.zeros((count, width)), 0.0
         for batch in batches:
-            for _, data, offsets in text_slices(pc.utf8_lower(batch["text"]), 1 << 20):
+            for _, data, offsets in lower_slices(batch["text"]):
                 words, _ = _words(data, offsets)
                 blocks += len(words) / STEP
                 hit, term = index.find(words)
@@ -198,8 +228,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it.
 
     Returns ``doc_id``, ``item_id``, ``common`` (share of the item's words that the document has in
-    order) and ``answered``. Items with fewer than ``SHORTEST_ITEM`` words cannot be told from chance
-    and are left out, as are null texts. Items are searched ``ITEMS_AT_ONCE`` at a time, each time
+    order) and ``answered``. Items with fewer than ``SHORTEST_ITEM`` words are found only as they stand,
+    apart from case and what is between the words. Null texts and items hold nothing. Items are searched ``ITEMS_AT_ONCE`` at a time, each time
     in all passages of all documents. A repeated row is reported again.
     """
     spark = documents.sparkSession
@@ -211,17 +241,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     waiting = []
 
     def search(rows: list) -> DataFrame | None:
-        ids, index = read_items(rows)
-        if index is None:
+        ids, index, short = read_items(rows)
+        if not ids:
             return None
-        fit(index, texts, sample)
-        shared = spark.sparkContext.broadcast((ids, index))
+        if index:
+            fit(index, texts, sample)
+        shared = spark.sparkContext.broadcast((ids, index, short))
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, index = shared.value
+            ids, index, short = shared.value
             for batch in batches:
-                for first, data, offsets in text_slices(pc.utf8_lower(batch["text"])):
-                    found = index.matches(*_words(data, offsets)) if data.size else {}
+                for first, data, offsets in lower_slices(batch["text"]):
+                    words, bounds = _words(data, offsets)
+                    found = index.matches(words, bounds) if index and len(words) else {}
+                    found |= short.matches(words, bounds)
                     if found:
                         yield pa.RecordBatch.from_arrays(
                             [

@@ -40,7 +40,7 @@ _CODES = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
 def text_slices(
-    column: pa.Array, max_bytes: int = 4 << 20
+    column: pa.Array, max_bytes: int = 1 << 20
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The rows of a text column in runs of about ``max_bytes``: first row, bytes, offsets.
 
@@ -62,6 +62,22 @@ def text_slices(
         first = last
 
 
+def lower_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """:func:`text_slices` of the texts in lower case, of which few are held at a time."""
+    for begin in range(0, len(column), 500):
+        for first, data, offsets in text_slices(pc.utf8_lower(column.slice(begin, 500))):
+            yield begin + first, data, offsets
+
+
+def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from every word on."""
+    count = max(0, len(words) - length + 1)
+    out = np.full(count, length, dtype=np.uint64)
+    for shift in range(length):
+        out = scramble(out * np.uint64(_BASE) + words[shift : shift + count])
+    return out
+
+
 def split_words(
     data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = NOT_SPACE
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

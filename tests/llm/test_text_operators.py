@@ -205,11 +205,21 @@ def test_leaks_are_found_word_for_word_and_reworded(spark):
     documents += [(50, f"{invented(draw, 200)} {items[0][1].upper()} {invented(draw, 20)}"), (51, " ".join(reworded)), (52, None)]
     found = find_leaks(
         spark.createDataFrame(documents, "doc_id long, text string"),
-        spark.createDataFrame([*items, (9, None), (10, "too short")], "item_id long, text string"),
+        spark.createDataFrame([*items, (9, None), (10, "...")], "item_id long, text string"),
     )
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(50, 0), (51, 1)}
 
 
+def test_short_items_are_found_as_they_stand(spark):
+    documents = [(1, "Where? ΟΔΟΣ, green (house) there"), (2, "green été house"), (3, "green"), (4, "house"), (5, None)]
+    items = [(1, "ΟΔΟΣ GREEN house"), (2, "Green ÉTÉ"), (3, "green house other"), (4, "green house")]
+    found = find_leaks(
+        spark.createDataFrame(documents, "doc_id long, text string").coalesce(1),
+        spark.createDataFrame(items, "item_id long, text string"),
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (1, 4), (2, 2)}
+
+
 def test_leaks_are_found_where_copies_make_their_words_frequent(spark):
     draw = random.Random(6)
     item = invented(draw, 40)
