@@ -5,14 +5,15 @@ Publishing is validate, write, reconcile:
 1. number the rows densely in ledger order (date, source, description with nulls first,
    amount, account);
 2. refuse to go on if a required column is null - the previous table is untouched;
-3. replace the table in full, partitioned by ``month`` so monthly reports prune;
-4. read it back and require the same row count and the exact same amount sum.
+3. write all months anew, next to the live ones (:mod:`ledgerloom.sources.month_table`);
+4. read them back and require the same row count and the exact same amount sum;
+5. switch to them in one step. :func:`load_report` then tells what was loaded per category.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from ledgerloom.operators import combine as combine_ops
 from ledgerloom.operators import ingest as ingest_ops
 from ledgerloom.operators import quality
 from ledgerloom.operators import rules as rule_ops
-from ledgerloom.sources import read_accounts, read_bank_lines, read_card_lines, read_rules
+from ledgerloom.sources import month_table, read_accounts, read_bank_lines, read_card_lines, read_rules
 from ledgerloom.schema import DEFAULT_WINDOW, LEDGER_SCHEMA, TRANSACTIONS_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -60,7 +61,20 @@ def with_ids(ledger: DataFrame) -> DataFrame:
 
 def open_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The published table at ``table_path``; an error if there is none."""
-    return spark.read.schema(TRANSACTIONS_SCHEMA).parquet(table_path).select(*TRANSACTIONS_COLUMNS)
+    version = month_table.latest_version(spark, table_path)
+    if not version.number:
+        raise month_table.TableError(f"no table was published at {table_path}")
+    return month_table.read_version(spark, table_path, version, TRANSACTIONS_SCHEMA).select(*TRANSACTIONS_COLUMNS)
+
+
+def load_report(spark: SparkSession, table_path: str) -> DataFrame:
+    """Rows and amount per category of the live table, as counted when its months were written."""
+    months = month_table.latest_version(spark, table_path).months.values()
+    rows = [(c, n, Decimal(amount)) for month in months for c, (n, amount) in month["categories"].items()]
+    listed = spark.createDataFrame(rows, "category string, rows long, amount decimal(38,2)")
+    return listed.groupBy("category").agg(
+        F.sum("rows").alias("transactions"), to_money_sum(F.sum("amount")).alias("total_amount")
+    )
 
 
 def publish_transactions(ledger: DataFrame, table_path: str, rules: list[rule_ops.Rule] | None = None) -> DataFrame:
@@ -92,42 +106,27 @@ def checked_totals(rows: DataFrame) -> tuple:
     return checks["rows"], checks["amount_sum"] or 0
 
 
-def replace_table(rows: DataFrame, table_path: str, expected: tuple) -> DataFrame:
-    """Write a new version of the table, reconcile it with ``expected`` and switch to it.
+def replace_table(
+    rows: DataFrame, table_path: str, expected: tuple, months: list[str] | None = None
+) -> DataFrame:
+    """Write new months of the table, reconcile them with ``expected`` and switch to them.
 
-    ``rows`` may read the live table: it stays as it is until the new version is complete.
+    With ``months`` only these are replaced, and ``rows`` holds nothing else; otherwise the whole
+    table is. ``rows`` may read the live table: it stays as it is.
     """
     spark = rows.sparkSession
-    new_path = f"{table_path.rstrip('/')}.new-{uuid.uuid4().hex}"
-    rows.select(*TRANSACTIONS_COLUMNS).write.partitionBy("month").parquet(new_path)
-    written = checked_totals(open_table(spark, new_path))
+    before = month_table.latest_version(spark, table_path)
+    added = month_table.add_months(rows.select(*TRANSACTIONS_COLUMNS), table_path)
+    counts = [count for month in added.values() for count in month["categories"].values()]
+    written = sum(n for n, _ in counts), sum(Decimal(amount) for _, amount in counts)
     if written != expected:
         raise PublishError(f"reconciliation failed: wrote (rows, sum) {written}, expected {expected}")
-    put_in_place(spark, new_path, table_path)
-    log.info("published %s rows to %s", written[0], table_path)
+    kept = {} if months is None else {m: entry for m, entry in before.months.items() if m not in months}
+    month_table.make_live(spark, table_path, before, kept | added)
+    log.info("published %s rows in %s months to %s", written[0], len(added), table_path)
     return open_table(spark, table_path)
 
 
-def put_in_place(spark, new_path: str, table_path: str) -> None:
-    """Make a finished table the live one; the table it replaces stays next to it.
-
-    The old table is set aside as ``<path>.old-<id>`` and comes back if the new one cannot
-    take its place.
-    """
-    jvm = spark._jvm
-    new, live = (jvm.org.apache.hadoop.fs.Path(p.rstrip("/")) for p in (new_path, table_path))
-    files = live.getFileSystem(spark._jsc.hadoopConfiguration())
-    old = jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}.old-{uuid.uuid4().hex}")
-    replaces = files.exists(live)
-    if replaces and not files.rename(live, old):
-        raise PublishError(f"could not set {table_path} aside")
-    if not files.rename(new, live):
-        if replaces:
-            files.rename(old, live)
-        raise PublishError(f"could not move {new_path} to {table_path}")
-    spark.catalog.refreshByPath(table_path)
-
-
 def build_ledger_from_frames(
     card_lines: DataFrame,
     bank_lines: DataFrame,

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import combine
 from ledgerloom.plans import exports, maintenance, publish
 from ledgerloom.plans.publish import PublishError
+from ledgerloom.schema import DEBIT_CREDIT_LINE_SCHEMA
+from ledgerloom.sources import month_table
 from ledgerloom.sources.statements_csv import scan_debit_credit_csv, scan_signed_csv
 from ledgerloom.operators import ingest
 
@@ -105,8 +107,36 @@ def test_recategorize_only_changes_affected_rows(spark, small, scratch):
             assert row["category"] == "Supermarket"
         else:
             assert row["category"] == old["category"]
+    version = month_table.latest_version(spark, path)
     again = {r["id"]: r for r in maintenance.recategorize_transactions(spark, path, edited).collect()}
     assert again == after
+    assert month_table.latest_version(spark, path) == version  # nothing was written
+
+
+def test_a_change_in_one_month_writes_one_month(spark, scratch):
+    path = f"{scratch}/transactions"
+    accounts = spark.createDataFrame([(1, 1, "CARD", "signed", None, "a", None, None)], ACCOUNTS)
+    rules = "rule_no int, pattern string, category string"
+    rows = _rows([(1, 1, D(2025, m, 3), f"-{m}.00", f"SHOP {m}", "CARD") for m in range(1, 7)])
+    publish.publish_transactions(_categorised(spark, [r[:3] + (r[3], r[4], r[6]) for r in rows]), path)
+
+    def folders():
+        return {month: entry["version"] for month, entry in month_table.latest_version(spark, path).months.items()}
+
+    first = folders()
+    everything = spark.createDataFrame([(1, "SHOP 4", "Toys"), (2, "SHOP", "Misc")], rules)
+    maintenance.recategorize_transactions(spark, path, everything)
+    second = folders()
+    assert {m for m in first if first[m] != second[m]} == {"2025-04"}
+
+    # Made-up lines: one known transaction of February, and a new one of May.
+    line = "export_file string, line_no int, account_id long, exported_at timestamp, date string, amount string, description string"
+    card = spark.createDataFrame([("f", 1, 1, None, "03/02/2025", "-2.00", "SHOP 2"), ("f", 2, 1, None, "09/05/2025", "-1.00", "NEW")], line)
+    bank = spark.createDataFrame([], DEBIT_CREDIT_LINE_SCHEMA)
+    merged = maintenance.merge_new_exports(spark, path, card, bank, accounts, everything)
+    third = folders()
+    assert {m for m in second if second[m] != third[m]} == {"2025-05"}
+    assert sorted((r.id, r.description) for r in merged.collect())[-1] == (7, "NEW")
 
 
 def test_merge_is_idempotent_and_keeps_ids(spark, small, scratch):
