@@ -117,11 +117,33 @@ def parse_debit_credit_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> Da
     )
 
 
+def without_raw_text(parsed: DataFrame) -> DataFrame:
+    """Parsed lines to be stored: only rejected ones keep their raw text."""
+    rejected = F.col("reason").isNotNull()
+    return parsed.withColumns({c: F.when(rejected, F.col(c)) for c in ("raw_date", "raw_amount", "raw_credit")})
+
+
+def store_lines(parsed: DataFrame, path: str) -> DataFrame:
+    """Write parsed lines to ``path`` and read them back, so that text is parsed once.
+
+    Ledger, quarantine, audit and file report all start from these lines.
+    """
+    without_raw_text(parsed).write.parquet(path)
+    return parsed.sparkSession.read.parquet(path)
+
+
+def lines_per_file(parsed: DataFrame) -> DataFrame:
+    """Lines read and lines rejected of every export file, repeated deliveries included."""
+    return parsed.groupBy("account_id", "export_file").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNotNull()).alias("rejected")
+    )
+
+
 def rejected_lines(parsed: DataFrame, accounts: DataFrame) -> DataFrame:
     """The quarantine: one row per rejected ``(export_file, line_no)`` with its reason.
 
-    Repeated deliveries of a line are copies, so they collapse to one row. Lines read
-    from CSV files carry no number; each of them is a row of its own. The ``source`` is the
+    Repeated deliveries of a line are copies, so they collapse to one row. A line without a
+    number is a row of its own. The ``source`` is the
     feed name of the line's account.
     """
     rejected = parsed.where(F.col("reason").isNotNull())

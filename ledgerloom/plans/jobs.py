@@ -1,7 +1,7 @@
 """Entry points over a dataset root: one function per report or job, ``(spark, root)``.
 
 ``root`` holds the statement tables. Like the batch flow itself, the entry points stage
-their intermediate results: the clean card and bank ledgers, the combined ledger and the
+their intermediate results: the parsed lines, the clean card and bank ledgers, the combined ledger and the
 published table are each written once per session and dataset root into a fresh folder
 under the shared checkpoint folder, and every later query reads that Parquet copy - the
 way a team ingests and publishes once and then queries many times. The stage queries
@@ -24,7 +24,7 @@ from ledgerloom.operators import recurring, suggest, transfers
 from ledgerloom.operators.schedules import expand_schedules as expand_schedule_rows
 from ledgerloom.plans import adhoc, exports, maintenance, publish, report, stage_jobs, stages
 from ledgerloom.schema import DEFAULT_WINDOW, INCOME, TRANSFER, UNCATEGORIZED
-from ledgerloom.session import new_work_dir
+from ledgerloom.session import new_work_dir, temporary_work
 from ledgerloom.sources import read_accounts, read_bank_lines, read_card_lines, read_rules, read_standing_orders
 from ledgerloom.sources.tables import source_state
 
@@ -60,14 +60,29 @@ def _staged(spark: SparkSession, root: str, stage: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def staged_card_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every card statement line of ``root``, parsed once per session."""
+    return _staged(spark, root, "card-lines", lambda: ingest.without_raw_text(stages.card_parsed(spark, root)))
+
+
+def staged_bank_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every bank statement line of ``root`` with its printed balance, parsed once per session."""
+    parsed = ingest.parse_debit_credit_lines(read_bank_lines(spark, root), keep=("balance",))
+    return _staged(spark, root, "bank-lines", lambda: ingest.without_raw_text(parsed))
+
+
+def _ledger(spark: SparkSession, root: str, lines: DataFrame, window=DEFAULT_WINDOW) -> DataFrame:
+    return ingest.ledger_from_lines(ingest.clean_lines(lines), read_accounts(spark, root), window)
+
+
 def staged_card_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The clean card ledger of ``root``, written once per session."""
-    return _staged(spark, root, "card-ledger", lambda: stages.card_ledger(spark, root))
+    return _staged(spark, root, "card-ledger", lambda: _ledger(spark, root, staged_card_lines(spark, root)))
 
 
 def staged_bank_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The clean bank ledger of ``root``, written once per session."""
-    return _staged(spark, root, "bank-ledger", lambda: stages.bank_ledger(spark, root))
+    return _staged(spark, root, "bank-ledger", lambda: _ledger(spark, root, staged_bank_lines(spark, root)))
 
 
 def staged_combined_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -100,24 +115,28 @@ def _categorised_from_table(spark: SparkSession, root: str) -> DataFrame:
 # --- ingest, combine, categorise -------------------------------------------------
 
 
+def _ingest(spark: SparkSession, root: str, lines: DataFrame, layout: str, folder: str) -> DataFrame:
+    accounts = read_accounts(spark, root)
+    with temporary_work(spark):
+        return _stored(stage_jobs.ingest_job(lines, accounts, layout, f"{folder}/ledger", f"{folder}/rejected"), folder)
+
+
 def ingest_signed_statements(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean card ledger, its rejected lines, audit and profile; returns the ledger."""
-    folder = new_work_dir(spark, "card-ingest")
-    lines, accounts = read_card_lines(spark, root), read_accounts(spark, root)
-    return _stored(stage_jobs.ingest_job(lines, accounts, "signed", f"{folder}/ledger", f"{folder}/rejected"), folder)
+    return _ingest(spark, root, read_card_lines(spark, root), "signed", new_work_dir(spark, "card-ingest"))
 
 
 def ingest_debit_credit_statements(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean bank ledger, its rejected lines, audit and profile; returns the ledger."""
-    folder = new_work_dir(spark, "bank-ingest")
-    lines, accounts = read_bank_lines(spark, root), read_accounts(spark, root)
-    report = stage_jobs.ingest_job(lines, accounts, "debit_credit", f"{folder}/ledger", f"{folder}/rejected")
-    return _stored(report, folder)
+    return _ingest(spark, root, read_bank_lines(spark, root), "debit_credit", new_work_dir(spark, "bank-ingest"))
 
 
 def rejected_statement_rows(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine of both feeds: every unparseable line once, with its reason."""
-    return stages.rejected_rows(spark, root)
+    accounts = read_accounts(spark, root)
+    return ingest.rejected_lines(staged_card_lines(spark, root), accounts).unionByName(
+        ingest.rejected_lines(staged_bank_lines(spark, root), accounts)
+    )
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -128,8 +147,8 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 def collapsed_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Identical transactions of one day that the ledger keeps once, and the money that hides."""
     columns = ["account_id", "export_file", "line_no", "date", "amount", "description"]
-    lines = stages.card_parsed(spark, root).select(*columns).unionByName(
-        stages.bank_parsed(spark, root).select(*columns)
+    lines = staged_card_lines(spark, root).select(*columns).unionByName(
+        staged_bank_lines(spark, root).select(*columns)
     )
     return ingest.collapsed_transactions(lines, read_accounts(spark, root))
 
@@ -137,8 +156,8 @@ def collapsed_transactions(spark: SparkSession, root: str) -> DataFrame:
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: lines read, rejected, blank-dated, duplicate, outside the window, loaded."""
     accounts = read_accounts(spark, root)
-    return ingest.ingest_audit(stages.card_parsed(spark, root), accounts).unionByName(
-        ingest.ingest_audit(stages.bank_parsed(spark, root), accounts)
+    return ingest.ingest_audit(staged_card_lines(spark, root), accounts).unionByName(
+        ingest.ingest_audit(staged_bank_lines(spark, root), accounts)
     )
 
 
@@ -428,14 +447,16 @@ def approx_spend_quantiles_by_category(spark: SparkSession, root: str) -> DataFr
 # --- accounts ----------------------------------------------------------------------------
 
 
-def _bank_parsed_with_balance(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.parse_debit_credit_lines(read_bank_lines(spark, root), keep=("balance",))
-
-
 def _daily(spark: SparkSession, root: str) -> DataFrame:
-    accounts = read_accounts(spark, root)
-    bank = ingest.ledger_from_lines(ingest.clean_lines(stages.bank_parsed(spark, root)), accounts, None)
-    return balances.daily_movements(bank, accounts)
+    """Sums per bank account and day over all dates, written once per session."""
+    return _staged(
+        spark,
+        root,
+        "bank-days",
+        lambda: balances.daily_movements(
+            _ledger(spark, root, staged_bank_lines(spark, root), None), read_accounts(spark, root)
+        ),
+    )
 
 
 def running_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -446,7 +467,7 @@ def running_balance(spark: SparkSession, root: str) -> DataFrame:
 def balance_check(spark: SparkSession, root: str) -> DataFrame:
     """Computed end-of-day balances against the balance printed on the day's last line."""
     computed = balances.running_balance(_daily(spark, root))
-    reported = balances.last_line_balances(_bank_parsed_with_balance(spark, root))
+    reported = balances.last_line_balances(staged_bank_lines(spark, root))
     return balances.balance_check(computed, reported)
 
 

@@ -27,6 +27,8 @@ from ledgerloom.operators import quality
 from ledgerloom.operators import rules as rule_ops
 from ledgerloom.sources import month_table, read_accounts, read_bank_lines, read_card_lines, read_rules
 from ledgerloom.schema import DEFAULT_WINDOW, LEDGER_SCHEMA, TRANSACTIONS_COLUMNS
+from ledgerloom.session import new_work_dir, temporary_work
+from ledgerloom.sources.statements_csv import scan_debit_credit_csv, scan_signed_csv
 
 log = logging.getLogger(__name__)
 
@@ -136,16 +138,36 @@ def build_ledger_from_frames(
     quarantine_path: str | None = None,
     strict: bool = False,
     window=DEFAULT_WINDOW,
+    files_path: str | None = None,
 ) -> DataFrame:
     """Raw statement lines to the published table at ``table_path``.
 
     Stages run in order and the first failure stops the job with the previous table in
     place: quarantine (or, in strict mode, failure on any rejected line), ingest of both
-    feeds, combine, categorise, publish with validation and reconciliation. The staged
-    ledgers stay lazy; the only writes are the quarantine and the table.
+    feeds, combine, categorise, publish with validation and reconciliation. Each line is
+    parsed once. ``files_path`` takes the number of lines read per export file.
     """
-    card_parsed = ingest_ops.parse_signed_lines(card_lines)
-    bank_parsed = ingest_ops.parse_debit_credit_lines(bank_lines)
+    spark = card_lines.sparkSession
+    with temporary_work(spark):
+        work = new_work_dir(spark, "parsed-lines")
+        card = ingest_ops.store_lines(ingest_ops.parse_signed_lines(card_lines), f"{work}/card")
+        bank = ingest_ops.store_lines(ingest_ops.parse_debit_credit_lines(bank_lines), f"{work}/bank")
+        if files_path:
+            per_file = ingest_ops.lines_per_file(card).unionByName(ingest_ops.lines_per_file(bank))
+            per_file.write.mode("overwrite").parquet(files_path)
+        return _build_from_parsed(card, bank, accounts, rules, table_path, quarantine_path, strict, window)
+
+
+def _build_from_parsed(
+    card_parsed: DataFrame,
+    bank_parsed: DataFrame,
+    accounts: DataFrame,
+    rules: DataFrame,
+    table_path: str,
+    quarantine_path: str | None,
+    strict: bool,
+    window,
+) -> DataFrame:
     if strict:
         rejected = ingest_ops.count_rejections(card_parsed) + ingest_ops.count_rejections(bank_parsed)
         if rejected:
@@ -184,6 +206,37 @@ def build_ledger(
     )
 
 
+def build_ledger_from_files(
+    spark: SparkSession,
+    card_files: str,
+    bank_files: str,
+    accounts: DataFrame,
+    rules: DataFrame,
+    table_path: str,
+    quarantine_path: str | None = None,
+    files_path: str | None = None,
+    strict: bool = False,
+    window=DEFAULT_WINDOW,
+) -> DataFrame:
+    """:func:`build_ledger_from_frames` over the banks' own CSV files.
+
+    Files lie in ``account_id=<id>`` folders under ``card_files`` (headerless) and ``bank_files``
+    (with a header). Their order and names don't matter, nor the column order of a bank file,
+    and a file that was delivered twice changes nothing.
+    """
+    return build_ledger_from_frames(
+        scan_signed_csv(spark, card_files),
+        scan_debit_credit_csv(spark, bank_files),
+        accounts,
+        rules,
+        table_path,
+        quarantine_path,
+        strict,
+        window,
+        files_path,
+    )
+
+
 def reconcile_load(input_ledger: DataFrame, table: DataFrame) -> DataFrame:
     """Row count and amount sum of a load's input against the published table."""
     return quality.reconcile(input_ledger, table)

@@ -18,7 +18,7 @@ from ledgerloom.operators import quality
 from ledgerloom.operators import rules as rule_ops
 from ledgerloom.plans.publish import PublishError
 from ledgerloom.schema import DEFAULT_WINDOW, LEDGER_COLUMNS
-from ledgerloom.session import reliable_checkpoint
+from ledgerloom.session import new_work_dir, reliable_checkpoint
 from ledgerloom.sources.ledger_files import load_optional_ledgers
 
 
@@ -42,11 +42,12 @@ def ingest_job(
     """Parse one feed (``signed`` or ``debit_credit``), write its clean ledger and report.
 
     Rejected lines go to ``quarantine_path``; in strict mode any rejected line fails the
-    job before anything is written. The report holds the ingest audit and the ledger
-    profile of what was written.
+    job before anything is written there. The report holds the ingest audit, the lines read
+    per file and the ledger profile of what was written. The lines are parsed once, into a
+    work folder from which all of these are read.
     """
     parse = ingest_ops.parse_signed_lines if layout == "signed" else ingest_ops.parse_debit_credit_lines
-    parsed = parse(lines)
+    parsed = ingest_ops.store_lines(parse(lines), new_work_dir(lines.sparkSession, "parsed-lines"))
     if strict:
         rejected = ingest_ops.count_rejections(parsed)
         if rejected:
@@ -60,6 +61,7 @@ def ingest_job(
         written,
         {
             "audit": ingest_ops.ingest_audit(parsed, accounts, window),
+            "files": ingest_ops.lines_per_file(parsed),
             "profile": quality.ledger_profile(written),
         },
     )

@@ -222,3 +222,50 @@ def test_unquoted_thousands_comma_is_rejected_not_misread(spark, scratch):
     assert got["QUOTED"] == (Decimal("-1234.50"), None)
     malformed = [v for k, v in got.items() if k not in ("SHOP", "QUOTED")]
     assert malformed == [(None, "bad_amount")]
+
+
+def test_ledger_from_files_ignores_order_and_repeats(spark, scratch):
+    """Made-up statement files: other column orders, a repeated file, bad and quoted fields."""
+    import os
+
+    accounts = spark.createDataFrame(
+        [(1, 7, "CARD", "signed", None, "k1", None, None), (2, 7, "BANK", "debit_credit", "1", "2", None, None)], ACCOUNTS
+    )
+    rules = spark.createDataFrame([(1, "RENT", "Housing")], "rule_no int, pattern string, category string")
+    card = '14/03/2025,"-1,234.50","SAY ""HI"", OK"\n30/02/2025,-1.00,BAD DATE\n15/03/2025,-5.00,\n15/03/2025,-5.00,""\n'
+    header = ["BSB Number", "Account Number", "Transaction Date", "Narration", "Cheque Number", "Debit", "Credit", "Balance", "Transaction Type"]
+    lines = [["1", "2", "14/03/2025", "weekly rent", "", "-400.0", "", "5.00", "DDB"], ["1", "2", "15/03/2025", "wages", "", "", "x", "", "SAL"]]
+
+    def write(root, files):
+        for path, text in files.items():
+            os.makedirs(os.path.dirname(f"{root}/{path}"), exist_ok=True)
+            with open(f"{root}/{path}", "w", encoding="utf-8") as handle:
+                handle.write(text)
+
+    def bank(order):
+        return "".join(",".join(row[i] for i in order) + "\n" for row in [header, *lines])
+
+    usual, other = list(range(9)), [6, 3, 8, 2, 0, 5, 1, 7, 4]
+    write(f"{scratch}/a", {"card/account_id=1/a.csv": card, "bank/account_id=2/a.csv": bank(usual)})
+    write(
+        f"{scratch}/b",
+        {"card/account_id=1/z.csv": card, "card/account_id=1/again.csv": card,
+         "bank/account_id=2/y.csv": bank(other), "bank/account_id=2/x.csv": bank(usual)},
+    )
+    tables = []
+    for root in (f"{scratch}/a", f"{scratch}/b"):
+        paths = [f"{root}/{name}" for name in ("table", "quarantine", "files")]
+        table = publish.build_ledger_from_files(spark, f"{root}/card", f"{root}/bank", accounts, rules, *paths)
+        tables.append(sorted(tuple(r) for r in table.select("id", "date", "amount", F.coalesce("description", F.lit("none")), "category").collect()))
+        rejected = {(r.export_file.rsplit("/", 1)[1], r.line_no, r.reason) for r in spark.read.parquet(paths[1]).collect()}
+        counts = {r.export_file.rsplit("/", 1)[1]: (r.lines, r.rejected) for r in spark.read.parquet(paths[2]).where("account_id = 2").collect()}
+        if root.endswith("b"):
+            assert rejected == {("z.csv", 2, "bad_date"), ("again.csv", 2, "bad_date"), ("x.csv", 2, "bad_amount"), ("y.csv", 2, "bad_amount")}
+            assert counts == {"x.csv": (2, 1), "y.csv": (2, 1)}
+    assert tables[0] == tables[1]
+    assert [row[2:] for row in tables[0]] == [
+        (Decimal("-400.00"), "WEEKLY RENT", "Housing"),
+        (Decimal("-1234.50"), 'SAY "HI", OK', "Uncategorized"),
+        (Decimal("-5.00"), "none", "Uncategorized"),
+        (Decimal("-5.00"), "", "Uncategorized"),
+    ]
