@@ -26,7 +26,6 @@ from ledgerloom.session import new_work_dir
 
 #: ASCII letters and everything beyond ASCII.
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-SCALE = 1_000_000_000
 MANY = -1
 #: Rows of counts that a task merges at a time.
 MERGED_ROWS = 500_000
@@ -118,19 +117,33 @@ def split_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count_terms(documents: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``term`` and ``times`` of the terms that at least three documents hold.
 
-    Terms are runs of letters with only A-Z lower-cased, and each language has its own.
+    Terms are runs of letters with only A-Z lower-cased, and each language has its own. Also
+    returns ``lang_times``, the term's count in its language, and ``leads``, which is true in one
+    row of each term.
     """
     pieces = documents.withColumn("row", F.monotonically_increasing_id()).mapInArrow(count_pieces, _COUNTS.format("piece"))
     terms = pieces.repartition("piece").mapInArrow(split_pieces, _COUNTS.format("term")).repartition("lang", "term")
-    everywhere = Window.partitionBy("lang", "term")
-    first, last, low, high = (F.col(c) for c in ("first", "last", "low", "high"))
-    third = (first != low) & (first != high) | (last != low) & (last != high)
+    low, high = F.col("low"), F.col("high")
+
+    def is_third(witness: Column) -> Column:
+        return (witness != low) & (witness != high)
+
     kept = (
-        terms.withColumns({"low": F.min("first").over(everywhere), "high": F.max("last").over(everywhere)})
-        .withColumn("many", (low == MANY) | F.max(third).over(everywhere))
-        .where("many")
-        .groupBy(*_GROUP, "term")
-        .agg(F.sum("times").alias("times"))
+        terms.groupBy("lang", "term")
+        .agg(
+            F.min("first").alias("low"),
+            F.max("last").alias("high"),
+            F.sum("times").alias("lang_times"),
+            F.collect_list(F.struct("source", "times", "first", "last")).alias("counts"),
+        )
+        .where((low == MANY) | F.exists("counts", lambda c: is_third(c["first"]) | is_third(c["last"])))
+        .select("lang", "term", "lang_times", F.posexplode("counts").alias("place", "count"))
+        .groupBy("lang", "term", "count.source")
+        .agg(
+            F.sum("count.times").alias("times"),
+            F.first("lang_times").alias("lang_times"),
+            (F.min("place") == 0).alias("leads"),
+        )
     )
     work = new_work_dir(documents.sparkSession, "terms")
     kept.write.parquet(work)
@@ -138,9 +151,13 @@ def count_terms(documents: DataFrame) -> DataFrame:
 
 
 def _share(times: Column, total: Column, terms: Column) -> Column:
-    """One plus the smoothed share of a term in billionths, rounded down."""
-    wide = (times + 1).cast("decimal(28,0)") * F.lit(SCALE).cast("decimal(10,0)")
-    return F.call_function("div", wide, (total + terms).cast("decimal(28,0)")) + 1
+    """One plus the smoothed share of a term in billionths, rounded down.
+
+    The division is done in two steps, so that no number in between outgrows 64 bits.
+    """
+    first, second = F.lit(31_250).cast("long"), F.lit(32_000).cast("long")  # a billion is their product
+    whole, part = total + terms, (times + 1) * first
+    return F.call_function("div", part, whole) * second + F.call_function("div", part % whole * second, whole) + 1
 
 
 def _distance(p: Column, q: Column) -> Column:
@@ -159,7 +176,7 @@ def source_divergence(documents: DataFrame, top_terms: int = 200) -> DataFrame:
     """
     documents = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", *_GROUP)])
     groups, counts = documents.select(*_GROUP).distinct(), count_terms(documents)
-    sizes = counts.groupBy("lang").agg(F.countDistinct("term").alias("terms"), F.sum("times").alias("lang_total"))
+    sizes = counts.groupBy("lang").agg(F.count_if("leads").alias("terms"), F.sum("times").alias("lang_total"))
     totals = counts.groupBy(*_GROUP).agg(F.sum("times").alias("total"), F.count("*").alias("used"))
     groups = (
         groups.join(totals, _GROUP, "left")
@@ -177,9 +194,8 @@ def _ranked(rows: DataFrame, part: str) -> DataFrame:
 
 
 def _overused(shares: DataFrame, top_terms: int) -> DataFrame:
-    in_lang = shares.groupBy("lang", "term").agg(F.sum("times").alias("lang_times"))
     q = _share(F.col("lang_times"), F.col("lang_total"), F.col("terms"))
-    found = shares.join(in_lang, ["lang", "term"]).withColumn("q", q).where("p > q")
+    found = shares.withColumn("q", q).where("p > q")
     found = found.select(*_GROUP, F.col("term").alias("item"), _distance(F.col("p"), F.col("q")).alias("value"))
     return _ranked(found, "term").where(F.col("rank") <= top_terms)
 
