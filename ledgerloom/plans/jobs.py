@@ -14,6 +14,7 @@ is replaced, new copies are built.
 
 from __future__ import annotations
 
+import logging
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,14 @@ from ledgerloom.operators import analytics, approx, balances, combine, ingest, q
 from ledgerloom.operators import rules as rule_ops
 from ledgerloom.operators import recurring, suggest, transfers
 from ledgerloom.operators.schedules import expand_schedules as expand_schedule_rows
-from ledgerloom.plans import adhoc, exports, maintenance, publish, report, stage_jobs, stages
+from ledgerloom.plans import adhoc, exports, publish, report, stage_jobs, stages
 from ledgerloom.schema import DEFAULT_WINDOW, INCOME, TRANSFER, UNCATEGORIZED
 from ledgerloom.session import new_work_dir, temporary_work
 from ledgerloom.sources import read_accounts, read_bank_lines, read_card_lines, read_rules, read_standing_orders
 from ledgerloom.sources.tables import source_state
 
+log = logging.getLogger(__name__)
+
 _lock = threading.RLock()
 _written: dict[tuple, str] = {}
 
@@ -50,6 +53,10 @@ def _stored(report: stage_jobs.StageReport, folder: str) -> DataFrame:
 
 def _staged(spark: SparkSession, root: str, stage: str, build) -> DataFrame:
     """A stage of ``root`` written once per session as Parquet and read back after."""
+    return spark.read.parquet(_staged_path(spark, root, stage, build))
+
+
+def _staged_path(spark: SparkSession, root: str, stage: str, build) -> str:
     key = _session_key(spark, root, stage)
     with _lock:
         path = _written.get(key)
@@ -57,7 +64,14 @@ def _staged(spark: SparkSession, root: str, stage: str, build) -> DataFrame:
             path = new_work_dir(spark, stage)
             build().write.mode("overwrite").parquet(path)
             _written[key] = path
-    return spark.read.parquet(path)
+    return path
+
+
+def _table_path(spark: SparkSession, root: str) -> str:
+    """Where this session publishes the table of ``root``; each new load replaces the one before."""
+    with _lock:
+        key = (spark.sparkContext.applicationId, root.rstrip("/"), "table")
+        return _written.setdefault(key, new_work_dir(spark, "transactions"))
 
 
 def staged_card_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -75,14 +89,22 @@ def _ledger(spark: SparkSession, root: str, lines: DataFrame, window=DEFAULT_WIN
     return ingest.ledger_from_lines(ingest.clean_lines(lines), read_accounts(spark, root), window)
 
 
+def _card_ledger_path(spark: SparkSession, root: str) -> str:
+    return _staged_path(spark, root, "card-ledger", lambda: _ledger(spark, root, staged_card_lines(spark, root)))
+
+
+def _bank_ledger_path(spark: SparkSession, root: str) -> str:
+    return _staged_path(spark, root, "bank-ledger", lambda: _ledger(spark, root, staged_bank_lines(spark, root)))
+
+
 def staged_card_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The clean card ledger of ``root``, written once per session."""
-    return _staged(spark, root, "card-ledger", lambda: _ledger(spark, root, staged_card_lines(spark, root)))
+    return spark.read.parquet(_card_ledger_path(spark, root))
 
 
 def staged_bank_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The clean bank ledger of ``root``, written once per session."""
-    return _staged(spark, root, "bank-ledger", lambda: _ledger(spark, root, staged_bank_lines(spark, root)))
+    return spark.read.parquet(_bank_ledger_path(spark, root))
 
 
 def staged_combined_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -167,10 +189,8 @@ def combine_ledgers(spark: SparkSession, root: str) -> DataFrame:
     A transaction that both feeds report is kept once.
     """
     folder = new_work_dir(spark, "combine")
-    feeds = {"card": staged_card_ledger(spark, root), "bank": staged_bank_ledger(spark, root)}
-    for name, ledger in feeds.items():
-        ledger.write.parquet(f"{folder}/{name}")
-    return _stored(stage_jobs.combine_job(spark, [f"{folder}/{name}" for name in feeds], f"{folder}/ledger"), folder)
+    feeds = [_card_ledger_path(spark, root), _bank_ledger_path(spark, root)]
+    return _stored(stage_jobs.combine_job(spark, feeds, f"{folder}/ledger"), folder)
 
 
 def cross_source_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -199,16 +219,18 @@ def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the categorised ledger with dense ids into a new table folder."""
-    path = new_work_dir(spark, "transactions")
-    return publish.publish_transactions(stages.combined_ledger(spark, root), path, stages.rule_list(spark, root))
+    """Publish the categorised ledger with dense ids, and log what was loaded per category."""
+    path = _table_path(spark, root)
+    table = publish.publish_transactions(staged_combined_ledger(spark, root), path, stages.rule_list(spark, root))
+    for row in publish.load_report(spark, path).orderBy("total_amount").collect():
+        log.info("%s: %s transactions, %s", row.category, row.transactions, row.total_amount)
+    return table
 
 
 def build_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The whole batch flow, raw lines to published table, with its quarantine."""
-    table_path = new_work_dir(spark, "transactions")
     quarantine_path = new_work_dir(spark, "quarantine")
-    return publish.build_ledger(spark, root, table_path, quarantine_path=quarantine_path)
+    return publish.build_ledger(spark, root, _table_path(spark, root), quarantine_path=quarantine_path)
 
 
 def reconcile_load(spark: SparkSession, root: str) -> DataFrame:
@@ -524,13 +546,6 @@ def report_lines(spark: SparkSession, root: str) -> DataFrame:
     return report.report_lines(report.report_sections(published_table(spark, root)))
 
 
-def recategorize_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the ledger, then re-apply the current rule list to it in place."""
-    path = new_work_dir(spark, "transactions")
-    publish.build_ledger(spark, root, path)
-    return maintenance.recategorize_transactions(spark, path, read_rules(spark, root))
-
-
 def _suggestions(spark: SparkSession, root: str):
     return suggest.suggest_categories(_categorised_from_table(spark, root), stages.rule_list(spark, root))
 

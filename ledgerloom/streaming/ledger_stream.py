@@ -11,7 +11,11 @@ Why the stream can be stopped anywhere:
   line exported months late is just one more row;
 * a batch's folder appears in one step when it is complete. Spark runs an unfinished batch
   again with the same lines, and a finished folder is left as it is;
-* a line repeated in a later batch merges away when the ledger is read.
+* a line repeated in a later batch merges away when the ledger or the quarantine is read.
+
+With ``cash_flow_path`` each batch also writes the new income and expenses of the household months
+it touched, and of no others. Transactions are only ever added, so of several figures for one
+household month those over most transactions are the latest.
 
 :func:`compact_ledger_sink` merges a sink with many batches into a new one.
 """
@@ -50,17 +54,29 @@ SINK_SCHEMA = StructType(
 )
 
 
+CASH_FLOW_SCHEMA = "household_id long, month string, transactions long, income decimal(38,2), expenses decimal(38,2)"
+
+
 class LedgerAppend:
-    """The per-batch work of the stream: store the rejected lines, then the clean rows."""
+    """The per-batch work of the stream: store the rejected lines, the clean rows, then the cash flow."""
 
     def __init__(
-        self, accounts: DataFrame, sink_path: str, quarantine_path: str, checkpoint_path: str, window=DEFAULT_WINDOW
+        self,
+        accounts: DataFrame,
+        sink_path: str,
+        quarantine_path: str,
+        checkpoint_path: str,
+        window=DEFAULT_WINDOW,
+        cash_flow_path: str | None = None,
+        rules: DataFrame | None = None,
     ):
         self.accounts = accounts
         self.sink_path = sink_path
         self.quarantine_path = quarantine_path
         self.checkpoint_path = checkpoint_path
         self.window = window
+        self.cash_flow_path = cash_flow_path
+        self.rules = rules
 
     def _folder(self, spark: SparkSession, batch_id: int) -> str:
         """Batch numbers start again with a new checkpoint, whose id tells them apart."""
@@ -78,10 +94,26 @@ class LedgerAppend:
             )
             rows = rows.join(positions, "account_id", "left").withColumn("month", month_key("date"))
             write_once(rows, f"{self.sink_path}/{folder}", "month")
+            if self.cash_flow_path:
+                added = parsed.sparkSession.read.schema(SINK_SCHEMA).parquet(f"{self.sink_path}/{folder}")
+                write_once(self._changed_months(added), f"{self.cash_flow_path}/{folder}")
         finally:
             parsed.unpersist()
 
 
+    def _changed_months(self, added: DataFrame) -> DataFrame:
+        """Income, expenses and transactions of every household month that got rows in this batch."""
+        spark = added.sparkSession
+        touched = added.select("household_id", "month").distinct()
+        months = [row.month for row in touched.select("month").distinct().collect()]
+        ledger = _merged(spark, self.sink_path).where(F.col("month").isin(months))
+        ledger = ledger.join(touched, ["household_id", "month"], "left_semi")
+        labelled = rule_ops.categorize(ledger, rule_ops.valid_rule_list(rule_ops.validated_rules(self.rules)))
+        counts = labelled.groupBy("household_id", "month").agg(F.count("*").alias("transactions"))
+        flow = analytics.monthly_cash_flow(labelled, ["household_id"]).select("household_id", "month", "income", "expenses")
+        return counts.join(flow, ["household_id", "month"], "left")
+
+
 def start_ledger_stream(
     spark: SparkSession,
     card_source: str,
@@ -93,9 +125,14 @@ def start_ledger_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     window=DEFAULT_WINDOW,
+    cash_flow_path: str | None = None,
+    rules: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start the stream over two landing folders of statement-line Parquet files.
 
+    ``cash_flow_path`` takes the changed household months of every batch, with categories by
+    ``rules``. Use a new folder when the rules change.
+
     ``available_now`` processes everything present and stops (a scheduled run);
     otherwise the query keeps running and picks up new files as they land.
     """
@@ -107,7 +144,7 @@ def start_ledger_stream(
     parsed = ingest_ops.parse_signed_lines(card.parquet(card_source)).unionByName(
         ingest_ops.parse_debit_credit_lines(bank.parquet(bank_source))
     )
-    append = LedgerAppend(accounts, sink_path, quarantine_path, checkpoint_path, window)
+    append = LedgerAppend(accounts, sink_path, quarantine_path, checkpoint_path, window, cash_flow_path, rules)
     writer = parsed.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -126,10 +163,17 @@ def read_ledger_sink(spark: SparkSession, sink_path: str, rules: DataFrame) -> D
     return rule_ops.categorize(_merged(spark, sink_path), rule_list).select(*CATEGORISED_COLUMNS)
 
 
-def read_cash_flow(spark: SparkSession, sink_path: str, rules: DataFrame) -> DataFrame:
-    """Each household's income and expenses per month in the streamed ledger."""
-    ledger = read_ledger_sink(spark, sink_path, rules).withColumn("month", month_key("date"))
-    return analytics.monthly_cash_flow(ledger, ["household_id"]).select("household_id", "month", "income", "expenses")
+def read_cash_flow(spark: SparkSession, cash_flow_path: str) -> DataFrame:
+    """Each household's latest income and expenses per month, from the months that batches changed."""
+    latest = F.max_by(F.struct("income", "expenses"), "transactions").alias("latest")
+    updates = spark.read.schema(CASH_FLOW_SCHEMA).parquet(cash_flow_path)
+    found = updates.groupBy("household_id", "month").agg(latest).select("household_id", "month", "latest.*")
+    return found.where("income is not null")  # a month with nothing but transfers has no cash flow
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Every rejected line once, however many batches delivered it."""
+    return spark.read.parquet(quarantine_path).drop("stream", "batch_id").dropDuplicates(["export_file", "line_no"])
 
 
 def compact_ledger_sink(spark: SparkSession, sink_path: str, new_sink_path: str) -> None:

@@ -63,7 +63,6 @@ BATCH_QUERIES = [
     "expand_schedules",
     "export_signed_statement",
     "export_debit_credit_statement",
-    "recategorize_transactions",
     "quarantine_summary",
     "collapsed_transactions",
     "uncategorized_by_source",

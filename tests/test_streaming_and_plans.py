@@ -13,7 +13,13 @@ from ledgerloom.plans import jobs, stages
 from ledgerloom.schema import DEBIT_CREDIT_LINE_SCHEMA, SIGNED_LINE_SCHEMA
 from ledgerloom.session import write_once
 from ledgerloom.streaming import ledger_stream
-from ledgerloom.streaming.ledger_stream import compact_ledger_sink, read_cash_flow, read_ledger_sink, start_ledger_stream
+from ledgerloom.streaming.ledger_stream import (
+    compact_ledger_sink,
+    read_cash_flow,
+    read_ledger_sink,
+    read_quarantine,
+    start_ledger_stream,
+)
 
 ACCOUNTS = "account_id long, household_id long, source string, layout string"
 RULES = "rule_no int, pattern string, category string"
@@ -40,16 +46,18 @@ def test_stream_restarts_and_merges_late_lines(spark, scratch):
     first_card = _card(spark, [("c1", 1, T1, "2/2/2025", "-10.00", "grocer"), ("c1", 2, T1, "bad", "-1.00", "x")])
     first_bank = _bank(spark, [("b1", 1, T1, "2/2/2025", "GROCER", "-10.0", None), ("b1", 2, T1, "3/2/2025", "PAY", None, "100")])
     # The second delivery repeats a line, echoes a card purchase late and adds an old month.
-    second_card = _card(spark, [("c2", 1, T2, "2/2/2025", "-10.00", "GROCER"), ("c2", 2, T2, "5/1/2025", "-3.00", "GROCER")])
+    # A bad line comes again as well.
+    second_card = _card(spark, [("c1", 2, T1, "bad", "-1.00", "x"), ("c2", 1, T2, "2/2/2025", "-10.00", "GROCER"), ("c2", 2, T2, "5/1/2025", "-3.00", "GROCER")])
     second_bank = _bank(spark, [("b2", 1, T2, "5/1/2025", "GROCER", "-3", None)])
     landing = {"card": f"{scratch}/card", "bank": f"{scratch}/bank"}
-    out = {k: f"{scratch}/{k}" for k in ("sink", "checkpoint", "quarantine", "compacted")}
+    out = {k: f"{scratch}/{k}" for k in ("sink", "checkpoint", "quarantine", "compacted", "flow")}
     for card, bank in ((first_card, first_bank), (second_card, second_bank)):
         card.write.mode("append").parquet(landing["card"])
         bank.write.mode("append").parquet(landing["bank"])
         start_ledger_stream(
             spark, landing["card"], landing["bank"], accounts,
             out["sink"], out["checkpoint"], out["quarantine"], max_files_per_trigger=1,
+            cash_flow_path=out["flow"], rules=rules,
         ).awaitTermination()
 
     all_card = first_card.unionByName(second_card)
@@ -61,10 +69,26 @@ def test_stream_restarts_and_merges_late_lines(spark, scratch):
     assert sorted(read_ledger_sink(spark, out["sink"], rules).collect()) == sorted(batch.collect())
     compact_ledger_sink(spark, out["sink"], out["compacted"])
     assert sorted(read_ledger_sink(spark, out["compacted"], rules).collect()) == sorted(batch.collect())
-    flow = {(r["month"]): (r["income"], r["expenses"]) for r in read_cash_flow(spark, out["sink"], rules).collect()}
+    flow = {(r["month"]): (r["income"], r["expenses"]) for r in read_cash_flow(spark, out["flow"]).collect()}
     assert {m: (float(i), float(e)) for m, (i, e) in flow.items()} == {"2025-01": (0.0, 3.0), "2025-02": (100.0, 10.0)}
-    quarantined = spark.read.parquet(out["quarantine"]).select("export_file", "line_no").distinct().collect()
-    assert [(r["export_file"], r["line_no"]) for r in quarantined] == [("c1", 2)]
+    assert [(r["export_file"], r["line_no"]) for r in read_quarantine(spark, out["quarantine"]).collect()] == [("c1", 2)]
+
+
+def test_a_late_line_updates_its_own_month_only(spark, scratch):
+    accounts = spark.createDataFrame([(1, 7, "CARD", "signed")], ACCOUNTS)
+    rules = spark.createDataFrame([(1, "GROCER", "Groceries")], RULES)
+    _bank(spark, []).write.parquet(f"{scratch}/bank")
+    updates = []
+    for lines in ([("c1", 1, T1, "2/1/2025", "-10.00", "A"), ("c1", 2, T1, "2/2/2025", "-20.00", "A")], [("c2", 1, T2, "9/1/2025", "-5.00", "B")]):
+        _card(spark, lines).write.mode("append").parquet(f"{scratch}/card")
+        start_ledger_stream(
+            spark, f"{scratch}/card", f"{scratch}/bank", accounts, f"{scratch}/sink", f"{scratch}/checkpoint",
+            f"{scratch}/quarantine", cash_flow_path=f"{scratch}/flow", rules=rules,
+        ).awaitTermination()
+        rows = spark.read.parquet(f"{scratch}/flow").collect()
+        updates.append(sorted((r.month, float(r.expenses)) for r in rows))
+    assert updates == [[("2025-01", 10.0), ("2025-02", 20.0)], [("2025-01", 10.0), ("2025-01", 15.0), ("2025-02", 20.0)]]
+    assert {(r.month, float(r.expenses)) for r in read_cash_flow(spark, f"{scratch}/flow").collect()} == {("2025-01", 15.0), ("2025-02", 20.0)}
 
 
 def test_a_batch_stopped_between_its_writes_runs_again(spark, scratch, monkeypatch):
