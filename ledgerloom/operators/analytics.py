@@ -151,10 +151,14 @@ def savings_rate(cash_flow: DataFrame, by=None) -> DataFrame:
     return rates if by else rates.orderBy(F.desc("month"))
 
 
-def top_merchants_by_category(transactions: DataFrame, n: int = 5, by=None) -> DataFrame:
+def _transaction_count(summed: bool) -> Column:
+    return (F.sum("rows") if summed else F.count(F.lit(1))).cast("bigint").alias("transaction_count")
+
+
+def top_merchants_by_category(transactions: DataFrame, n: int = 5, by=None, summed: bool = False) -> DataFrame:
     """The ``n`` biggest-spend merchants per category, never more even on ties.
 
-    The merchant is the whole description. Spark plans the ``rank <= n`` filter as a
+    ``summed`` rows stand for several transactions each, as many as their ``rows`` says. The merchant is the whole description. Spark plans the ``rank <= n`` filter as a
     group limit before the shuffle, so a category with millions of merchants sends only
     ``n`` rows per task to the final ranking.
     """
@@ -164,7 +168,7 @@ def top_merchants_by_category(transactions: DataFrame, n: int = 5, by=None) -> D
         & _not_in("category", [TRANSFER, INCOME, UNCATEGORIZED])
     )
     per_merchant = scope.groupBy(*by, "category", F.col("description").alias("merchant")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("transaction_count"),
+        _transaction_count(summed),
         to_money_sum(F.sum("amount")).alias("total_amount"),
     )
     rank = F.row_number().over(
@@ -186,20 +190,28 @@ def _magnitude_key(amount: Column, prefer_negative_when_larger: bool) -> Column:
     return cents * 2 + F.when(amount > 0, 1).otherwise(0)
 
 
-def category_summary(transactions: DataFrame, by=None, numbered: bool = True) -> DataFrame:
+def smallest_and_largest(smallest: Column, largest: Column) -> list[Column]:
+    """``min_amount`` and ``max_amount`` by magnitude, from the candidates in two columns."""
+    return [
+        F.min_by(smallest, _magnitude_key(smallest, False)).alias("min_amount"),
+        F.max_by(largest, _magnitude_key(largest, True)).alias("max_amount"),
+    ]
+
+
+def category_summary(transactions: DataFrame, by=None, numbered: bool = True, summed: bool = False) -> DataFrame:
     """All-time count, total, mean and magnitude extremes per category, transfers left out.
 
     ``min_amount`` has the smallest absolute value and ``max_amount`` the largest, both
-    keeping their sign; the negative amount wins a tie between ``+x`` and ``-x``.
+    keeping their sign; the negative amount wins a tie between ``+x`` and ``-x``. ``summed`` rows
+    stand for several transactions each and carry ``rows``, ``min_amount`` and ``max_amount``.
     """
     by = _by(by)
     kept = transactions.where(F.col("category") != TRANSFER)
-    amount = F.col("amount")
+    candidates = ("min_amount", "max_amount") if summed else ("amount", "amount")
     summary = kept.groupBy(*by, "category").agg(
-        F.count(F.lit(1)).cast("bigint").alias("transaction_count"),
-        to_money_sum(F.sum(amount)).alias("total_amount"),
-        F.min_by(amount, _magnitude_key(amount, False)).alias("min_amount"),
-        F.max_by(amount, _magnitude_key(amount, True)).alias("max_amount"),
+        _transaction_count(summed),
+        to_money_sum(F.sum("amount")).alias("total_amount"),
+        *smallest_and_largest(*map(F.col, candidates)),
     )
     summary = summary.withColumn(
         "avg_amount", F.col("total_amount").cast("double") / F.col("transaction_count")

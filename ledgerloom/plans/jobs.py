@@ -536,14 +536,19 @@ def adhoc_sql(spark: SparkSession, root: str, sql: str = DEFAULT_ADHOC_SQL) -> D
     return adhoc.run_sql(published_table(spark, root), sql)
 
 
+def _report_sections(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    facts = _staged(spark, root, "report-facts", lambda: report.report_facts(published_table(spark, root)))
+    return report.report_sections(facts)
+
+
 def analysis_report(spark: SparkSession, root: str) -> DataFrame:
     """The fixed report, one row per report line: section, row number, row as JSON."""
-    return report.report_as_rows(report.report_sections(published_table(spark, root)))
+    return report.report_as_rows(_report_sections(spark, root))
 
 
 def report_lines(spark: SparkSession, root: str) -> DataFrame:
     """The fixed analysis report as readable text."""
-    return report.report_lines(report.report_sections(published_table(spark, root)))
+    return report.report_lines(_report_sections(spark, root))
 
 
 def _suggestions(spark: SparkSession, root: str):

@@ -1,6 +1,7 @@
 """The fixed analysis report over the published table.
 
-The report is a set of small DataFrames, one per section, all built on one table:
+:func:`report_facts` reads the table once and adds it up at three levels. The report is a set
+of small DataFrames, one per section, all built on these sums:
 
 * ``recent_category_shares`` - category shares of the three latest months with spend;
 * ``recent_trends`` - the six latest months of the month-over-month series;
@@ -17,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import money_text, percent_text
+from ledgerloom.functions import money_text, percent_text, to_money_sum
 from ledgerloom.operators import analytics
 
 
@@ -42,19 +43,39 @@ def _line_number(section: str, rows: DataFrame) -> Column:
     return F.row_number().over(Window.orderBy(*order)).cast("bigint")
 
 
-def report_sections(transactions: DataFrame, top_merchants: int = 3) -> dict[str, DataFrame]:
-    """Each report section as its own DataFrame."""
-    spend = analytics.monthly_spend_by_category(transactions)
-    cash_flow = analytics.monthly_cash_flow(transactions)
+_MONTHS, _MERCHANTS, _CATEGORIES = 0b0001, 0b1000, 0b1011
+
+
+def report_facts(transactions: DataFrame) -> DataFrame:
+    """Sums of the table by month, by merchant and by category, from one pass over it.
+
+    ``level`` tells them apart. Store the result before building the sections from it.
+    """
+    month, merchant = ["month", "category", "transaction_type"], ["category", "transaction_type", "description"]
+    amount = F.col("amount")
+    return transactions.groupingSets(
+        [month, merchant, ["category"]], "month", "category", "transaction_type", "description"
+    ).agg(
+        F.grouping_id().alias("level"),
+        F.count(F.lit(1)).alias("rows"),
+        to_money_sum(F.sum(amount)).alias("amount"),
+        *analytics.smallest_and_largest(amount, amount),
+    )
+
+
+def report_sections(facts: DataFrame, top_merchants: int = 3) -> dict[str, DataFrame]:
+    """Each report section as its own DataFrame, from :func:`report_facts`."""
+    months, merchants, categories = (facts.where(F.col("level") == n) for n in (_MONTHS, _MERCHANTS, _CATEGORIES))
+    cash_flow = analytics.monthly_cash_flow(months)
     trends = analytics.month_over_month(cash_flow)
     rates = analytics.savings_rate(cash_flow)
     return {
-        "recent_category_shares": analytics.latest_months_breakdown(spend, 3),
+        "recent_category_shares": analytics.latest_months_breakdown(analytics.monthly_spend_by_category(months), 3),
         "recent_trends": analytics.latest_months(trends, 6),
         "recent_savings": analytics.latest_months(rates, 6),
         "average_savings_rate": analytics.average_savings_rate(rates),
-        "top_merchants": analytics.top_merchants_by_category(transactions, top_merchants),
-        "category_summary": analytics.category_summary(transactions),
+        "top_merchants": analytics.top_merchants_by_category(merchants, top_merchants, summed=True),
+        "category_summary": analytics.category_summary(categories, summed=True),
     }
 
 

@@ -74,7 +74,8 @@ def test_report_reads_as_text(spark):
         (2, 1, 1, datetime.date(2025, 2, 2), Decimal("-600.00"), None, "expense", "bank", "Groceries", "2025-02"),
         (3, 1, 1, datetime.date(2025, 2, 3), Decimal("2400.00"), "PAY", "income", "bank", "Income", "2025-02"),
     ]
-    lines = report.report_lines(report.report_sections(spark.createDataFrame(rows, publish.TRANSACTIONS_SCHEMA))).collect()
+    table = spark.createDataFrame(rows, publish.TRANSACTIONS_SCHEMA)
+    lines = report.report_lines(report.report_sections(report.report_facts(table))).collect()
     assert {(r["section"], r["position"]): r["cells"] for r in lines} == {
         ("spend", 1): ["2025-02", "Groceries", "$-600.00", "100.0%"],
         ("spend", 2): ["2025-01", "Groceries", "$-1,200.00", "100.0%"],
