@@ -32,7 +32,8 @@ MERGED_ROWS = 500_000
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _GROUP = ["lang", "source"]
-_COUNTS = "lang string, source string, {} string, times long, first long, last long"
+#: ``span`` is the distance from the first witness to the last. It is 0 for most rows, so they pack well.
+_COUNTS = "lang string, source string, {} string, first long, span long, times long"
 
 
 def _merge(keys: np.ndarray, times: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -65,8 +66,8 @@ def _counted(kinds: list[pa.Array], words: pa.Array, name: str, merged: tuple[np
     group, word = np.divmod(keys, max(1, len(words)))
     lang, source = np.divmod(group, max(1, len(kinds[1])))
     columns = [kinds[0].take(pa.array(lang)), kinds[1].take(pa.array(source)), words.take(pa.array(word)).cast(pa.string())]
-    names = [*_GROUP, name, "times", "first", "last"]
-    return pa.RecordBatch.from_arrays([*columns, *map(pa.array, (times, first, last))], names=names)
+    names = [*_GROUP, name, "first", "span", "times"]
+    return pa.RecordBatch.from_arrays([*columns, *map(pa.array, (first, last - first, times))], names=names)
 
 
 def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,8 +98,9 @@ def _split_pieces(counts: pa.Table) -> pa.RecordBatch:
     piece = pieces.indices.to_numpy()
     of = np.repeat(np.arange(len(piece)), lengths[piece])
     term = terms.indices.to_numpy()[ranges(begins[piece], lengths[piece])]
-    numbers = [counts[c].to_numpy()[of] for c in ("times", "first", "last")]
-    return _counted(kinds, terms.dictionary, "term", _merge(groups[of] * len(terms.dictionary) + term, *numbers))
+    times, first, span = (counts[c].to_numpy()[of] for c in ("times", "first", "span"))
+    merged = _merge(groups[of] * len(terms.dictionary) + term, times, first, first + span)
+    return _counted(kinds, terms.dictionary, "term", merged)
 
 
 def split_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +125,7 @@ def count_terms(documents: DataFrame) -> DataFrame:
     """
     pieces = documents.withColumn("row", F.monotonically_increasing_id()).mapInArrow(count_pieces, _COUNTS.format("piece"))
     terms = pieces.repartition("piece").mapInArrow(split_pieces, _COUNTS.format("term")).repartition("lang", "term")
-    low, high = F.col("low"), F.col("high")
+    low, high, last = F.col("low"), F.col("high"), F.col("first") + F.col("span")
 
     def is_third(witness: Column) -> Column:
         return (witness != low) & (witness != high)
@@ -132,9 +134,9 @@ def count_terms(documents: DataFrame) -> DataFrame:
         terms.groupBy("lang", "term")
         .agg(
             F.min("first").alias("low"),
-            F.max("last").alias("high"),
+            F.max(last).alias("high"),
             F.sum("times").alias("lang_times"),
-            F.collect_list(F.struct("source", "times", "first", "last")).alias("counts"),
+            F.collect_list(F.struct("source", "times", "first", last.alias("last"))).alias("counts"),
         )
         .where((low == MANY) | F.exists("counts", lambda c: is_third(c["first"]) | is_third(c["last"])))
         .select("lang", "term", "lang_times", F.posexplode("counts").alias("place", "count"))
