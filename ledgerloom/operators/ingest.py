@@ -309,6 +309,45 @@ def collapsed_transactions(
     )
 
 
+def export_file_report(parsed: DataFrame, source: str) -> DataFrame:
+    """What each export file of one feed delivered, to spot empty, damaged or superfluous files.
+
+    A transaction is new in the file that was exported first (ties: by name) of those that
+    hold it, so a file without new transactions only repeats others.
+    """
+    good = F.col("date").isNotNull() & F.col("amount").isNotNull()
+    files = parsed.groupBy("export_file").agg(
+        F.min("exported_at").alias("exported"),
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_distinct("line_no").alias("numbers"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        F.count_if(F.col("reason").isNull() & F.col("blank_date")).alias("blank_date"),
+        F.min(F.when(good, F.col("date"))).alias("first_date"),
+        F.max(F.when(good, F.col("date"))).alias("last_date"),
+    )
+    new = (
+        clean_lines(parsed)
+        .select(*ACCOUNT_KEY, "export_file")
+        .join(files.select("export_file", "exported"), "export_file")
+        .groupBy(*ACCOUNT_KEY)
+        .agg(F.min(F.struct("exported", "export_file")).alias("first"))
+        .groupBy(F.col("first.export_file").alias("export_file"))
+        .agg(F.count(F.lit(1)).alias("new_transactions"))
+    )
+    return files.join(new, "export_file", "left").select(
+        F.lit(source).alias("source"),
+        "export_file",
+        F.to_date("exported").alias("exported_on"),
+        "lines_read",
+        (F.col("lines_read") - F.col("numbers")).alias("repeated_lines"),
+        "rejected",
+        "blank_date",
+        "first_date",
+        "last_date",
+        F.coalesce("new_transactions", F.lit(0)).cast("bigint").alias("new_transactions"),
+    )
+
+
 def count_rejections(parsed: DataFrame) -> int:
     """Number of rejected lines; an action, used by strict mode before anything is written."""
     return parsed.where(F.col("reason").isNotNull()).count()

@@ -2,7 +2,9 @@
 
 The rule list is configuration, not data: it does not grow with the ledger. Its valid
 rules are read once on the driver and become constant arrays of one column expression, the
-same for a list of any length. It runs in the JVM and never shuffles the ledger.
+same for a list of any length. It runs in the JVM and never shuffles the ledger. Each rule is
+listed under a short sequence of its characters, and a description is compared only with the
+rules listed under its own sequences, so the work per row does not grow with the list.
 
 Patterns are literal and upper-cased but not trimmed; there are no wildcards and no word
 boundaries. A null description matches nothing.
@@ -10,7 +12,10 @@ boundaries. A null description matches nothing.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +23,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import is_blank
 from ledgerloom.schema import INCOME, UNCATEGORIZED
 
+#: Length of the character sequences that lead from a description to its rules.
+SEQUENCE = 3
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -55,20 +63,57 @@ def valid_rule_list(validated: DataFrame) -> list[Rule]:
     return sorted(rules, key=lambda r: r.priority)
 
 
+def _constant(values: list, kind: str) -> Column:
+    """A constant of many elements, read once from one text when the query is planned."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
+def _index(texts: list[str], slots: int) -> list[list[int]]:
+    """The places of ``texts`` by the hash slot of one sequence of characters in each.
+
+    Of its sequences, a text is listed under the one that the fewest texts share, so that
+    texts with a common beginning do not crowd one slot.
+    """
+    sequences = [{t[i : i + SEQUENCE] for i in range(max(1, len(t) - SEQUENCE + 1))} for t in texts]
+    shared = Counter(s for found in sequences for s in found)
+    listed: list[list[int]] = [[] for _ in range(slots)]
+    for place, found in enumerate(sequences):
+        rarest = min(found, key=lambda s: (shared[s], s))
+        listed[crc32(rarest.encode()) % slots].append(place)
+    return listed
+
+
+def _candidates(description: Column, texts: list[str]) -> Column:
+    """Places of the rules that share their listed sequence with ``description``; some repeat."""
+    slots = 4 * len(texts)
+    index = _constant(_index(texts, slots), "array<array<int>>")
+
+    def met(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length(description) - size + 1)
+        found = F.transform(starts, lambda i: F.get(index, (F.crc32(F.substring(description, i, size)) % slots).cast("int")))
+        return F.when(F.length(description) >= size, F.flatten(found)).otherwise(F.array().cast("array<int>"))
+
+    return F.concat(*[met(size) for size in sorted({min(len(t), SEQUENCE) for t in texts})])
+
+
+def _matches(description: Column, rules: list[Rule]) -> Column:
+    texts = [r.match_text for r in rules]
+    known = _constant(texts, "array<string>")
+    return F.filter(_candidates(description, texts), lambda place: description.contains(F.get(known, place)))
+
+
 def matching_rules(description: Column, rules: list[Rule]) -> Column:
     """Places in ``rules`` of all whose match text occurs in ``description``, earliest first."""
     if not rules:
         return F.array().cast("array<int>")
-    texts = F.lit([r.match_text for r in rules])
-    places = F.sequence(F.lit(0), F.lit(len(rules) - 1))
-    return F.filter(places, lambda place: description.contains(F.get(texts, place)))
+    return F.array_sort(F.array_distinct(_matches(description, rules)))
 
 
 def matched_category(description: Column, rules: list[Rule]) -> Column:
     """Category of the earliest rule whose match text occurs in ``description``, else null."""
     if not rules:
         return F.lit(None).cast("string")
-    return F.get(F.lit([r.category for r in rules]), F.get(matching_rules(description, rules), F.lit(0)))
+    return F.get(_constant([r.category for r in rules], "array<string>"), F.array_min(_matches(description, rules)))
 
 
 def default_category(amount: Column) -> Column:
@@ -104,3 +149,46 @@ def rule_hit_counts(ledger: DataFrame, rules: list[Rule]) -> DataFrame:
     return listed.join(counts, "place", "left").select(
         "rule_no", "pattern", "category", matched.alias("matched"), won.alias("won"), (matched - won).alias("shadowed")
     )
+
+
+def rule_conflicts(ledger: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Which rule takes rows from which later rule of another category, and how much that moves.
+
+    Finds general rules placed before specific ones. Rows are summed per description first, so
+    rules are matched once per distinct text. A text that several later rules match counts for
+    each of them.
+    """
+    place, loser = F.col("places")[0], F.col("loser")
+
+    def of(value, at: Column, kind: str) -> Column:
+        return F.get(_constant([value(r) for r in rules], f"array<{kind}>"), at)
+
+    def category(at: Column) -> Column:
+        return of(lambda r: r.category, at, "string")
+
+    texts = ledger.groupBy("description").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.abs("amount")).alias("spent"))
+    met = texts.withColumn("places", matching_rules(F.col("description"), rules)).where(F.size("places") > 1)
+    pairs = met.select("description", "rows", "spent", place.alias("winner"), F.explode("places").alias("loser"))
+    winner = F.col("winner")
+    totals = (
+        pairs.where(category(winner) != category(loser))
+        .groupBy("winner", "loser")
+        .agg(
+            F.sum("rows").cast("bigint").alias("ledger_rows"),
+            F.sum("spent").cast("decimal(38,2)").alias("amount"),
+            F.count(F.lit(1)).alias("descriptions"),
+            F.min("description").alias("example"),
+        )
+    )
+    return totals.select(
+        of(lambda r: r.priority, winner, "int").alias("winner_rule_no"),
+        of(lambda r: r.priority, loser, "int").alias("loser_rule_no"),
+        of(lambda r: r.pattern, winner, "string").alias("winner_pattern"),
+        category(winner).alias("winner_category"),
+        of(lambda r: r.pattern, loser, "string").alias("loser_pattern"),
+        category(loser).alias("loser_category"),
+        "ledger_rows",
+        "amount",
+        "descriptions",
+        "example",
+    )

@@ -13,9 +13,10 @@ from collections.abc import Iterator
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import month_key
 from ledgerloom.schema import TRANSFER
 
 MAX_DAYS_APART = 3
@@ -98,3 +99,26 @@ def match_transfers(transactions: DataFrame) -> DataFrame:
     )
     placed = legs.repartition("household_id", "amount").sortWithinPartitions("household_id", "amount", "date", "id")
     return placed.mapInArrow(_pair_sorted, _PAIRS)
+
+
+def transfer_follow_up(legs: DataFrame) -> DataFrame:
+    """Unpaired legs of :func:`match_transfers` per household and month of the leg, with their sums.
+
+    ``net_outflow`` is positive when more money left the known accounts than came in.
+    """
+    out = F.col("status") == "out_only"
+
+    def spent(side: Column) -> Column:
+        return F.coalesce(F.sum(F.when(side, F.col("amount"))), F.lit(0)).cast("decimal(38,2)")
+
+    per_month = (
+        legs.where("status <> 'paired'")
+        .groupBy("household_id", month_key(F.coalesce("out_date", "in_date")).alias("month"))
+        .agg(
+            F.count_if(out).alias("out_legs"),
+            spent(out).alias("out_amount"),
+            F.count_if(~out).alias("in_legs"),
+            spent(~out).alias("in_amount"),
+        )
+    )
+    return per_month.withColumn("net_outflow", (F.col("out_amount") - F.col("in_amount")).cast("decimal(38,2)"))

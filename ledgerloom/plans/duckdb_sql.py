@@ -238,6 +238,41 @@ SELECT CAST(r.priority AS INTEGER) AS rule_no, r.pattern, r.category,
 FROM rules_checked r LEFT JOIN hit_counts h ON h.priority = r.priority
 WHERE r.valid"""
 
+RULE_CONFLICTS_SQL = _with() + """
+SELECT CAST(w.priority AS INTEGER) AS winner_rule_no, CAST(l.priority AS INTEGER) AS loser_rule_no,
+       w.pattern AS winner_pattern, w.category AS winner_category,
+       l.pattern AS loser_pattern, l.category AS loser_category,
+       count(*) AS ledger_rows, CAST(sum(abs(c.amount)) AS DECIMAL(38,2)) AS amount,
+       count(DISTINCT c.description) AS descriptions, min(c.description) AS example
+FROM combined c
+JOIN (SELECT DISTINCT description, winner FROM rule_matches) m ON m.description = c.description
+JOIN rules_checked w ON w.priority = m.winner
+JOIN rules_checked l ON l.valid AND l.category <> w.category AND contains(c.description, l.match_text)
+GROUP BY ALL"""
+
+_FILE_REPORT = """
+{feed}_files AS (
+  SELECT export_file, min(exported_at) AS exported, count(*) AS lines_read,
+         count(*) - count(DISTINCT line_no) AS repeated_lines,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+         count(*) FILTER (WHERE reason IS NULL AND blank_date) AS blank_date,
+         min(d) FILTER (WHERE reason IS NULL) AS first_date, max(d) FILTER (WHERE reason IS NULL) AS last_date
+  FROM {feed}_lines GROUP BY export_file),
+{feed}_firsts AS (
+  SELECT l.export_file FROM {feed}_lines l JOIN {feed}_files f ON f.export_file = l.export_file
+  WHERE l.reason IS NULL AND NOT l.blank_date
+  QUALIFY row_number() OVER (PARTITION BY l.account_id, l.d, l.amt, l.descr ORDER BY f.exported, f.export_file) = 1)"""
+
+_FILE_REPORT_SELECT = """
+SELECT '{source}' AS source, export_file, CAST(exported AS DATE) AS exported_on, lines_read, repeated_lines,
+       rejected, blank_date, first_date, last_date,
+       (SELECT count(*) FROM {feed}_firsts n WHERE n.export_file = f.export_file) AS new_transactions
+FROM {feed}_files f"""
+
+EXPORT_FILE_REPORT_SQL = _with(_FILE_REPORT.format(feed="card"), _FILE_REPORT.format(feed="bank")) + "\nUNION ALL".join(
+    [_FILE_REPORT_SELECT.format(feed="card", source="KESTREL"), _FILE_REPORT_SELECT.format(feed="bank", source="TAMARIND")]
+)
+
 PUBLISH_TRANSACTIONS_SQL = _with() + "SELECT * FROM txn"
 
 BUILD_LEDGER_SQL = PUBLISH_TRANSACTIONS_SQL
@@ -469,6 +504,34 @@ SELECT household_id, month, category, pct_of_monthly_spend,
                                            AND s.category_total < r.category_total) AS share_rank
 FROM spend_report r"""
 
+EXPLAIN_EXPENSIVE_MONTHS_SQL = _with(
+    """months AS (
+  SELECT household_id AS h, month,
+         coalesce(sum(abs(amount)) FILTER (WHERE transaction_type = 'expense' AND category <> 'Transfer'), 0) AS spend
+  FROM txn GROUP BY ALL)""",
+    """month_levels AS (
+  SELECT h, spend AS usual FROM months
+  QUALIFY row_number() OVER (PARTITION BY h ORDER BY spend, month) = (count(*) OVER (PARTITION BY h) + 1) // 2)""",
+    """spends AS (
+  SELECT household_id AS h, month, category, sum(abs(amount)) AS spend FROM txn
+  WHERE transaction_type = 'expense' AND category <> 'Transfer' GROUP BY ALL)""",
+    """category_levels AS (
+  SELECT m.h, k.category, coalesce(s.spend, 0) AS usual
+  FROM months m JOIN (SELECT DISTINCT h, category FROM spends) k ON k.h IS NOT DISTINCT FROM m.h
+  LEFT JOIN spends s ON s.h IS NOT DISTINCT FROM m.h AND s.month = m.month AND s.category = k.category
+  QUALIFY row_number() OVER (PARTITION BY m.h, k.category ORDER BY coalesce(s.spend, 0), m.month)
+        = (count(*) OVER (PARTITION BY m.h, k.category) + 1) // 2)""",
+) + """
+SELECT s.h AS household_id, s.month, s.category, CAST(m.spend AS DECIMAL(38,2)) AS month_spend,
+       CAST(u.usual AS DECIMAL(38,2)) AS usual_month_spend, CAST(s.spend AS DECIMAL(38,2)) AS category_spend,
+       CAST(c.usual AS DECIMAL(38,2)) AS usual_category_spend, CAST(s.spend - c.usual AS DECIMAL(38,2)) AS excess,
+       row_number() OVER (PARTITION BY s.h, s.month ORDER BY s.spend - c.usual DESC, s.category) AS cause_rank
+FROM spends s
+JOIN months m ON m.h IS NOT DISTINCT FROM s.h AND m.month = s.month
+JOIN month_levels u ON u.h IS NOT DISTINCT FROM s.h
+JOIN category_levels c ON c.h IS NOT DISTINCT FROM s.h AND c.category = s.category
+WHERE m.spend * 2 > u.usual * 3"""
+
 RECURRING_BOOKINGS_SQL = _with(
     """days AS (
   SELECT DISTINCT household_id, description, transaction_type, category, date FROM txn

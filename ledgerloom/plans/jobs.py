@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import analytics, approx, balances, combine, ingest, quality
 from ledgerloom.operators import rules as rule_ops
-from ledgerloom.operators import recurring, suggest, transfers
+from ledgerloom.operators import expensive_months, recurring, standing_orders, suggest, transfers
 from ledgerloom.operators.schedules import expand_schedules as expand_schedule_rows
 from ledgerloom.plans import adhoc, exports, publish, report, stage_jobs, stages
 from ledgerloom.schema import DEFAULT_WINDOW, INCOME, TRANSFER, UNCATEGORIZED
@@ -36,6 +36,10 @@ _written: dict[tuple, str] = {}
 
 HOUSEHOLD = ["household_id"]
 
+# Names of the two feeds, for reports on files that need no account.
+CARD_FEED = "KESTREL"
+BANK_FEED = "TAMARIND"
+
 # The 90 days that balances are projected over.
 FORECAST_PERIOD = ("2026-01-25", "2026-04-24")
 
@@ -183,6 +187,13 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def export_file_report(spark: SparkSession, root: str) -> DataFrame:
+    """What each export file delivered: lines, rejected lines, dates and new transactions."""
+    return ingest.export_file_report(staged_card_lines(spark, root), CARD_FEED).unionByName(
+        ingest.export_file_report(staged_bank_lines(spark, root), BANK_FEED)
+    )
+
+
 def combine_ledgers(spark: SparkSession, root: str) -> DataFrame:
     """Write one ledger per household, oldest date first, with its figures; returns the ledger.
 
@@ -215,6 +226,11 @@ def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     return rule_ops.rule_hit_counts(staged_combined_ledger(spark, root), stages.rule_list(spark, root))
 
 
+def rule_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which rule takes rows from which later rule of another category."""
+    return rule_ops.rule_conflicts(staged_combined_ledger(spark, root), stages.rule_list(spark, root))
+
+
 # --- publishing ------------------------------------------------------------------
 
 
@@ -414,6 +430,16 @@ def match_transfers(spark: SparkSession, root: str) -> DataFrame:
     return transfers.match_transfers(published_table(spark, root))
 
 
+def transfer_follow_up(spark: SparkSession, root: str) -> DataFrame:
+    """Transfer legs without a partner per household and month, with their sums."""
+    return transfers.transfer_follow_up(match_transfers(spark, root))
+
+
+def explain_expensive_months(spark: SparkSession, root: str) -> DataFrame:
+    """How far each category lies above its usual level in a household's expensive months."""
+    return expensive_months.explain_expensive_months(published_table(spark, root))
+
+
 def household_monthly_cash_flow(spark: SparkSession, root: str) -> DataFrame:
     """Each household's income and expenses per month."""
     return analytics.monthly_cash_flow(published_table(spark, root), HOUSEHOLD)
@@ -503,6 +529,12 @@ def expand_schedules(spark: SparkSession, root: str, period=DEFAULT_WINDOW) -> D
     return expand_schedule_rows(read_standing_orders(spark, root), period)
 
 
+def standing_order_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every due standing-order booking: booked, booked with another amount, or missing."""
+    ledger = _ledger(spark, root, staged_bank_lines(spark, root), None)
+    return standing_orders.check_standing_orders(expand_schedules(spark, root), ledger, read_accounts(spark, root))
+
+
 def forecast_balances(spark: SparkSession, root: str, period=FORECAST_PERIOD) -> DataFrame:
     """Each bank account's balance over the coming 90 days, projected from its standing orders."""
     bookings = expand_schedules(spark, root, period)

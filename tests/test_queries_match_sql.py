@@ -69,6 +69,9 @@ BATCH_QUERIES = [
     "household_category_share_rank",
     "recurring_bookings",
     "forecast_balances",
+    "rule_conflicts",
+    "export_file_report",
+    "explain_expensive_months",
 ]
 
 # Tables with nulls, repeated deliveries and repeated keys, for the stages that parse,
@@ -100,6 +103,9 @@ DIRTY_QUERIES = [
     "household_category_share_rank",
     "recurring_bookings",
     "forecast_balances",
+    "rule_conflicts",
+    "export_file_report",
+    "explain_expensive_months",
 ]
 
 

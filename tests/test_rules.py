@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal
 
 import pytest
@@ -80,6 +81,29 @@ def test_earliest_rule_wins(spark, rules, more):
     ]
 
 
+def test_index_finds_every_rule_that_a_text_contains(spark):
+    drawn = random.Random(7)
+    texts = ["".join(drawn.choice("AB É😀") for _ in range(drawn.randint(1, 6))) for _ in range(400)]
+    rule_list = [rule_ops.Rule(i, text, f"C{i}") for i, text in enumerate(texts)]
+    descriptions = ["", *("".join(drawn.choice("AB É😀") for _ in range(drawn.randint(1, 12))) for _ in range(200))]
+    ledger = spark.createDataFrame([(d,) for d in descriptions], "description string")
+    found = ledger.select("description", rule_ops.matching_rules(ledger["description"], rule_list).alias("places"))
+    for row in found.collect():
+        assert row["places"] == [i for i, text in enumerate(texts) if text in row["description"]]
+
+
+def test_conflicts_name_winner_and_losers_of_other_categories(spark, rules):
+    rule_list = rule_ops.valid_rule_list(rule_ops.validated_rules(rules))
+    ledger = _ledger(
+        spark, [("TRANSFER TO PHONE", "-10.00"), ("TRANSFER TO PHONE", "4.00"), ("PHO TRANSFER", "-1.00"), ("PLATE", "-1.00")]
+    )
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in rule_ops.rule_conflicts(ledger, rule_list).collect()}
+    assert found == {
+        (1, 2): ("pho", "Utilities", "TRANSFER", "Transfer", 3, Decimal("15.00"), 2, "PHO TRANSFER"),
+        (1, 9): ("pho", "Utilities", "PHO", "Repeat", 3, Decimal("15.00"), 2, "PHO TRANSFER"),
+    }
+
+
 def test_rule_hit_counts_law(spark, rules):
     rule_list = rule_ops.valid_rule_list(rule_ops.validated_rules(rules))
     ledger = _ledger(

@@ -6,7 +6,7 @@ import datetime
 from decimal import Decimal
 
 from ledgerloom.functions import percent_text
-from ledgerloom.operators.transfers import match_transfers
+from ledgerloom.operators.transfers import match_transfers, transfer_follow_up
 from ledgerloom.plans import jobs, publish, report
 
 # Made-up legs: (id, household, account, day of January, amount).
@@ -42,6 +42,14 @@ def test_transfer_legs_pair_in_order(spark):
     }
 
 
+def test_follow_up_sums_legs_without_a_partner(spark):
+    found = {tuple(r) for r in transfer_follow_up(match_transfers(_table(spark, LEGS))).collect()}
+    assert found == {
+        (1, "2025-01", 1, Decimal("50.00"), 2, Decimal("100.01"), Decimal("-50.01")),
+        (2, "2025-01", 0, Decimal("0.00"), 1, Decimal("50.00"), Decimal("-50.00")),
+    }
+
+
 def test_transfer_legs_match_brute_force(spark, small):
     table = jobs.published_table(spark, small)
     legs = [r for r in table.where("category = 'Transfer' and amount != 0").collect()]
