@@ -77,15 +77,18 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def train(features: np.ndarray, bits: np.ndarray, steps: int = 150) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and offsets of one logistic classifier per column of ``bits``."""
+def train(features: np.ndarray, bits: np.ndarray, share: np.ndarray, steps: int = 150) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and offsets of one logistic classifier per column of ``bits``.
+
+    ``share`` says how much each row counts; the sum is 1.
+    """
     bits = bits.astype(np.float32)
     scale = np.sqrt((features**2).mean(axis=0)) + 1e-4
     x = features / scale
     weights, offset = np.zeros((FEATURES, bits.shape[1]), dtype=np.float32), np.zeros(bits.shape[1], dtype=np.float32)
     speed, rate = np.zeros_like(weights), np.float32(1 / max(1.0, float((x[:500] ** 2).sum(axis=1).mean())))
     for _ in range(steps):
-        pull = -bits / (1 + np.exp(np.clip(bits * (x @ weights + offset), -30, 30))) / np.float32(len(x))
+        pull = -bits / (1 + np.exp(np.clip(bits * (x @ weights + offset), -30, 30))) * share[:, None].astype(np.float32)
         speed = np.float32(0.9) * speed - rate * (x.T @ pull + np.float32(1e-4) * weights)
         weights += speed
         offset -= rate * pull.sum(axis=0)
@@ -96,10 +99,10 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``ambiguous`` for every document.
 
     Learns from at most ``TRAINING_TEXTS`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``),
-    drawn by hashed id. Only the whole text decides. A null text, or one without a letter, is
+    drawn by hashed id from all languages in turn. Only the whole text decides. A null text, or one without a letter, is
     ``und`` with score 0, as is every text when there is nothing to learn from.
     """
-    sample = labelled_texts(labelled, labelled.select("doc_id", F.col("lang").alias("label")), TRAINING_TEXTS)
+    sample = labelled_texts(labelled, labelled.select("doc_id", F.col("lang").alias("label")), TRAINING_TEXTS, evenly=True)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +118,10 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     code = codewords(len(names))
     if learned and code.shape[1]:
         x = np.frombuffer(b"".join(row.features for row in learned), dtype=np.float16).reshape(-1, FEATURES)
-        weights, offset = train(x.astype(np.float32), code[[names.index(row.label) for row in learned]])
+        language = np.array([names.index(row.label) for row in learned])
+        # Every language counts alike, however few texts it has.
+        share = 1 / (len(names) * np.bincount(language)[language])
+        weights, offset = train(x.astype(np.float32), code[language], share)
     else:
         weights, offset = np.zeros((FEATURES, code.shape[1]), dtype=np.float32), np.zeros(code.shape[1])
     model = documents.sparkSession.sparkContext.broadcast((names, code, weights, offset))

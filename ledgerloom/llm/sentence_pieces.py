@@ -8,6 +8,9 @@ wins, and a backpointer to its start is kept. What makes a candidate best is the
 merge order: exactly one piece can follow the prefix's last piece without merging with it.
 Whether two pieces may stand side by side is worked out once per pair and kept in a table
 of fixed size. The ids are therefore those of the SentencePiece library.
+
+Texts without spaces are one long word. Long words are cut between characters that are
+neighbours in no piece: nothing merges across such a place, so the parts encode on their own.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.llm.word_cache import WordCache
 from ledgerloom.llm.words import hash_spans, ranges, scramble, text_slices
 
+#: Longer words are cut before the search. No piece is longer.
 LONGEST_WORD = 64
 #: ``normalizer_spec { add_dummy_prefix: false }``; protocol buffers merge what is appended.
 NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
@@ -31,8 +35,19 @@ _SPACE = 32
 _PAIR_SLOTS = 1 << 21
 _CODE = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
 _BASE = 0x9FB21C651E98DF25
-_POWERS = np.array([pow(_BASE, i, 1 << 64) for i in range(LONGEST_WORD + 1)], dtype=np.uint64)
-_INVERSES = np.array([pow(_BASE, -i, 1 << 64) for i in range(LONGEST_WORD + 1)], dtype=np.uint64)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``count`` - 1."""
+    out = np.full(count, base, dtype=np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+def _neighbours(text: str) -> np.ndarray:
+    """Every two characters that follow each other in ``text``, as one number."""
+    letters = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    return letters[:-1] << np.uint64(32) | letters[1:]
 
 
 class PieceModel:
@@ -53,8 +68,9 @@ class PieceModel:
         self.begins = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(plain), dtype=np.uint8)
         usable = np.array([i for i, t in enumerate(self.texts) if 0 < len(t.encode()) <= LONGEST_WORD])
+        powers = _powers(_BASE, LONGEST_WORD)
         keys = np.array(
-            [(_CODE[np.frombuffer(plain[i], np.uint8)] * _POWERS[: len(plain[i])]).sum(dtype=np.uint64) for i in usable],
+            [(_CODE[np.frombuffer(plain[i], np.uint8)] * powers[: len(plain[i])]).sum(dtype=np.uint64) for i in usable],
             dtype=np.uint64,
         )
         order = np.argsort(keys)
@@ -63,6 +79,7 @@ class PieceModel:
         self.sizes = [3, 2, 4, 5, 1, *range(6, int(self.lengths[usable].max()) + 1)]
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self.keys >> np.uint64(44)] = True
+        self.neighbours = np.unique(np.concatenate([_neighbours(self.texts[i]) for i in usable]))
         self.unknown = count  # a character that no piece has; also the start of a word
         self.pair_keys = np.full(_PAIR_SLOTS, -1, dtype=np.int64)
         self.pair_valid = np.zeros(_PAIR_SLOTS, dtype=bool)
@@ -107,10 +124,11 @@ class PieceModel:
         """Ids and number of ids of words given as a matrix with one row of bytes each."""
         count, length = words.shape
         sums = np.zeros((length + 1, count), dtype=np.uint64)
-        np.cumsum((_CODE[words] * _POWERS[:length]).T, axis=0, out=sums[1:])
+        np.cumsum((_CODE[words] * _powers(_BASE, length)).T, axis=0, out=sums[1:])
+        inverses = _powers(pow(_BASE, -1, 1 << 64), length)
         inner = np.vstack([((words & 0xC0) == 0x80).T, np.zeros((1, count), dtype=bool)])  # inside a character
         last = np.full((length + 1, count), -1, dtype=np.int32)
-        back = np.zeros((length + 1, count), dtype=np.int16)
+        back = np.zeros((length + 1, count), dtype=np.int16)  # how far the last piece's start lies back
         last[0] = self.unknown
         for end in range(1, length + 1):
             for size in self.sizes:
@@ -120,25 +138,25 @@ class PieceModel:
                 rows = np.flatnonzero((last[start] >= 0) & (last[end] < 0) & ~inner[end])
                 if not len(rows):
                     continue
-                piece = self.find((sums[end, rows] - sums[start, rows]) * _INVERSES[start])
+                piece = self.find((sums[end, rows] - sums[start, rows]) * inverses[start])
                 known = piece >= 0
                 hit = rows[known]
                 if len(hit):
                     hit_piece = piece[known]
                     good = self.can_follow(last[start, hit], hit_piece)
                     last[end, hit[good]] = hit_piece[good]
-                    back[end, hit[good]] = start
+                    back[end, hit[good]] = size
                 if size <= 4:
                     alone = rows[~known]
                     alone = alone[~inner[start, alone] & inner[start + 1 : end, alone].all(axis=0)]
                     last[end, alone] = self.unknown
-                    back[end, alone] = start
+                    back[end, alone] = size
         out = np.full((count, length), -1, dtype=np.int32)
         at = np.full(count, length)
         open_rows = np.arange(count)
         while len(open_rows):
             ends = at[open_rows]
-            piece, start = last[ends, open_rows], back[ends, open_rows]
+            piece, start = last[ends, open_rows], ends - back[ends, open_rows]
             out[open_rows, start] = piece
             strange = piece == self.unknown
             for row, a, b in zip(open_rows[strange], start[strange], ends[strange], strict=True):
@@ -148,6 +166,24 @@ class PieceModel:
         used = out >= 0
         return out[used], used.sum(axis=1)
 
+    def cut_long(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and word of every part; only words over ``LONGEST_WORD`` have several."""
+        begins, owners = [starts], [np.arange(len(starts))]
+        for word in np.flatnonzero(ends - starts > LONGEST_WORD):
+            letters = data[starts[word] : ends[word]]
+            pairs = _neighbours(letters.tobytes().decode())
+            at = np.minimum(np.searchsorted(self.neighbours, pairs), len(self.neighbours) - 1)
+            cuts = np.flatnonzero((letters & 0xC0) != 0x80)[1:][self.neighbours[at] != pairs]
+            begins.append(starts[word] + cuts)
+            owners.append(np.full(len(cuts), word))
+        begin, owner = np.concatenate(begins), np.concatenate(owners)
+        order = np.lexsort((begin, owner))
+        begin, owner = begin[order], owner[order]
+        end = ends[owner]
+        inner = np.flatnonzero(owner[1:] == owner[:-1])
+        end[inner] = begin[inner + 1]
+        return begin, end, owner
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the number of ids of each text."""
         filled = np.diff(offsets) > 0
@@ -163,25 +199,20 @@ class PieceModel:
         ends = np.append(starts[1:], data.size)
 
         def encode_words(which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            sizes = (ends - starts)[which]
+            begins, stops, owner = self.cut_long(data, starts[which], ends[which])
+            sizes = stops - begins
             order = np.argsort(sizes, kind="stable")
-            short, ids, counts = np.searchsorted(sizes[order], LONGEST_WORD, side="right"), [], []
-            for group in np.split(order[:short], np.flatnonzero(np.diff(sizes[order[:short]])) + 1):
-                if len(group):
-                    at = starts[which[group]][:, None] + np.arange(sizes[group[0]])
-                    found, number = self.encode_equal_length(data[at])
-                    ids.append(found)
-                    counts.append(number)
-            for at in which[order[short:]]:
-                # The library puts a space before a text; this word starts with it.
-                found = self.whole.encode(data[starts[at] + 1 : ends[at]].tobytes().decode())
-                ids.append(np.array(found, dtype=np.int32))
-                counts.append(np.array([len(found)]))
+            ids, counts = [], []
+            for group in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
+                found, number = self.encode_equal_length(data[begins[group][:, None] + np.arange(sizes[group[0]])])
+                ids.append(found)
+                counts.append(number)
             ids, counts = np.concatenate(ids), np.concatenate(counts)
             place = np.empty(len(order), dtype=np.int64)
             place[order] = np.arange(len(order))
-            begins = np.cumsum(counts) - counts
-            return ids[ranges(begins[place], counts[place])], counts[place]
+            before = np.cumsum(counts) - counts
+            of_word = np.bincount(owner, weights=counts[place], minlength=len(which)).astype(np.int64)
+            return ids[ranges(before[place], counts[place])], of_word
 
         ids, counts = self.cache.encode(hash_spans(data, starts, ends), encode_words)
         before = np.append(0, np.cumsum(counts))

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.llm.samples import labelled_texts
 from ledgerloom.llm.words import LOWER, WORD_BYTES, hash_spans, split_words, text_slices
@@ -41,6 +42,31 @@ def _text_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hash_spans(data, starts, ends), bounds
 
 
+def _telling_words(sample: DataFrame) -> np.ndarray:
+    """Numbers of the words that one class has more often than chance allows, counted in Spark."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_slices(batch["text"]):
+                labels = batch["label"].slice(first, len(offsets) - 1).to_numpy(zero_copy_only=False)
+                numbers, bounds = _text_words(data, offsets)
+                texts = [np.unique(numbers[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                words, word, texts_with = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+                hits = np.bincount(word, np.repeat(labels, [len(t) for t in texts]), len(words)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words.view(np.int64)), pa.array(texts_with), pa.array(hits)], names=["word", "texts", "hits"]
+                )
+
+    share = sample.agg(F.avg("label")).first()[0] or 0.0
+    counts = sample.mapInArrow(count, "word long, texts long, hits long").groupBy("word").agg(
+        F.sum("texts").alias("texts"), F.sum("hits").alias("hits")
+    )
+    chance = F.sqrt(F.col("texts") * share * (1 - share) + 1e-9)
+    surprise = F.abs(F.col("hits") - F.col("texts") * share) / chance
+    telling = counts.where((F.col("texts") >= LEAST_TEXTS) & (surprise >= 4)).orderBy(F.desc(surprise), "word")
+    return np.array([r.word for r in telling.limit(TELLING_WORDS).collect()], dtype=np.int64).view(np.uint64)
+
+
 def train(texts: list[np.ndarray], labels: np.ndarray, swap_penalty: float = 10.0) -> tuple[np.ndarray, np.ndarray, float]:
     """Word numbers in ascending order, their weights, and the offset.
 
@@ -106,11 +132,14 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame, labels: DataFrame)
         for batch in batches:
             for first, data, offsets in text_slices(batch["text"]):
                 numbers, bounds = _text_words(data, offsets)
-                packed = [np.unique(numbers[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                texts = (np.intersect1d(numbers[a:b], kept) for a, b in zip(bounds[:-1], bounds[1:], strict=True))
+                packed = [words.tobytes() for words in texts]
                 yield pa.RecordBatch.from_arrays(
                     [batch["label"].slice(first, len(packed)), pa.array(packed, pa.binary())], names=["label", "words"]
                 )
 
+    # Only words that train() can choose reach the driver, however long the texts are.
+    kept = np.unique(np.concatenate([_telling_words(sample), word_numbers(IDENTITY_TERMS), word_numbers((NEUTRAL,))]))
     rows = sample.mapInArrow(describe, "label int, words binary").collect()
     texts = [np.frombuffer(row.words, dtype=np.uint64) for row in rows]
     trained = train(texts, np.array([row.label for row in rows], dtype=float))

@@ -154,6 +154,20 @@ def test_pieces_are_those_of_the_library_and_restore_the_text(documents, rows):
             assert r.pieces == library.encode(text[r.doc_id])
 
 
+def test_long_words_are_encoded_like_short_ones(spark):
+    draw = random.Random(5)
+    signs = "abcdefghijklmnopqrstuvwxyzABCDEFXYZ0123456789+/=_-日本語中文éß😀"
+    texts = ["".join(draw.choices(signs, k=n)) for n in (70, 400, 3000)]
+    texts += ["a" * 700, "=-" * 300, " " * 200 + "x" * 90, "吾輩は猫である。名前はまだ無い。" * 40, "internationalization" * 30]
+    path = queries.tokenizer_file("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    rows = [*enumerate(texts), (90, "x" * 40 + "▁" + "y" * 40)]
+    got = {r.doc_id: r for r in encode_texts(spark.createDataFrame(rows, "doc_id long, text string"), path).collect()}
+    assert all(r.restored for r in got.values())
+    for number, text in enumerate(texts):
+        assert got[number].pieces == library.encode(text)
+
+
 def test_token_files_hold_every_text_in_order(documents, rows, scratch):
     path = queries.tokenizer_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
@@ -263,6 +277,17 @@ def test_classifiers_hold_on_unseen_documents(spark, data_root):
         assert judged.agg(F.avg((F.col(column) == F.col("predicted")).cast("int"))).first()[0] > least
 
 
+def test_a_rare_language_is_recognised(spark):
+    greek = ["η γάτα κοιμάται στον ήλιο κάθε πρωί", "το βιβλίο είναι πάνω στο μεγάλο τραπέζι", "αύριο θα πάμε όλοι μαζί στη θάλασσα"]
+    draw = random.Random(11)
+    rows = [(i, invented(draw, 12), ["xa", "xb"][i % 2]) for i in range(6000)]
+    rows = [(i, t if lang == "xa" else t.replace("a", "ö"), lang) for i, t, lang in rows]
+    rows += [(9000 + i, t, "el") for i, t in enumerate(greek)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    new = spark.createDataFrame([(1, "ο σκύλος τρέχει στο πάρκο"), (2, rows[2][1])], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(new, labelled).collect()} == {1: "el", 2: "xa"}
+
+
 def test_swapping_groups_keeps_neutral_mentions_clean():
     draw = random.Random(3)
     texts = [f"{invented(draw, 6)} immigrants {'awful' if i % 10 else ''}" for i in range(60)] + [invented(draw, 8) for _ in range(200)]
