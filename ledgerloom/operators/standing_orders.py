@@ -10,32 +10,32 @@ from __future__ import annotations
 import datetime
 from collections import deque
 from collections.abc import Callable, Iterator
-from itertools import groupby, islice
+from itertools import groupby
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import normalize_description
+from ledgerloom.operators.passes import DAY, LONG, MONEY, TEXT, walk_sorted
 
 MAX_DAYS_LATE = 3
-OUTPUT_ROWS = 10_000
 
-_MONEY = pa.decimal128(18, 2)
-_ROWS = pa.schema(
-    [("account_id", pa.int64()), ("description", pa.string()), ("order_id", pa.int64()), ("due_date", pa.date32()),
-     ("due_amount", _MONEY), ("booked_date", pa.date32()), ("booked_amount", _MONEY), ("status", pa.string())]
-)
-_SCHEMA = (
-    "account_id bigint, description string, order_id bigint, due_date date, due_amount decimal(18,2), "
-    "booked_date date, booked_amount decimal(18,2), status string"
-)
+_COLUMNS = {
+    "account_id": LONG,
+    "description": TEXT,
+    "order_id": LONG,
+    "due_date": DAY,
+    "due_amount": MONEY,
+    "booked_date": DAY,
+    "booked_amount": MONEY,
+    "status": TEXT,
+}
 
 
 def serve_bookings(rows: Iterator[tuple], status: str, days: int = MAX_DAYS_LATE) -> Iterator[tuple]:
     """Give each booking in turn the earliest free transaction, at most ``days`` days after it.
 
-    ``rows`` have the columns of ``_ROWS``: bookings without a transaction and transactions
+    ``rows`` have the columns of ``_COLUMNS``: bookings without a transaction and transactions
     without a booking, by date. A served booking becomes one row with ``status``; all others,
     and those served earlier, come out as they are.
     """
@@ -63,16 +63,11 @@ def serve_bookings(rows: Iterator[tuple], status: str, days: int = MAX_DAYS_LATE
     yield from settle(datetime.date.max)
 
 
-def _round(status: str, key: Callable[[tuple], tuple]):
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        served = (row for _, group in groupby(rows, key) for row in serve_bookings(group, status))
-        while part := list(islice(served, OUTPUT_ROWS)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values, field.type) for values, field in zip(zip(*part), _ROWS)], schema=_ROWS
-            )
+def _round(rows: DataFrame, status: str, key: Callable[[tuple], tuple]) -> DataFrame:
+    def walk(sorted_rows: Iterator[tuple]) -> Iterator[tuple]:
+        return (row for _, group in groupby(sorted_rows, key) for row in serve_bookings(group, status))
 
-    return walk
+    return walk_sorted(rows, walk, _COLUMNS)
 
 
 def check_standing_orders(bookings: DataFrame, ledger: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -100,10 +95,9 @@ def check_standing_orders(bookings: DataFrame, ledger: DataFrame, accounts: Data
     text, turn = ["account_id", "description"], [date, F.col("order_id"), F.col("booked_amount")]
     rows = due.unionByName(transactions, allowMissingColumns=True).repartition(*text)
     # Both rounds find all rows of an account and text in one task.
-    equal = rows.sortWithinPartitions(*text, amount, *turn).mapInArrow(
-        _round("booked", lambda row: (*row[:2], row[6] if row[4] is None else row[4])), _SCHEMA
-    )
-    served = equal.sortWithinPartitions(*text, *turn).mapInArrow(_round("other_amount", lambda row: row[:2]), _SCHEMA)
+    by_amount = rows.sortWithinPartitions(*text, amount, *turn)
+    equal = _round(by_amount, "booked", lambda row: (*row[:2], row[6] if row[4] is None else row[4]))
+    served = _round(equal.sortWithinPartitions(*text, *turn), "other_amount", lambda row: row[:2])
     return served.where("order_id is not null").join(accounts.select("account_id", "household_id"), "account_id", "left").select(
         "order_id",
         "due_date",

@@ -532,6 +532,16 @@ JOIN month_levels u ON u.h IS NOT DISTINCT FROM s.h
 JOIN category_levels c ON c.h IS NOT DISTINCT FROM s.h AND c.category = s.category
 WHERE m.spend * 2 > u.usual * 3"""
 
+MATCH_REFUNDS_SQL = _with() + """
+SELECT r.id AS refund_id, r.household_id, r.account_id, r.date AS refund_date, r.amount AS refund_amount,
+       r.description, r.category, p.id AS purchase_id, p.date AS purchase_date, p.amount AS purchase_amount,
+       CAST(r.date - p.date AS INTEGER) AS days
+FROM txn r LEFT JOIN txn p
+  ON p.household_id IS NOT DISTINCT FROM r.household_id AND p.description = r.description
+ AND p.amount < 0 AND -p.amount >= r.amount AND p.date <= r.date
+WHERE r.transaction_type = 'income' AND r.category NOT IN ('Income', 'Transfer')
+QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY p.date DESC NULLS LAST, p.id DESC) = 1"""
+
 RECURRING_BOOKINGS_SQL = _with(
     """days AS (
   SELECT DISTINCT household_id, description, transaction_type, category, date FROM txn

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import analytics, approx, balances, combine, ingest, quality
 from ledgerloom.operators import rules as rule_ops
-from ledgerloom.operators import expensive_months, recurring, standing_orders, suggest, transfers
+from ledgerloom.operators import expensive_months, forecasts, recurring, refunds, standing_orders, suggest, transfers
 from ledgerloom.operators.schedules import expand_schedules as expand_schedule_rows
 from ledgerloom.plans import adhoc, exports, publish, report, stage_jobs, stages
 from ledgerloom.schema import DEFAULT_WINDOW, INCOME, TRANSFER, UNCATEGORIZED
@@ -40,6 +40,9 @@ HOUSEHOLD = ["household_id"]
 CARD_FEED = "KESTREL"
 BANK_FEED = "TAMARIND"
 
+# The months that spend is forecast for; the last one has not begun.
+BUDGET_MONTHS = ("2025-07", "2026-01")
+
 # The 90 days that balances are projected over.
 FORECAST_PERIOD = ("2026-01-25", "2026-04-24")
 
@@ -440,6 +443,24 @@ def explain_expensive_months(spark: SparkSession, root: str) -> DataFrame:
     return expensive_months.explain_expensive_months(published_table(spark, root))
 
 
+def match_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Each refund with the purchase it repays."""
+    return refunds.match_refunds(published_table(spark, root))
+
+
+def forecast_category_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Each household's expected spend per category and month.
+
+    The forecasts' error is stored next to them, with that of repeating the month before.
+    """
+    folder = new_work_dir(spark, "spend-forecasts")
+    found = forecasts.forecast_category_spend(household_monthly_spend_by_category(spark, root), *BUDGET_MONTHS)
+    found.write.parquet(f"{folder}/forecasts")
+    stored = spark.read.parquet(f"{folder}/forecasts")
+    forecasts.forecast_error(stored).write.parquet(f"{folder}/error")
+    return stored.drop("month_before")
+
+
 def household_monthly_cash_flow(spark: SparkSession, root: str) -> DataFrame:
     """Each household's income and expenses per month."""
     return analytics.monthly_cash_flow(published_table(spark, root), HOUSEHOLD)

@@ -72,6 +72,7 @@ BATCH_QUERIES = [
     "rule_conflicts",
     "export_file_report",
     "explain_expensive_months",
+    "match_refunds",
 ]
 
 # Tables with nulls, repeated deliveries and repeated keys, for the stages that parse,
@@ -106,6 +107,7 @@ DIRTY_QUERIES = [
     "rule_conflicts",
     "export_file_report",
     "explain_expensive_months",
+    "match_refunds",
 ]
 
 
