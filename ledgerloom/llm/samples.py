@@ -21,6 +21,10 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, bound: int, evenly:
     one = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
     drawn = [F.xxhash64("doc_id"), F.col("doc_id")]
     if evenly:
+        # Labels are few. Of a frequent one, only about twice the bound with the lowest hashes is put in order.
+        texts = one.groupBy("label").agg(F.count("*").alias("texts"))
+        place = drawn[0] / 2.0**64 + 0.5
+        one = one.join(F.broadcast(texts), "label").where(place * F.col("texts") < 2 * bound)
         turn = F.row_number().over(Window.partitionBy("label").orderBy(*drawn))
         one, drawn = one.withColumn("turn", turn).where(F.col("turn") <= bound), [F.col("turn"), *drawn]
     chosen = one.orderBy(*drawn).limit(bound).select("doc_id", "label")
