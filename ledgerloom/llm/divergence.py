@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.words import gather_spans, ranges, split_words, text_slices
+from ledgerloom.llm.words import NOT_SPACE, ranges, split_words, text_slices
 from ledgerloom.session import new_work_dir
 
 #: ASCII letters and everything beyond ASCII.
@@ -29,6 +29,8 @@ TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 MANY = -1
 #: Rows of counts that a task merges at a time.
 MERGED_ROWS = 500_000
+#: Rows that a task hands over at a time.
+SENT_ROWS = 50_000
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _GROUP = ["lang", "source"]
@@ -61,7 +63,13 @@ def _groups(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, pa.RecordBatc
     return codes, kinds
 
 
-def _counted(kinds: list[pa.Array], words: pa.Array, name: str, merged: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+def _counted(kinds: list[pa.Array], words: pa.Array, name: str, merged: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
+    """The merged counts with their words, few rows at a time."""
+    for at in range(0, len(merged[0]), SENT_ROWS):
+        yield _named(kinds, words, name, tuple(x[at : at + SENT_ROWS] for x in merged))
+
+
+def _named(kinds: list[pa.Array], words: pa.Array, name: str, merged: tuple[np.ndarray, ...]) -> pa.RecordBatch:
     keys, times, first, last = merged
     group, word = np.divmod(keys, max(1, len(words)))
     lang, source = np.divmod(group, max(1, len(kinds[1])))
@@ -77,7 +85,7 @@ def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = batch["row"].to_numpy()
         for at, data, offsets in text_slices(batch["text"], 8 << 20):
             starts, ends, bounds = split_words(data, offsets)
-            letters, edges = gather_spans(data, starts, ends)
+            letters, edges = data[NOT_SPACE[data]], np.append(0, np.cumsum(ends - starts))
             buffers = [None, pa.py_buffer(edges), pa.py_buffer(letters)]
             pieces = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
             kept = len(pieces.dictionary)
@@ -85,10 +93,11 @@ def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             per_text, times = np.unique(texts * kept + pieces.indices.to_numpy(), return_counts=True)
             text, piece = np.divmod(per_text, max(1, kept))
             row = rows[at + text]
-            yield _counted(kinds, pieces.dictionary, "piece", _merge(groups[at + text] * kept + piece, times, row, row))
+            merged = _merge(groups[at + text] * kept + piece, times, row, row)
+            yield from _counted(kinds, pieces.dictionary, "piece", merged)
 
 
-def _split_pieces(counts: pa.Table) -> pa.RecordBatch:
+def _split_pieces(counts: pa.Table) -> Iterator[pa.RecordBatch]:
     groups, kinds = _groups(counts)
     pieces = counts["piece"].combine_chunks().dictionary_encode()
     found = [TERM.findall(piece.translate(_LOWER)) for piece in pieces.dictionary.to_pylist()]
@@ -110,10 +119,10 @@ def split_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.append(batch)
         rows += batch.num_rows
         if rows >= MERGED_ROWS:
-            yield _split_pieces(pa.Table.from_batches(held))
+            yield from _split_pieces(pa.Table.from_batches(held))
             held, rows = [], 0
     if held:
-        yield _split_pieces(pa.Table.from_batches(held))
+        yield from _split_pieces(pa.Table.from_batches(held))
 
 
 def count_terms(documents: DataFrame) -> DataFrame:
