@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.session import reliable_checkpoint
+from ledgerloom.session import stored_copy
 
 
 def assign_dense_ids(df: DataFrame, order: list[Column], id_col: str = "id") -> DataFrame:
@@ -29,7 +29,7 @@ def assign_dense_ids(df: DataFrame, order: list[Column], id_col: str = "id") ->
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
     )
-    sorted_rows = reliable_checkpoint(sorted_rows)
+    sorted_rows = stored_copy(sorted_rows)
     per_partition = sorted_rows.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first_seq")
     )

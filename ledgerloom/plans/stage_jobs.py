@@ -18,7 +18,7 @@ from ledgerloom.operators import quality
 from ledgerloom.operators import rules as rule_ops
 from ledgerloom.plans.publish import PublishError
 from ledgerloom.schema import DEFAULT_WINDOW, LEDGER_COLUMNS
-from ledgerloom.session import new_work_dir, reliable_checkpoint
+from ledgerloom.session import new_work_dir, stored_copy
 from ledgerloom.sources.ledger_files import load_optional_ledgers
 
 
@@ -75,7 +75,7 @@ def combine_job(spark: SparkSession, ledger_paths: list[str], out_path: str) ->
     amount per source and the rows the merge removed.
     """
     ledgers = load_optional_ledgers(spark, ledger_paths)
-    combined = reliable_checkpoint(combine_ops.combine_ledgers(*ledgers))
+    combined = stored_copy(combine_ops.combine_ledgers(*ledgers))
     combined.orderBy("date", "household_id", "account_id", "amount", "description").write.mode(
         "overwrite"
     ).parquet(out_path)

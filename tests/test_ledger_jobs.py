@@ -15,6 +15,7 @@ from ledgerloom.schema import DEBIT_CREDIT_LINE_SCHEMA
 from ledgerloom.sources import month_table
 from ledgerloom.sources.statements_csv import scan_debit_credit_csv, scan_signed_csv
 from ledgerloom.operators import ingest
+from ledgerloom.operators.ids import assign_dense_ids
 
 LEDGER = "account_id long, household_id long, date date, amount decimal(18,2), description string, transaction_type string, source string"
 ACCOUNTS = (
@@ -85,6 +86,13 @@ def test_publish_numbers_densely_and_refuses_nulls(spark, scratch):
     assert publish.open_table(spark, path).count() == 4  # the previous table survives
 
 
+def test_numbered_rows_are_stored_as_parquet(spark):
+    rows = spark.createDataFrame([(3,), (1,), (2,)], "key int")
+    numbered = assign_dense_ids(rows, [F.asc("key")])
+    assert all(name.endswith(".parquet") for name in numbered.inputFiles()) and numbered.inputFiles()
+    assert sorted(map(tuple, numbered.collect())) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_rebuild_gives_identical_table(spark, small, scratch):
     first = publish.build_ledger(spark, small, f"{scratch}/a").collect()
     second = publish.build_ledger(spark, small, f"{scratch}/b").collect()
