@@ -169,6 +169,20 @@ def test_merge_is_idempotent_and_keeps_ids(spark, small, scratch):
     assert sorted(rerun) == sorted(merged)
 
 
+def test_merge_finds_changed_months_without_comparing_whole_tables(spark, small, scratch, monkeypatch):
+    names = ["card_statement_lines", "bank_statement_lines", "bank_accounts", "category_rules"]
+    card, bank, accounts, rules = (spark.read.parquet(f"{small}/{name}.parquet") for name in names)
+    path = f"{scratch}/transactions"
+    before = publish.build_ledger_from_frames(card, bank, accounts, rules, path).collect()
+
+    def refuse(*_):
+        raise AssertionError("the whole table would be shuffled once more")
+
+    monkeypatch.setattr(type(card), "subtract", refuse)
+    assert sorted(maintenance.merge_new_exports(spark, path, card, bank, accounts, rules).collect()) == sorted(before)
+    assert month_table.latest_version(spark, path).number == 1
+
+
 def test_statement_export_round_trip(spark, small, scratch):
     from ledgerloom.plans import stages
 
