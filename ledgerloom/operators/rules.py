@@ -1,10 +1,11 @@
 """Ordered substring rules: validation, categorisation and the rule-order audit.
 
 The rule list is configuration, not data: it does not grow with the ledger. Its valid
-rules are read once on the driver and become constant arrays of one column expression, the
-same for a list of any length. It runs in the JVM and never shuffles the ledger. Each rule is
-listed under a short sequence of its characters, and a description is compared only with the
-rules listed under its own sequences, so the work per row does not grow with the list.
+rules are read once on the driver and become constants of one column expression. It runs in
+the JVM and never shuffles the ledger. The rules of a short list are tested one after another.
+In a longer one, each rule is listed under a short sequence of its characters, and a description
+is compared only with the rules listed under its own sequences, so the work per row does not
+grow with the list.
 
 Patterns are literal and upper-cased but not trimmed; there are no wildcards and no word
 boundaries. A null description matches nothing.
@@ -26,6 +27,9 @@ from ledgerloom.schema import INCOME, UNCATEGORIZED
 #: Length of the character sequences that lead from a description to its rules.
 SEQUENCE = 3
 
+#: Up to this many rules are tested in turn, which is faster than looking them up.
+SHORT_LIST = 200
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -106,6 +110,9 @@ def matching_rules(description: Column, rules: list[Rule]) -> Column:
     """Places in ``rules`` of all whose match text occurs in ``description``, earliest first."""
     if not rules:
         return F.array().cast("array<int>")
+    if len(rules) <= SHORT_LIST:
+        tests = [F.when(description.contains(r.match_text), F.lit(place)) for place, r in enumerate(rules)]
+        return F.array_compact(F.array(*tests))
     return F.array_sort(F.array_distinct(_matches(description, rules)))
 
 
@@ -113,6 +120,8 @@ def matched_category(description: Column, rules: list[Rule]) -> Column:
     """Category of the earliest rule whose match text occurs in ``description``, else null."""
     if not rules:
         return F.lit(None).cast("string")
+    if len(rules) <= SHORT_LIST:
+        return F.coalesce(*[F.when(description.contains(r.match_text), F.lit(r.category)) for r in rules])
     return F.get(_constant([r.category for r in rules], "array<string>"), F.array_min(_matches(description, rules)))
 
 

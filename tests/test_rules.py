@@ -120,3 +120,17 @@ def test_rule_hit_counts_law(spark, rules):
     categorised = rule_ops.categorize(ledger, rule_list).collect()
     defaults = sum(1 for r in categorised if r["category"] in ("Uncategorized", "Income"))
     assert sum(w for _, w, _ in hits.values()) == len(categorised) - defaults
+
+
+def test_short_lists_are_tested_in_turn_with_the_same_result(spark, rules, monkeypatch):
+    listed = rule_ops.valid_rule_list(rule_ops.validated_rules(rules))
+    texts = spark.createDataFrame([(t,) for t in ("PHO HOT PLATE", "A.C TRANSFER", "ABC", "", None)], "description string")
+
+    def found():
+        text = texts.description
+        category, places = rule_ops.matched_category(text, listed), rule_ops.matching_rules(text, listed)
+        return texts.select("description", category.alias("category"), places.alias("places")).collect()
+
+    in_turn = found()
+    monkeypatch.setattr(rule_ops, "SHORT_LIST", 0)
+    assert in_turn == found()
