@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -142,3 +143,11 @@ def test_repeated_lines_collapse_but_opposite_signs_stay(spark):
     accounts = spark.createDataFrame([(1, 10, "CARD", "signed")], "account_id long, household_id long, source string, layout string")
     ledger = ingest.ingest_signed(lines, accounts).collect()
     assert sorted(r["amount"] for r in ledger) == [Decimal("-100.00"), Decimal("100.00")]
+
+
+def test_long_gaps_inside_a_description_do_not_slow_trimming(spark):
+    gap = " " * 1_000_000
+    row = spark.range(1).select(F.concat(F.lit("\u3000\ta"), F.lit(gap), F.lit("b\u00a0")).alias("text"))
+    started = time.monotonic()
+    assert row.select(normalize_description("text")).first()[0] == f"A{gap}B"
+    assert time.monotonic() - started < 30
