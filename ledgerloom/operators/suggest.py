@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.rules import Rule, matched_category
 from ledgerloom.schema import UNCATEGORIZED
+from ledgerloom.session import stored_copy
 
 # Words are runs of letters and digits; pure numbers (references, store numbers) and
 # single characters carry no category signal.
@@ -89,7 +90,8 @@ def suggest_categories(categorised: DataFrame, rules: list[Rule]) -> tuple[DataF
     one-row frame with the held-out count, correct count and accuracy. The ledger's own
     categories are not changed.
     """
-    labelled = labelled_descriptions(categorised, rules)
+    # Learning and testing read the examples several times; the ledger is read once for them.
+    labelled = stored_copy(labelled_descriptions(categorised, rules))
     model = CategoryModel(labelled.where(~held_out(F.col("description"))))
 
     test = labelled.where(held_out(F.col("description")))

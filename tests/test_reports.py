@@ -167,6 +167,11 @@ def test_adhoc_sql_returns_rows_or_error(spark, small):
     assert bad.columns == ["error"] and bad.count() == 1
 
 
+def test_suggestions_are_learned_from_examples_stored_once(spark, small):
+    accuracy = jobs.suggestion_holdout_accuracy(spark, small)
+    assert accuracy.inputFiles() and not set(accuracy.inputFiles()) & set(jobs.published_table(spark, small).inputFiles())
+
+
 def test_suggestions_pass_holdout(spark, small):
     suggestions = jobs.suggest_categories(spark, small)
     holdout = jobs.suggestion_holdout_accuracy(spark, small).first()
