@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerloom.llm import exact_copies, queries, set_join, sharding, token_files
-from ledgerloom.llm.decontamination import find_leaks
+from ledgerloom.llm.decontamination import find_leaks, fit, read_items
 from ledgerloom.llm.language_model import score_texts
 from ledgerloom.llm.languages import codewords, identify_languages
 from ledgerloom.llm.quality import score_quality
@@ -234,6 +234,17 @@ def test_short_items_are_found_as_they_stand(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (1, 4), (2, 2)}
 
 
+def test_directions_depend_on_all_items_and_on_no_choice_of_documents(spark):
+    words = [f"w{n}" for n in range(60)]
+    items = spark.createDataFrame([(n, " ".join(words[n : n + 12])) for n in range(48)], "item_id long, text string")
+    projections = []
+    for order in (words, words[::2] + words[1::2]):  # each word once, in other company
+        _, index, _ = read_items(items.collect())
+        fit(index, spark.createDataFrame([(" ".join(order[:32]),), (" ".join(order[32:]),)], "text string"))
+        projections.append(index.project)
+    assert np.array_equal(*projections)
+
+
 def test_leaks_are_found_where_copies_make_their_words_frequent(spark):
     draw = random.Random(6)
     item = invented(draw, 40)
