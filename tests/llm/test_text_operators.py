@@ -85,6 +85,33 @@ def test_similar_sets_match_all_pairs(documents, rows, monkeypatch, block):
     assert Counter(tuple(r) for r in set_join.jaccard_components(documents, 4, 85).collect()) == want
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+@pytest.mark.parametrize("deal", [0, 1])
+def test_linked_sets_share_a_mark(percent, deal):
+    draw = np.random.default_rng(percent + deal)
+    for size in [*range(2, 40), 90, 400, 3000]:
+        for _ in range(10):
+            numbers = np.unique(draw.integers(0, 1 << 63, 2 * size).astype(np.uint64))
+            one, spare = numbers[::2], numbers[1::2]
+            most = len(one) * (100 - percent) // 100
+            dropped, added = int(draw.integers(0, most + 1)), int(draw.integers(0, most + 1))
+            other = np.sort(np.append(draw.permutation(one)[dropped:], spare[:added]))
+            overlap = len(one) - dropped
+            if dropped + added and 100 * overlap >= percent * (len(one) + added):
+                marks = [set_join.part_marks(s, percent, deal) for s in (one, other)]
+                assert len(np.intersect1d(*marks)), (size, dropped, added)
+
+
+def test_texts_chained_by_single_passages_are_divided(spark):
+    draw = np.random.default_rng(5)
+    passage = draw.integers(0, 1 << 63, 30)
+    texts = [np.append(passage, draw.integers(0, 1 << 63, 270)) for _ in range(20)]
+    texts.append(np.append(texts[-1][:-1], 7))
+    rows = [(key, 0, np.unique(text.astype(np.uint64)).tobytes()) for key, text in enumerate(texts)]
+    sets = spark.createDataFrame(rows, "key long, cluster long, shingles binary")
+    assert sorted(tuple(r) for r in set_join.divide_clusters(sets, 85, 0).collect()) == [(19, 19), (20, 19)]
+
+
 @pytest.mark.parametrize("bits", [64, 2])
 def test_equal_texts_also_when_fingerprints_collide(documents, rows, bits):
     groups = defaultdict(list)
