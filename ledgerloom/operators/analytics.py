@@ -92,11 +92,11 @@ def category_share_rank(spend: DataFrame) -> DataFrame:
     )
 
 
-def monthly_cash_flow(transactions: DataFrame, by=None) -> DataFrame:
+def monthly_cash_flow(transactions: DataFrame, by=None, more: tuple[Column, ...] = ()) -> DataFrame:
     """Income and expenses per month as positive figures, transfers left out.
 
     The transfer test sits inside the sums, so a month holding only transfers still
-    appears, with zeros.
+    appears, with zeros. ``more`` are further figures to take from the same rows.
     """
     by = _by(by)
     not_transfer = F.col("category") != TRANSFER
@@ -105,6 +105,7 @@ def monthly_cash_flow(transactions: DataFrame, by=None) -> DataFrame:
     return transactions.groupBy(*by, "month").agg(
         F.coalesce(to_money_sum(F.sum(income)), _zero()).alias("income"),
         F.coalesce(to_money_sum(F.sum(expenses)), _zero()).alias("expenses"),
+        *more,
     )
 
 

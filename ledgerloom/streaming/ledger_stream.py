@@ -103,15 +103,15 @@ class LedgerAppend:
 
     def _changed_months(self, added: DataFrame) -> DataFrame:
         """Income, expenses and transactions of every household month that got rows in this batch."""
-        spark = added.sparkSession
         touched = added.select("household_id", "month").distinct()
         months = [row.month for row in touched.select("month").distinct().collect()]
-        ledger = _merged(spark, self.sink_path).where(F.col("month").isin(months))
-        ledger = ledger.join(touched, ["household_id", "month"], "left_semi")
+        rows = added.sparkSession.read.schema(SINK_SCHEMA).parquet(self.sink_path).where(F.col("month").isin(months))
+        # Which account's copy of a transaction is kept makes no difference to its month, amount or category.
+        ledger = rows.join(touched, ["household_id", "month"], "left_semi").select("month", *HOUSEHOLD_KEY).distinct()
+        ledger = ledger.withColumn("transaction_type", ingest_ops.transaction_type(F.col("amount")))
         labelled = rule_ops.categorize(ledger, rule_ops.valid_rule_list(rule_ops.validated_rules(self.rules)))
-        counts = labelled.groupBy("household_id", "month").agg(F.count("*").alias("transactions"))
-        flow = analytics.monthly_cash_flow(labelled, ["household_id"]).select("household_id", "month", "income", "expenses")
-        return counts.join(flow, ["household_id", "month"], "left")
+        flow = analytics.monthly_cash_flow(labelled, ["household_id"], (F.count("*").alias("transactions"),))
+        return flow.select("household_id", "month", "transactions", "income", "expenses")
 
 
 def start_ledger_stream(

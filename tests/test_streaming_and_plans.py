@@ -122,6 +122,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_changed_months_are_summed_without_sorting_the_ledger(spark, scratch):
+    accounts = spark.createDataFrame([(1, 7, "CARD", "signed"), (2, 7, "BANK", "debit_credit")], ACCOUNTS)
+    rules = spark.createDataFrame([(1, "GROCER", "Groceries")], RULES)
+    _card(spark, [("c1", 1, T1, "2/2/2025", "-10.00", "GROCER")]).write.parquet(f"{scratch}/card")
+    # The bank repeats the card's purchase.
+    _bank(spark, [("b1", 1, T1, "2/2/2025", "GROCER", "-10.00", None)]).write.parquet(f"{scratch}/bank")
+    paths = f"{scratch}/sink", f"{scratch}/checkpoint", f"{scratch}/quarantine"
+    start_ledger_stream(spark, f"{scratch}/card", f"{scratch}/bank", accounts, *paths).awaitTermination()
+    append = ledger_stream.LedgerAppend(accounts, paths[0], paths[2], paths[1], rules=rules)
+    changed = append._changed_months(spark.read.schema(ledger_stream.SINK_SCHEMA).parquet(paths[0]))
+    assert "SortAggregate" not in _plan(changed)
+    assert [(r.month, r.transactions, float(r.expenses)) for r in changed.collect()] == [("2025-02", 1, 10.0)]
+
+
 def test_categorising_stays_in_the_jvm(spark, small):
     plan = _plan(stages.categorised_ledger(spark, small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
