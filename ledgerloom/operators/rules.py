@@ -121,7 +121,10 @@ def matched_category(description: Column, rules: list[Rule]) -> Column:
     if not rules:
         return F.lit(None).cast("string")
     if len(rules) <= SHORT_LIST:
-        return F.coalesce(*[F.when(description.contains(r.match_text), F.lit(r.category)) for r in rules])
+        tests = F
+        for r in rules:
+            tests = tests.when(description.contains(r.match_text), F.lit(r.category))
+        return tests
     return F.get(_constant([r.category for r in rules], "array<string>"), F.array_min(_matches(description, rules)))
 
 
@@ -130,14 +133,22 @@ def default_category(amount: Column) -> Column:
     return F.when(amount > 0, F.lit(INCOME)).otherwise(F.lit(UNCATEGORIZED))
 
 
+def _never_null() -> Column:
+    """Text to test rules on: an empty one matches nothing, as null does.
+
+    Without tests for null, the code of a usual rule list stays small enough for the JVM to compile.
+    """
+    return F.coalesce("description", F.lit(""))
+
+
 def categorize(ledger: DataFrame, rules: list[Rule]) -> DataFrame:
     """Add ``category``: the earliest matching rule's label, or the default label.
 
     Rules apply whatever the amount's sign, so an incoming transfer is ``Transfer`` and
     not income. One output row per input row, other columns unchanged.
     """
-    category = F.coalesce(matched_category(F.col("description"), rules), default_category(F.col("amount")))
-    return ledger.withColumn("category", category)
+    category = F.coalesce(matched_category(F.col("rule_text"), rules), default_category(F.col("amount")))
+    return ledger.withColumn("rule_text", _never_null()).withColumn("category", category).drop("rule_text")
 
 
 def rule_hit_counts(ledger: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -134,3 +135,17 @@ def test_short_lists_are_tested_in_turn_with_the_same_result(spark, rules, monke
     in_turn = found()
     monkeypatch.setattr(rule_ops, "SHORT_LIST", 0)
     assert in_turn == found()
+
+
+def test_the_code_of_ninety_rules_can_be_compiled(spark):
+    # The JVM only interprets methods of more than 8,000 bytes, which takes several times as long.
+    rules = [rule_ops.Rule(i, f"SHOP {i}", "Groceries") for i in range(90)]
+    ledger = spark.range(5).selectExpr("concat('SHOP ', id) as description", "-1.00 as amount", "nullif(id, 3) as account_id")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = rule_ops.categorize(ledger.repartition(2), rules)._jdf.queryExecution().executedPlan()
+        code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(plan)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:\s*(\d+)", code)]
+    assert sizes and max(sizes) < 8000
