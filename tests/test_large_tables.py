@@ -36,3 +36,10 @@ def test_file_report_counts_line_numbers_without_moving_lines(lines):
     assert found == {"a.csv": (5, 1, 1), "b.csv": (1, 0, 0)}
     # The numbers are stored with the files; only the comparison of transactions is left in the plan.
     assert "count(distinct" not in plan(report) and "min(struct" not in plan(report)
+
+
+def test_equal_lines_are_brought_together_before_they_are_compared(lines, accounts):
+    ledger = ingest.ledger_from_lines(ingest.clean_lines(lines), accounts)
+    assert ledger.count() == 1
+    # Comparing them before the shuffle would keep all lines of a file split in memory.
+    assert "RepartitionByExpression" in plan(ledger).split("Aggregate", 1)[1]
