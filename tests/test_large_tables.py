@@ -43,3 +43,9 @@ def test_equal_lines_are_brought_together_before_they_are_compared(lines, accoun
     assert ledger.count() == 1
     # Comparing them before the shuffle would keep all lines of a file split in memory.
     assert "RepartitionByExpression" in plan(ledger).split("Aggregate", 1)[1]
+
+
+def test_only_repeated_lines_are_counted(lines, accounts):
+    collapsed = ingest.collapsed_transactions(lines, accounts)
+    assert [(r.occurrences, r.dropped) for r in collapsed.collect()] == [(4, 3)]
+    assert "count(distinct" not in plan(collapsed)
