@@ -154,12 +154,12 @@ def categorize(ledger: DataFrame, rules: list[Rule]) -> DataFrame:
 def rule_hit_counts(ledger: DataFrame, rules: list[Rule]) -> DataFrame:
     """For each valid rule: rows it matches, rows it categorises, and the difference.
 
-    Every row yields one entry per rule it matches, and the entries are counted per rule
-    before the shuffle: at most one small row per rule and task leaves it.
+    Rows are counted per description first, so rules are matched once per distinct text.
     """
-    hits = ledger.select(F.posexplode(matching_rules(F.col("description"), rules)).alias("nth", "place"))
+    texts = ledger.groupBy("description").agg(F.count(F.lit(1)).alias("rows"))
+    hits = texts.select("rows", F.posexplode(matching_rules(F.col("description"), rules)).alias("nth", "place"))
     counts = hits.groupBy("place").agg(
-        F.count(F.lit(1)).alias("matched"), F.count_if(F.col("nth") == 0).alias("won")
+        F.sum("rows").alias("matched"), F.sum(F.when(F.col("nth") == 0, F.col("rows"))).alias("won")
     )
     listed = ledger.sparkSession.createDataFrame(
         [(i, r.priority, r.pattern, r.category) for i, r in enumerate(rules)],

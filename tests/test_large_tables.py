@@ -7,6 +7,7 @@ import datetime
 import pytest
 
 from ledgerloom.operators import ingest
+from ledgerloom.operators import rules as rule_ops
 from ledgerloom.schema import SIGNED_LINE_SCHEMA
 
 
@@ -49,3 +50,11 @@ def test_only_repeated_lines_are_counted(lines, accounts):
     collapsed = ingest.collapsed_transactions(lines, accounts)
     assert [(r.occurrences, r.dropped) for r in collapsed.collect()] == [(4, 3)]
     assert "count(distinct" not in plan(collapsed)
+
+
+def test_rules_are_matched_once_per_distinct_text(spark):
+    ledger = spark.createDataFrame([("TEA SHOP",)] * 3 + [("SHOP",), (None,)], "description string")
+    rules = [rule_ops.Rule(1, "TEA", "Dining", "TEA"), rule_ops.Rule(2, "SHOP", "Retail", "SHOP")]
+    counts = rule_ops.rule_hit_counts(ledger, rules)
+    assert sorted((r.rule_no, r.matched, r.won, r.shadowed) for r in counts.collect()) == [(1, 3, 3, 0), (2, 4, 1, 3)]
+    assert "Aggregate [description" in plan(counts).split("Generate", 1)[1]
