@@ -58,3 +58,9 @@ def test_rules_are_matched_once_per_distinct_text(spark):
     counts = rule_ops.rule_hit_counts(ledger, rules)
     assert sorted((r.rule_no, r.matched, r.won, r.shadowed) for r in counts.collect()) == [(1, 3, 3, 0), (2, 4, 1, 3)]
     assert "Aggregate [description" in plan(counts).split("Generate", 1)[1]
+
+
+def test_audit_compares_lines_after_the_shuffle(lines, accounts):
+    audit = ingest.ingest_audit(lines, accounts)
+    assert [(r.lines_read, r.duplicates_removed, r.loaded) for r in audit.collect()] == [(6, 5, 1)]
+    assert "RepartitionByExpression" in plan(audit)
