@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime
+from decimal import Decimal
 
 import pytest
 
-from ledgerloom.operators import ingest
+from ledgerloom.operators import balances, ingest
 from ledgerloom.operators import rules as rule_ops
 from ledgerloom.schema import SIGNED_LINE_SCHEMA
 
@@ -64,3 +65,11 @@ def test_audit_compares_lines_after_the_shuffle(lines, accounts):
     audit = ingest.ingest_audit(lines, accounts)
     assert [(r.lines_read, r.duplicates_removed, r.loaded) for r in audit.collect()] == [(6, 5, 1)]
     assert "RepartitionByExpression" in plan(audit)
+
+
+def test_daily_balances_compare_lines_after_the_shuffle(lines, spark):
+    accounts = spark.createDataFrame([(1, 7, "BANK", "debit_credit", Decimal(10))], "account_id long, household_id long, source string, layout string, opening_balance decimal(18,2)")
+    ledger = ingest.ledger_from_lines(ingest.clean_lines(lines), accounts, None)
+    running = balances.running_balance(balances.daily_movements(ledger, accounts))
+    assert [int(r.closing_balance) for r in running.collect()] == [6]
+    assert "RepartitionByExpression" in plan(running)
